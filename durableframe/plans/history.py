@@ -304,3 +304,178 @@ def verify_operation_ids(spark: SparkSession, folder: str, chunk_size: int = 409
                           .otherwise(F.concat(F.col("parent_id"), F.lit("-"), n)))
     return ranked.select("execution_id", "op_id", "parent_id", "position", expected.alias("expected_id"),
                          (F.col("op_id") == expected).alias("matches"))
+
+
+# DuckDB SQL stating the same results over the raw tables, used as an independent check.
+_EVENTS = "e as (select distinct on (execution_id, event_id) * from op_history)"
+_OPS = _EVENTS + """,
+oe as (select *, regexp_extract(event_type, '^(CHAINED_INVOKE|STEP|CONTEXT|WAIT|CALLBACK)_(.*)$', 1) t,
+              regexp_extract(event_type, '^(CHAINED_INVOKE|STEP|CONTEXT|WAIT|CALLBACK)_(.*)$', 2) sfx
+       from e where op_id is not null and event_type in (
+         'STEP_STARTED', 'STEP_SUCCEEDED', 'STEP_FAILED', 'CONTEXT_STARTED', 'CONTEXT_SUCCEEDED', 'CONTEXT_FAILED',
+         'WAIT_STARTED', 'WAIT_SUCCEEDED', 'WAIT_CANCELLED', 'CALLBACK_STARTED', 'CALLBACK_SUCCEEDED',
+         'CALLBACK_FAILED', 'CALLBACK_TIMED_OUT', 'CHAINED_INVOKE_STARTED', 'CHAINED_INVOKE_SUCCEEDED',
+         'CHAINED_INVOKE_FAILED', 'CHAINED_INVOKE_TIMED_OUT', 'CHAINED_INVOKE_STOPPED')),
+ops as (select execution_id, op_id,
+          first(parent_id order by event_id) parent_id, first(name order by event_id) name,
+          first(t order by event_id) type, first(sub_type order by event_id) sub_type,
+          coalesce(first(sfx order by event_id desc) filter (where sfx <> 'STARTED'), 'STARTED') status,
+          max(attempt) attempt,
+          first(payload order by event_id desc) filter (where sfx <> 'STARTED') result,
+          first(error order by event_id desc) filter (where sfx <> 'STARTED') error,
+          first(ts order by event_id) filter (where sfx = 'STARTED') started_at,
+          first(ts order by event_id desc) filter (where sfx <> 'STARTED') ended_at,
+          first(due_at order by event_id) filter (where sfx = 'STARTED') due_at,
+          first(callback_id order by event_id) filter (where callback_id is not null) callback_id
+        from oe group by execution_id, op_id)"""
+
+_EXECS = _EVENTS + """,
+x as (select execution_id,
+        first(case when event_type = 'EXECUTION_SUCCEEDED' then 'SUCCEEDED' else 'FAILED' end order by event_id desc)
+          filter (where (event_type = 'INVOCATION_COMPLETED' and error is not null)
+                  or event_type in ('EXECUTION_SUCCEEDED', 'EXECUTION_FAILED', 'EXECUTION_TIMED_OUT',
+                                    'EXECUTION_STOPPED')) st,
+        first(error order by event_id desc)
+          filter (where (event_type = 'INVOCATION_COMPLETED' and error is not null)
+                  or event_type in ('EXECUTION_SUCCEEDED', 'EXECUTION_FAILED', 'EXECUTION_TIMED_OUT',
+                                    'EXECUTION_STOPPED')) st_error,
+        first(event_type order by event_id desc) filter (where event_type in ('EXECUTION_SUCCEEDED',
+          'EXECUTION_FAILED', 'EXECUTION_TIMED_OUT', 'EXECUTION_STOPPED')) end_event,
+        first(payload order by event_id desc) filter (where event_type in ('EXECUTION_SUCCEEDED',
+          'EXECUTION_FAILED', 'EXECUTION_TIMED_OUT', 'EXECUTION_STOPPED')) end_payload,
+        first(ts order by event_id desc) filter (where event_type in ('EXECUTION_SUCCEEDED',
+          'EXECUTION_FAILED', 'EXECUTION_TIMED_OUT', 'EXECUTION_STOPPED')) ended_at,
+        coalesce(bool_or(event_type = 'INVOCATION_COMPLETED' and error is not null), false) had_invocation_error,
+        first(payload order by event_id) filter (where event_type = 'EXECUTION_STARTED') input,
+        first(ts order by event_id) filter (where event_type = 'EXECUTION_STARTED') started_at
+      from e group by execution_id),
+execs as (select execution_id, coalesce(st, 'PENDING') status, end_event,
+            case when end_event = 'EXECUTION_SUCCEEDED' then end_payload end result,
+            case when st = 'FAILED' then st_error end error, had_invocation_error, input, started_at, ended_at
+          from x)"""
+
+FOLD_OPERATIONS_SQL = "with " + _OPS + " select * from ops"
+FOLD_EXECUTIONS_SQL = "with " + _EXECS + " select * from execs"
+
+OPERATION_REPORT_SQL = "with " + _OPS + """
+select type, name, count(*) operations, count(*) filter (where status = 'SUCCEEDED') succeeded,
+  count(*) filter (where status in ('FAILED', 'CANCELLED', 'TIMED_OUT', 'STOPPED')) failed,
+  count(*) filter (where status = 'STARTED') open, sum(coalesce(attempt, 0)) attempts,
+  sum(epoch(ended_at) - epoch(started_at)) total_duration_s, max(epoch(ended_at) - epoch(started_at)) max_duration_s
+from ops group by type, name
+"""
+
+EXECUTION_REPORT_SQL = "with " + _OPS + ", " + _EXECS.replace(_EVENTS + ",", "") + """,
+inv as (select execution_id, count(*) invocations from e where event_type = 'INVOCATION_COMPLETED' group by all),
+po as (select execution_id, count(*) operations, count(*) filter (where status = 'SUCCEEDED') succeeded,
+         count(*) filter (where status in ('FAILED', 'CANCELLED', 'TIMED_OUT', 'STOPPED')) failed,
+         count(*) filter (where status = 'STARTED') open, max(attempt) filter (where type = 'STEP') max_attempt
+       from ops group by all)
+select x.execution_id, status, started_at, ended_at, epoch(ended_at) - epoch(started_at) wall_s,
+  coalesce(invocations, 0) invocations, coalesce(operations, 0) operations, coalesce(succeeded, 0) succeeded,
+  coalesce(failed, 0) failed, coalesce(open, 0) open, max_attempt
+from execs x left join inv using (execution_id) left join po using (execution_id)
+"""
+
+BLOCKED_EXECUTIONS_SQL = "with " + _OPS + ", " + _EXECS.replace(_EVENTS + ",", "") + """,
+o as (select execution_id, count(*) filter (where type = 'WAIT') open_waits,
+        count(*) filter (where type = 'CALLBACK') open_callbacks,
+        count(*) filter (where type = 'CHAINED_INVOKE') open_invokes,
+        count(*) filter (where type = 'STEP') running_steps, min(due_at) filter (where type = 'WAIT') next_wake_up
+      from ops where status = 'STARTED' group by all)
+select execution_id, coalesce(open_waits, 0) open_waits, coalesce(open_callbacks, 0) open_callbacks,
+  coalesce(open_invokes, 0) open_invokes, coalesce(running_steps, 0) running_steps, next_wake_up,
+  coalesce(open_waits, 0) + coalesce(open_callbacks, 0) + coalesce(open_invokes, 0) + coalesce(running_steps, 0) = 0
+    idle
+from execs left join o using (execution_id) where status = 'PENDING'
+"""
+
+ERROR_REPORT_SQL = "with " + _OPS + """,
+f as (select execution_id, error.type error_type, error.message message,
+        case when len(error.stack) > 0 then error.stack[1] end frame from ops
+      where status in ('FAILED', 'CANCELLED', 'TIMED_OUT', 'STOPPED') and error is not null),
+p as (select *, string_split(frame, '|') parts from f),
+ok as (select *, frame is not null and len(parts) = 4 and regexp_full_match(parts[4], '[0-9]+') good from p)
+select error_type, case when good then parts[1] end frame_class, case when good then parts[2] end frame_method,
+  case when good then parts[3] end frame_file, case when good then try_cast(parts[4] as int) end frame_line,
+  count(*) failures, count(distinct execution_id) executions, min(message) sample_message
+from ok group by all
+"""
+
+MAP_CONTEXT_SUMMARIES_SQL = "with " + _OPS + """,
+m as (select execution_id, parent_id op_id, count(*) members, count(*) filter (where status = 'SUCCEEDED') succeeded,
+        count(*) filter (where status = 'FAILED') failed, count(*) filter (where status = 'STARTED') open,
+        max(ended_at) last_member_end from ops where parent_id is not null group by all)
+select b.execution_id, b.op_id, b.name, b.sub_type, b.status, coalesce(members, 0) members,
+  coalesce(succeeded, 0) succeeded, coalesce(failed, 0) failed, coalesce(open, 0) open, last_member_end
+from ops b left join m using (execution_id, op_id) where b.type = 'CONTEXT' and b.sub_type in ('Map', 'Parallel')
+"""
+
+WAIT_LATENESS_SQL = "with " + _OPS + """
+select execution_id, op_id, name, due_at, ended_at, epoch(ended_at) - epoch(due_at) lateness_s from ops
+where type = 'WAIT' and status = 'SUCCEEDED' and due_at is not null and ended_at is not null
+"""
+
+ROOT_CAUSE_FAILURES_SQL = "with " + _OPS + ", " + _EXECS.replace(_EVENTS + ",", "") + """,
+f as (select execution_id, first(struct_pack(op_id := op_id, name := name, type := type, status := status,
+        error_type := error.type) order by ended_at, op_id) r
+      from ops where status in ('FAILED', 'CANCELLED', 'TIMED_OUT', 'STOPPED') and ended_at is not null group by all)
+select execution_id, r.op_id, r.name, r.type, r.status, r.error_type from execs left join f using (execution_id)
+where execs.status = 'FAILED'
+"""
+
+STALE_EXECUTIONS_SQL = "with " + _OPS + ", " + _EXECS.replace(_EVENTS + ",", "") + """,
+l as (select execution_id, max(ts) last_event_at from e group by all),
+o as (select execution_id, count(*) open_operations from ops where status = 'STARTED' group by all)
+select execution_id, last_event_at,
+  (epoch(timestamptz '2026-04-01 00:00:00+00') - epoch(last_event_at)) / 86400.0 idle_days,
+  coalesce(open_operations, 0) open_operations
+from execs join l using (execution_id) left join o using (execution_id)
+where status = 'PENDING' and last_event_at < timestamptz '2026-03-25 00:00:00+00'
+"""
+
+DUE_TIMERS_SQL = """
+with e as (select distinct on (execution_id, event_id) * from op_history
+           where ts <= timestamptz '2026-03-20 00:00:00+00' and op_id is not null),
+w as (select execution_id, op_id,
+        first(struct_pack(name := name, ts := ts, due_at := due_at) order by event_id)
+          filter (where event_type = 'WAIT_STARTED') s,
+        count(*) filter (where event_type in ('WAIT_SUCCEEDED', 'WAIT_CANCELLED')) ends
+      from e group by all)
+select execution_id, op_id, s.name, s.ts started_at, s.due_at end_at,
+  s.due_at <= timestamptz '2026-03-20 00:00:00+00' elapsed
+from w where s is not null and ends = 0
+"""
+
+VERIFY_OPERATION_IDS_SQL = """
+with e as (select distinct on (execution_id, event_id) * from op_history where op_id is not null),
+o as (select execution_id, op_id, first(parent_id order by event_id) parent_id, min(event_id) fe from e group by all),
+r as (select *, row_number() over (partition by execution_id, parent_id order by fe, op_id) position from o)
+select execution_id, op_id, parent_id, position::int position,
+  sha256(case when parent_id is null then position::varchar else parent_id || '-' || position::varchar end)
+    expected_id,
+  op_id = sha256(case when parent_id is null then position::varchar else parent_id || '-' || position::varchar end)
+    matches
+from r
+"""
+
+AUDIT_OPERATIONS_SQL = "with " + _OPS + """,
+v as (
+  select execution_id, op_id, 'INVALID_NAME' violation from ops
+  where name is not null and not (length(name) between 1 and 256 and regexp_full_match(name, '[\\x20-\\x7e]*'))
+  union all
+  select execution_id, op_id, 'SHORT_WAIT' from ops
+  where type = 'WAIT' and epoch(due_at) - epoch(started_at) < 1
+  union all
+  select execution_id, op_id, 'ILLEGAL_STATUS' from ops where not (
+    case when type = 'CALLBACK' then status in ('STARTED', 'SUCCEEDED', 'FAILED', 'TIMED_OUT')
+         when type = 'CHAINED_INVOKE' then status in ('STARTED', 'SUCCEEDED', 'FAILED', 'TIMED_OUT', 'STOPPED')
+         when type = 'CONTEXT' and sub_type = 'Map' then status in ('STARTED', 'SUCCEEDED')
+         when type = 'CONTEXT' then status in ('STARTED', 'SUCCEEDED', 'FAILED')
+         when type = 'STEP' then status in ('STARTED', 'SUCCEEDED', 'FAILED', 'PENDING', 'READY')
+         else true end)
+  union all
+  select execution_id, null, 'NO_EXECUTION_ROW' from e group by execution_id
+  having count(*) filter (where event_type = 'EXECUTION_STARTED') = 0)
+select * from v
+"""

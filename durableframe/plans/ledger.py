@@ -100,3 +100,77 @@ def write_ledger(spark: SparkSession, folder: str, run_id: str = "backfill-2026-
     write_run(rows, path, run_id)
     stored = spark.read.parquet(path).filter(F.col("run_id") == run_id)
     return stored.select("run_id", "batch_id", "idx", "action", "attempt", "payload", "error_type", "ts")
+
+
+# DuckDB SQL stating the same results over the raw tables, used as an independent check.
+_DISTINCT_UPDATES = "with u as (select distinct on (seq) * from op_updates)"
+_STATUS_OF = ("case {a} when 'START' then 'STARTED' when 'SUCCEED' then 'SUCCEEDED' when 'FAIL' then 'FAILED' "
+              "when 'RETRY' then 'PENDING' when 'CANCEL' then 'CANCELLED' end")
+
+CURRENT_STATE_SQL = _DISTINCT_UPDATES + """
+select execution_id, op_id,
+  first(parent_id order by seq desc) parent_id, first(name order by seq desc) name,
+  first(type order by seq desc) type, first(sub_type order by seq desc) sub_type,
+  """ + _STATUS_OF.format(a="first(action order by seq desc)") + """ status,
+  count(*) filter (where action in ('RETRY', 'FAIL', 'SUCCEED')) attempts,
+  first(payload order by seq desc) filter (where payload is not null) payload,
+  first(error order by seq desc) error,
+  count(*) updates, count(distinct run_id) runs, min(ts) first_ts, first(ts order by seq desc) last_ts
+from u group by execution_id, op_id
+"""
+
+STATUS_CHANGES_SQL = _DISTINCT_UPDATES + """,
+s as (select seq, execution_id, op_id, run_id, ts, """ + _STATUS_OF.format(a="action") + """ status from u),
+w as (select *, lag(status) over (partition by execution_id, op_id order by seq) previous_status,
+             row_number() over (partition by execution_id, op_id order by seq) rn from s)
+select seq, execution_id, op_id, run_id, ts, status, previous_status from w
+where rn = 1 or status is distinct from previous_status
+"""
+
+DETECT_DRIFT_SQL = _DISTINCT_UPDATES + """,
+runs as (select execution_id, run_id, min(seq) s from u group by all),
+latest as (select execution_id, first(run_id order by s desc) latest_run from runs group by all),
+rec as (select u.execution_id, u.op_id,
+               first(struct_pack(type := u.type, name := u.name, sub_type := u.sub_type) order by seq desc) r
+        from u join latest l on u.execution_id = l.execution_id and u.run_id <> l.latest_run group by all),
+cur as (select u.execution_id, u.op_id, l.latest_run,
+               first(struct_pack(type := u.type, name := u.name, sub_type := u.sub_type) order by seq) c
+        from u join latest l on u.execution_id = l.execution_id and u.run_id = l.latest_run group by all),
+j as (select rec.execution_id, rec.op_id, r, c, latest_run from rec join cur using (execution_id, op_id)
+      where r.type is not null),
+k as (select *, case when r.type is distinct from c.type then 'TYPE'
+                     when r.name is distinct from c.name then 'NAME'
+                     when r.sub_type is distinct from c.sub_type then 'SUBTYPE' end kind from j)
+select execution_id, op_id, kind,
+  case kind when 'TYPE' then r.type when 'NAME' then r.name else r.sub_type end recorded,
+  case kind when 'TYPE' then c.type when 'NAME' then c.name else c.sub_type end current,
+  latest_run current_run
+from k where kind is not null
+"""
+
+LEDGER_RUN_SUMMARY_SQL = _DISTINCT_UPDATES + """,
+last_per_op as (select run_id, execution_id, op_id, first(action order by seq desc) a from u group by all),
+open as (select run_id, count(*) filter (where a = 'START') left_open from last_per_op group by all)
+select run_id, first(execution_id order by seq) execution_id, count(*) updates,
+  count(*) filter (where action = 'START') starts, count(*) filter (where action = 'SUCCEED') succeeds,
+  count(*) filter (where action = 'FAIL') fails, count(*) filter (where action = 'RETRY') retries,
+  count(*) filter (where action = 'CANCEL') cancels, any_value(o.left_open) left_open, min(ts) first_ts, max(ts) last_ts
+from u left join open o using (run_id) group by run_id
+"""
+
+RESUME_FROM_LEDGER_SQL = """
+with u as (select distinct on (seq) * from op_updates where ts <= timestamptz '2026-03-20 00:00:00+00'),
+c as (select execution_id, op_id, first(type order by seq desc) type, first(name order by seq desc) name,
+             first(action order by seq desc) action, first(ts order by seq desc) ts,
+             first(delay_s order by seq desc) delay_s, count(*) filter (where action = 'RETRY') retries
+      from u group by all),
+d as (select *, """ + _STATUS_OF.format(a="action") + """ status,
+             case when action = 'RETRY' then ts + to_seconds(delay_s) end due_at from c where type = 'STEP')
+select execution_id, op_id, name, status,
+  case when status in ('SUCCEEDED', 'FAILED', 'CANCELLED') then 'REUSE'
+       when status = 'PENDING' and due_at <= timestamptz '2026-03-20 00:00:00+00' then 'RUN'
+       when status = 'PENDING' then 'WAIT' when status = 'STARTED' then 'RERUN' end decision,
+  case when status in ('SUCCEEDED', 'FAILED', 'CANCELLED') then null else retries + 1 end::int next_attempt,
+  due_at
+from d
+"""
