@@ -12,6 +12,10 @@ from ..operators.items import DEFAULT_CHUNK, distinct_items, idx_chunk, time_chu
 from ..sources.tables import read_table
 
 
+#: Chunk of rows whose leading order column is null: walked last.
+LAST_CHUNK = 2 ** 62
+
+
 def _items(spark: SparkSession, folder: str, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     items = read_table(spark, folder, "work_items")
     return distinct_items(items, idx_chunk(chunk_size))
@@ -82,10 +86,10 @@ def race_completion(spark: SparkSession, folder: str, bucket_seconds: int = 1) -
     with_rows = raw.select("batch_id").distinct()
     finished = raw.filter(F.col("outcome").isNotNull())
     # Items with an outcome but no finish time are walked last (nulls last), in idx order.
-    chunk = F.coalesce(time_chunk("finished_at", bucket_seconds), F.lit(2**62))
-    items = distinct_items(finished, chunk).withColumn("_no_time", F.col("finished_at").isNull())
+    chunk = F.coalesce(time_chunk("finished_at", bucket_seconds), F.lit(LAST_CHUNK))
+    items = distinct_items(finished, chunk)
     items = items.join(batches.select("batch_id"), "batch_id", "left_semi")
-    prepared = prepare_items(items, ["_no_time", "finished_at", "idx"], F.col("_chunk"), F.col("outcome.status"))
+    prepared = prepare_items(items, ["finished_at", "idx"], F.col("_chunk"), F.col("outcome.status"))
     cfg = batches.join(with_rows, "batch_id", "left_semi")
     walk = walk_batches(prepared, builtin_rule(None), config=cfg)
     valid = F.coalesce(F.col("reason") != INVALID, F.lit(True))
@@ -121,8 +125,14 @@ def returned_lines_tolerance(spark: SparkSession, folder: str, max_failures: int
     lines = read_table(spark, folder, "lineitem").select("l_orderkey", *LINE_ORDER)
     lines = lines.withColumn("batch_id", F.col("l_orderkey")).withColumn(
         "_status", F.when(F.col("l_returnflag") == "R", F.lit("FAILED")).otherwise(F.lit("SUCCEEDED")))
-    prepared = prepare_items(lines, LINE_ORDER, F.floor(F.col("l_linenumber") / chunk_size), F.col("_status"))
-    prepared = prepared.repartition("batch_id", "_chunk")
+    chunk = F.coalesce(F.floor(F.col("l_linenumber") / chunk_size).cast("long"), F.lit(LAST_CHUNK))
+    lines = (lines.withColumn("_chunk", chunk)
+             .repartition("batch_id", "_chunk"))
+    # Lines equal in every order column are distinct items in an arbitrary but fixed order; they
+    # share their status, so any order gives the same counts.  The window reuses the partitioning.
+    tie = F.row_number().over(Window.partitionBy("batch_id", "_chunk", *LINE_ORDER).orderBy(F.lit(0)))
+    lines = lines.withColumn("_tie", tie)
+    prepared = prepare_items(lines, LINE_ORDER + ["_tie"], F.col("_chunk"), F.col("_status"))
     rule = CompletionRule(failure_limit=lambda total: F.lit(max_failures).cast("long"))
     walk = walk_batches(prepared, rule)
     return walk.batches.select("batch_id", F.col("total").alias("size"), "succeeded", "failed",
@@ -196,3 +206,146 @@ def batch_error_report(spark: SparkSession, folder: str) -> DataFrame:
     return items.groupBy("map_name", F.col("outcome.error.type").alias("error_type")).agg(
         F.count(F.lit(1)).alias("failures"), F.countDistinct("batch_id").alias("batches"),
         F.max("outcome.attempt").alias("max_attempt"))
+
+
+# DuckDB SQL stating the same results over the raw tables, used as an independent check.  The
+# SQL walks each batch with running sums in one window per batch, which is the plain sequential
+# statement of the completion rule.
+def _walk_sql(items: str, config: str, order: str, end_reason: str | None = "'ALL_COMPLETED'",
+              success_reason: str = "'MIN_SUCCESSFUL_REACHED'",
+              failure_reason: str = "'FAILURE_TOLERANCE_EXCEEDED'") -> str:
+    end = f"when u = 0 and p = total then {end_reason}" if end_reason else ""
+    end_flag = "or (u = 0 and p = total)" if end_reason else "or (u = 0 and p = total)"
+    return f"""
+i as ({items}),
+t as (select batch_id, count(*) total from i group by all),
+c as (select cfg.*, coalesce(t.total, 0) total from ({config}) cfg left join t using (batch_id)),
+w as (select i.*, row_number() over o p,
+        sum(case when st = 'SUCCEEDED' then 1 else 0 end) over o s,
+        sum(case when st is not null and st <> 'SUCCEEDED' then 1 else 0 end) over o f,
+        sum(case when st is null then 1 else 0 end) over o u
+      from i window o as (partition by batch_id order by {order} rows unbounded preceding)),
+ev as (select w.*, c.ms, c.lim, c.total,
+         case when st is null and u = 1 then 'PENDING'
+              when u = 0 and c.ms is not null and s >= c.ms then {success_reason}
+              when u = 0 and c.lim is not null and f > c.lim then {failure_reason}
+              {end} end ev,
+         (st is null and u = 1) or (u = 0 and ((c.ms is not null and s >= c.ms) or (c.lim is not null and f > c.lim)
+           {end_flag})) stops
+       from w join c using (batch_id)),
+stop as (select batch_id, first(struct_pack(p := p, idx := idx, ev := ev, s := s, f := f) order by p) x
+         from ev where stops group by all),
+summary as (
+  select c.batch_id, c.total, c.invalid,
+    case when c.invalid then 'INVALID'
+         when c.ms <= 0 then {success_reason} when c.lim < 0 then {failure_reason}
+         when c.total = 0 then {end_reason or 'null'}
+         when x.ev = 'PENDING' then null else x.ev end reason,
+    c.invalid or c.ms <= 0 or c.lim < 0 or c.total = 0 as pre,
+    x.p stop_p, x.idx stop_idx, x.ev stop_ev, x.s ws, x.f wf
+  from c left join stop using (batch_id)),
+counts as (
+  select *,
+    case when invalid or pre then 0 else ws end succeeded,
+    case when invalid or pre then 0 else wf end failed,
+    case when invalid then 0 when pre then total when stop_ev = 'PENDING' then 0 else total - stop_p end skipped,
+    case when invalid or pre then 0 when stop_ev = 'PENDING' then total - stop_p + 1 else 0 end pending
+  from summary)"""
+
+
+_MAP_ITEMS = "select distinct on (batch_id, idx) batch_id, idx, outcome.status st from work_items"
+_MAP_CONFIG = """select batch_id, map_name, min_successful ms,
+  least(max_failures, floor((select count(*) from i where i.batch_id = b.batch_id) * max_failure_fraction::double))::bigint lim,
+  coalesce(min_successful > (select count(*) from i where i.batch_id = b.batch_id)
+           or (kind = 'parallel' and max_failure_fraction is not null), false) invalid
+  from work_batches b"""
+
+RUN_MAP_BATCHES_SQL = "with " + _walk_sql(
+    _MAP_ITEMS + " where batch_id in (select batch_id from work_batches)", _MAP_CONFIG, "idx") + """
+select batch_id, m.map_name, case when invalid then 0 else total end size, succeeded, failed, skipped, pending,
+  reason, case when reason is null or reason = 'INVALID' then null else failed = 0 end all_succeeded
+from counts join (select batch_id, map_name from c) m using (batch_id)
+"""
+
+BATCH_ITEM_OUTCOMES_SQL = "with " + _walk_sql(
+    _MAP_ITEMS + " where batch_id in (select batch_id from work_batches)", _MAP_CONFIG, "idx") + """
+select w.batch_id, w.idx,
+  case when k.invalid then 'INVALID' when k.pre then 'SKIPPED'
+       when k.stop_ev = 'PENDING' then case when w.p < k.stop_p then w.st else 'PENDING' end
+       when w.p <= k.stop_p then w.st else 'SKIPPED' end label,
+  k.reason, case when k.reason is null or k.reason = 'INVALID' or k.pre then null else k.stop_idx end stop_idx
+from w join counts k using (batch_id)
+"""
+
+RACE_COMPLETION_SQL = "with " + _walk_sql(
+    """select distinct on (batch_id, idx) batch_id, idx, finished_at, outcome.status st from work_items
+       where outcome is not null and batch_id in (select batch_id from work_batches where kind = 'map')""",
+    """select batch_id, min_successful ms,
+         least(max_failures, floor((select count(*) from i where i.batch_id = b.batch_id)
+                                   * max_failure_fraction::double))::bigint lim,
+         coalesce(min_successful > (select count(*) from i where i.batch_id = b.batch_id), false) invalid
+       from work_batches b where kind = 'map' and batch_id in (select batch_id from work_items)""",
+    "finished_at nulls last, idx") + """
+select batch_id, case when invalid then 0 else total end size, succeeded, failed, skipped, reason,
+  case when invalid then null else failed = 0 end all_succeeded
+from counts
+"""
+
+CUSTOM_COMPLETION_SQL = "with " + _walk_sql(
+    _MAP_ITEMS, "select distinct batch_id, 2::bigint ms, 1::bigint lim, false invalid from work_items", "idx",
+    end_reason=None, success_reason="'CUSTOM_COMPLETION_SUCCEEDED'",
+    failure_reason="'CUSTOM_COMPLETION_FAILED'") + """
+select batch_id, total size, succeeded, failed, skipped, pending, reason,
+  case reason when 'CUSTOM_COMPLETION_SUCCEEDED' then true when 'CUSTOM_COMPLETION_FAILED' then false end
+    completion_succeeded
+from counts
+"""
+
+RETURNED_LINES_TOLERANCE_SQL = "with " + _walk_sql(
+    """select l_orderkey batch_id, l_linenumber, l_partkey, l_suppkey, l_shipdate, l_returnflag, 0 idx,
+         case when l_returnflag = 'R' then 'FAILED' else 'SUCCEEDED' end st from lineitem""",
+    "select distinct l_orderkey batch_id, null::bigint ms, 1::bigint lim, false invalid from lineitem",
+    "l_linenumber, l_partkey, l_suppkey, l_shipdate, l_returnflag") + """
+select batch_id, total size, succeeded, failed, skipped, reason from counts
+"""
+
+ALL_OF_MEMBERS_SQL = """
+with i as (select distinct on (batch_id, idx) * from work_items),
+b as (select batch_id,
+        first(struct_pack(idx := idx, st := outcome.status, et := outcome.error.type) order by idx)
+          filter (where outcome.status is distinct from 'SUCCEEDED') bad,
+        list(outcome.result order by idx) results
+      from i group by all)
+select batch_id,
+  case when bad is null then 'SUCCEEDED' when bad.st is null then 'OPEN' else 'FAILED' end status,
+  case when bad is null then results end results, bad.idx first_idx,
+  case when bad.st is not null then bad.et end error_type
+from b
+"""
+
+ANY_OF_MEMBERS_SQL = """
+with i as (select distinct on (batch_id, idx) * from work_items where outcome is not null and finished_at is not null)
+select batch_id, first(idx order by finished_at, idx) idx, first(outcome.status order by finished_at, idx) status,
+  first(outcome.result order by finished_at, idx) result, first(outcome.error.type order by finished_at, idx) error_type,
+  min(finished_at) finished_at
+from i group by all
+"""
+
+ADMIT_NEXT_ITEMS_SQL = """
+with b as (select * from work_batches where max_concurrency is not null),
+i as (select distinct on (batch_id, idx) * from work_items
+      where enqueued_at <= timestamptz '2026-03-15 00:00:00+00' and batch_id in (select batch_id from b)),
+f as (select b.batch_id, b.max_concurrency - count(i.idx) filter (where i.finished_at > timestamptz '2026-03-15 00:00:00+00') free
+      from b left join i using (batch_id) group by b.batch_id, b.max_concurrency),
+q as (select i.batch_id, idx, enqueued_at, f.free,
+        row_number() over (partition by i.batch_id order by enqueued_at, idx) slot
+      from i join f using (batch_id) where outcome is null)
+select batch_id, idx, slot::int slot, enqueued_at from q where slot <= free
+"""
+
+BATCH_ERROR_REPORT_SQL = """
+with i as (select distinct on (batch_id, idx) * from work_items where outcome.status = 'FAILED')
+select b.map_name, i.outcome.error.type error_type, count(*) failures, count(distinct i.batch_id) batches,
+  max(i.outcome.attempt) max_attempt
+from i join work_batches b using (batch_id) group by all
+"""

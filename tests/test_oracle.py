@@ -2,7 +2,7 @@
 
 import pytest
 
-from durableframe.plans import history, ledger
+from durableframe.plans import batches, history, ledger
 from oracle import assert_same, duck
 
 CASES = {
@@ -24,6 +24,15 @@ CASES = {
     "due_timers": (history.due_timers, history.DUE_TIMERS_SQL),
     "verify_operation_ids": (history.verify_operation_ids, history.VERIFY_OPERATION_IDS_SQL),
     "audit_operations": (history.audit_operations, history.AUDIT_OPERATIONS_SQL),
+    "run_map_batches": (batches.run_map_batches, batches.RUN_MAP_BATCHES_SQL),
+    "batch_item_outcomes": (batches.batch_item_outcomes, batches.BATCH_ITEM_OUTCOMES_SQL),
+    "race_completion": (batches.race_completion, batches.RACE_COMPLETION_SQL),
+    "custom_completion": (batches.custom_completion, batches.CUSTOM_COMPLETION_SQL),
+    "returned_lines_tolerance": (batches.returned_lines_tolerance, batches.RETURNED_LINES_TOLERANCE_SQL),
+    "all_of_members": (batches.all_of_members, batches.ALL_OF_MEMBERS_SQL),
+    "any_of_members": (batches.any_of_members, batches.ANY_OF_MEMBERS_SQL),
+    "admit_next_items": (batches.admit_next_items, batches.ADMIT_NEXT_ITEMS_SQL),
+    "batch_error_report": (batches.batch_error_report, batches.BATCH_ERROR_REPORT_SQL),
 }
 
 
