@@ -107,3 +107,120 @@ def invoke_outcome_report(spark: SparkSession, folder: str) -> DataFrame:
               ("STARTED", "started"), ("NOT_STARTED", "not_started"), ("NOT_FOUND", "not_found")]
     return m.groupBy("function", "tenant_id").agg(
         F.count(F.lit(1)).alias("calls"), *[F.count_if(F.col("status") == s).alias(n) for s, n in labels])
+
+
+# DuckDB SQL stating the same results over the raw tables, used as an independent check.
+_CALLEES = """c as (
+  select execution_id callee_id,
+    coalesce(first(replace(event_type, 'EXECUTION_', '') order by event_id desc) filter (where event_type in
+      ('EXECUTION_SUCCEEDED', 'EXECUTION_FAILED', 'EXECUTION_TIMED_OUT', 'EXECUTION_STOPPED')), 'STARTED') st,
+    first(payload order by event_id desc) filter (where event_type = 'EXECUTION_SUCCEEDED'
+      and event_id >= (select 0)) pl,
+    first(event_type order by event_id desc) filter (where event_type in ('EXECUTION_SUCCEEDED', 'EXECUTION_FAILED',
+      'EXECUTION_TIMED_OUT', 'EXECUTION_STOPPED')) et,
+    first(error.type order by event_id desc) filter (where event_type in ('EXECUTION_SUCCEEDED', 'EXECUTION_FAILED',
+      'EXECUTION_TIMED_OUT', 'EXECUTION_STOPPED')) err
+  from (select distinct on (execution_id, event_id) * from op_history) group by all),
+m as (select k.execution_id, k.op_id, k.function, k.tenant_id, k.callee_id,
+        case when k.callee_id is null then 'NOT_STARTED' when c.callee_id is null then 'NOT_FOUND' else c.st end status,
+        case when c.et = 'EXECUTION_SUCCEEDED' then c.pl end result, c.err error_type
+      from invoke_calls k left join c on k.callee_id = c.callee_id)"""
+
+MATCH_INVOCATIONS_SQL = "with " + _CALLEES + " select * from m"
+
+INVOKE_OUTCOME_REPORT_SQL = "with " + _CALLEES + """
+select function, tenant_id, count(*) calls, count(*) filter (where status = 'SUCCEEDED') succeeded,
+  count(*) filter (where status = 'FAILED') failed, count(*) filter (where status = 'TIMED_OUT') timed_out,
+  count(*) filter (where status = 'STOPPED') stopped, count(*) filter (where status = 'STARTED') started,
+  count(*) filter (where status = 'NOT_STARTED') not_started, count(*) filter (where status = 'NOT_FOUND') not_found
+from m group by all
+"""
+
+# The callback walk, stated sequentially: one signal per recursion step, carrying the heartbeat.
+_WALK = """r as (select * from callback_requests where started_at <= timestamptz '{as_of}'),
+s as (select distinct on (seq) * from callback_signals),
+x as (select s.*, row_number() over (partition by s.callback_id order by s.ts, s.seq) k
+      from s join r using (callback_id) where s.ts >= r.started_at and s.ts <= timestamptz '{as_of}'),
+walk as (
+  select callback_id, 0::bigint k, started_at beat, null::varchar status, null::timestamptz rts, null::bigint rseq,
+         null::varchar payload, false stopped, null::varchar stop_kind, null::bigint stop_seq
+  from r
+  union all
+  select w.callback_id, w.k + 1,
+    case when x.kind = 'HEARTBEAT' and not brk then x.ts else w.beat end,
+    case when not brk and x.kind = 'SUCCESS' then 'SUCCEEDED' when not brk and x.kind = 'FAILURE' then 'FAILED' end,
+    case when not brk and x.kind in ('SUCCESS', 'FAILURE') then x.ts end,
+    case when not brk and x.kind in ('SUCCESS', 'FAILURE') then x.seq end,
+    case when not brk and x.kind in ('SUCCESS', 'FAILURE') then x.payload end,
+    brk or x.kind in ('SUCCESS', 'FAILURE'),
+    case when brk then 'BREAK' when x.kind in ('SUCCESS', 'FAILURE') then 'RESOLVED' end, x.seq
+  from walk w join r on r.callback_id = w.callback_id
+  join x on x.callback_id = w.callback_id and x.k = w.k + 1,
+  lateral (select coalesce(x.ts > least(r.started_at + to_seconds(r.timeout_s), w.beat + to_seconds(r.heartbeat_s)),
+                           false) brk) b
+  where not w.stopped),
+fin as (select callback_id, first(struct_pack(k := k, beat := beat, status := status, rts := rts, rseq := rseq,
+          payload := payload, stop_kind := stop_kind, stop_seq := stop_seq) order by k desc) f
+        from walk group by all),
+res as (select r.callback_id, r.execution_id, r.started_at, r.name,
+          least(r.started_at + to_seconds(r.timeout_s), f.beat + to_seconds(r.heartbeat_s)) deadline, f
+        from r join fin using (callback_id)),
+resolved as (select callback_id, execution_id, started_at, name,
+    coalesce(f.status, case when deadline < timestamptz '{as_of}' then 'TIMED_OUT' else 'STARTED' end) status,
+    case when f.status is not null then f.rts when deadline < timestamptz '{as_of}' then deadline end resolved_at,
+    f.rseq signal_seq, f.payload, deadline, f.stop_kind, f.stop_seq, f.k stop_k
+  from res)"""
+
+RESOLVE_CALLBACKS_SQL = "with recursive " + _WALK.format(as_of="2026-03-20 00:00:00+00") + """
+select callback_id, execution_id, status, resolved_at, signal_seq, payload, deadline from resolved
+"""
+
+CALLBACK_RESOLUTION_REPORT_SQL = "with recursive " + _WALK.format(as_of="2026-03-20 00:00:00+00") + """
+select name, count(*) requests, count(*) filter (where status = 'SUCCEEDED') succeeded,
+  count(*) filter (where status = 'FAILED') failed, count(*) filter (where status = 'TIMED_OUT') timed_out,
+  count(*) filter (where status = 'STARTED') started,
+  avg(epoch(resolved_at) - epoch(started_at)) filter (where status in ('SUCCEEDED', 'FAILED')) mean_resolve_s
+from resolved group by all
+"""
+
+IGNORED_SIGNALS_SQL = "with recursive " + _WALK.format(as_of="2026-03-20 00:00:00+00") + """,
+allreq as (select callback_id, started_at from callback_requests),
+sig as (select s.*, a.started_at, x.k, v.stop_kind, v.stop_k, v.deadline
+        from s left join allreq a using (callback_id) left join x using (seq) left join resolved v using (callback_id))
+select callback_id, seq, kind, ts,
+  case when started_at is null then 'UNKNOWN_CALLBACK' when ts < started_at then 'BEFORE_START'
+       when ts > timestamptz '2026-03-20 00:00:00+00' then 'AFTER_AS_OF'
+       when stop_kind = 'BREAK' and k >= stop_k then 'AFTER_DEADLINE'
+       when stop_kind = 'RESOLVED' and k > stop_k and ts > deadline then 'AFTER_DEADLINE'
+       when stop_kind = 'RESOLVED' and k > stop_k then 'AFTER_RESOLUTION' end reason
+from sig where reason is not null
+"""
+
+HEARTBEAT_GAPS_SQL = """
+with r as (select * from callback_requests where heartbeat_s is not null
+           and started_at <= timestamptz '2026-03-20 00:00:00+00'),
+s as (select distinct on (seq) s.*, r.started_at from callback_signals s join r using (callback_id)
+      where s.ts >= r.started_at and s.ts <= timestamptz '2026-03-20 00:00:00+00'),
+term as (select callback_id, first(struct_pack(ts := ts, seq := seq) order by ts, seq) t from s
+         where kind in ('SUCCESS', 'FAILURE') group by all),
+beats as (select callback_id, started_at ts, -1::bigint seq from r
+          union all
+          select s.callback_id, s.ts, s.seq from s left join term using (callback_id)
+          where s.kind = 'HEARTBEAT' and (t is null or (s.ts, s.seq) < (t.ts, t.seq))),
+g as (select b.*, coalesce(lead(b.ts) over (partition by b.callback_id order by b.ts, b.seq), term.t.ts,
+                           timestamptz '2026-03-20 00:00:00+00') nxt
+      from beats b left join term using (callback_id)),
+first_gap as (select g.callback_id, min(g.ts) gap_start from g join r using (callback_id)
+              where epoch_us(nxt) - epoch_us(g.ts) > r.heartbeat_s * 1000000 group by all),
+z as (select r.callback_id, f.gap_start, f.gap_start + to_seconds(r.heartbeat_s) gap_deadline,
+        r.started_at + to_seconds(r.timeout_s) overall_deadline, term.t.ts term_ts
+      from r left join first_gap f using (callback_id) left join term using (callback_id)),
+y as (select *, least(gap_deadline, overall_deadline) first_at from z)
+select callback_id, gap_start, gap_deadline, overall_deadline,
+  case when first_at < coalesce(term_ts, first_at + interval 1 second)
+        and first_at < timestamptz '2026-03-20 00:00:00+00' then first_at end timeout_at,
+  case when not (first_at < coalesce(term_ts, first_at + interval 1 second)
+                 and first_at < timestamptz '2026-03-20 00:00:00+00') or first_at is null then null
+       when overall_deadline = first_at then 'TIMEOUT' else 'HEARTBEAT' end cause
+from y
+"""

@@ -82,3 +82,52 @@ def parallel_branch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
                      status(sku).alias("sku_status"), sku.alias("sku"),
                      status(lines).alias("lines_status"), lines.alias("lines"),
                      failed.cast("int").alias("failed_branches"))
+
+
+# DuckDB SQL stating the same results over the raw tables, used as an independent check.
+_PARSED = """with i as (select distinct on (batch_id, idx) * from work_items),
+p as (select *, try_cast(item as json) j from i),
+q as (select *, json_type(j) kind,
+        case when json_type(j, '$.qty') in ('UBIGINT', 'BIGINT') then json_extract(j, '$.qty')::bigint end qty,
+        case when json_type(j, '$.sku') = 'VARCHAR' then json_extract_string(j, '$.sku') end sku,
+        case when json_type(j, '$.lines') = 'ARRAY' then json_array_length(j, '$.lines') end lines
+      from p)"""
+
+STEP_PARSE_ITEMS_SQL = _PARSED + """
+select batch_id, idx, case when ok then 'SUCCEEDED' else 'FAILED' end status,
+  case when ok then sku || ':' || qty::varchar end result, case when ok then null else 'InvalidItem' end error_type,
+  1 attempt
+from (select *, coalesce(kind = 'OBJECT' and sku is not null and qty > 0, false) ok from q)
+"""
+
+FALLBACK_ON_ERROR_SQL = """
+with i as (select distinct on (batch_id, idx) * from work_items),
+f as (select *, coalesce(outcome.status = 'FAILED' and outcome.error.type in
+        ('app.flows.UpstreamTimeout', 'app.flows.ServiceUnavailable'), false) used from i)
+select batch_id, idx, case when used then 'SUCCEEDED' else outcome.status end status,
+  case when used then 'fallback:' || (case when json_type(try_cast(item as json), '$.sku') = 'VARCHAR'
+                                      then json_extract_string(item, '$.sku') end)
+       else outcome.result end result,
+  case when used then null else outcome.error.type end error_type, used used_fallback
+from f
+"""
+
+SCOPED_STEPS_SQL = _PARSED + """,
+s as (select *, coalesce(kind = 'OBJECT' and sku is not null and qty > 0, false) parsed from q)
+select batch_id, idx, case when parsed and qty <= 40 then 'SUCCEEDED' else 'FAILED' end status,
+  case when parsed and qty <= 40 then 'reserved:' || sku || ':' || qty::varchar end result,
+  case when not parsed then 'InvalidItem' when qty > 40 then 'OutOfStock' end error_type,
+  case when not parsed then 'parse' when qty > 40 then 'stock' end failed_step,
+  case when not parsed then 1 when qty > 40 then 2 else 3 end steps_run
+from s
+"""
+
+PARALLEL_BRANCH_OUTCOMES_SQL = _PARSED + """,
+b as (select batch_id, idx, case when qty > 0 then qty end q,
+        case when regexp_full_match(sku, 'SKU-[0-9]{6}') then sku end s, lines l from q)
+select batch_id, idx, case when q is null then 'FAILED' else 'SUCCEEDED' end qty_status, q qty,
+  case when s is null then 'FAILED' else 'SUCCEEDED' end sku_status, s sku,
+  case when l is null then 'FAILED' else 'SUCCEEDED' end lines_status, l::int lines,
+  ((q is null)::int + (s is null)::int + (l is null)::int) failed_branches
+from b
+"""

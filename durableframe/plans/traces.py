@@ -82,3 +82,43 @@ def link_log_traces(spark: SparkSession, folder: str) -> DataFrame:
                      span_id(F.col("execution_id"), F.col("operation_id")))
     return j.select("ts", "request_id", "execution_id", "operation_id", "message", "trace_id",
                     op_span.alias("op_span_id"))
+
+
+# DuckDB SQL stating the same results over the raw tables, used as an independent check.
+REPLAY_OVERHEAD_SQL = """
+with h as (select distinct on (seq) * from hook_events)
+select execution_id, count(distinct request_id) invocations,
+  count(*) filter (where hook = 'operation_start') operation_starts,
+  count(*) filter (where hook = 'operation_start' and is_replay) replayed,
+  case when count(*) filter (where hook = 'operation_start') > 0 then
+    (count(*) filter (where hook = 'operation_start' and is_replay))::double
+    / count(*) filter (where hook = 'operation_start') end replay_share,
+  count(*) filter (where hook = 'attempt_start') attempts
+from h group by all
+"""
+
+_TRACE_IDS = """h as (select distinct on (seq) * from hook_events),
+r as (select execution_id, request_id, first(trace_header order by seq) trace_header from h group by all),
+parts as (select *, list_filter(string_split(trace_header, ';'),
+            lambda x: strpos(x, '=') >= 2 and trim(split_part(x, '=', 1), ' \t\n\r') = 'Root') roots from r),
+v as (select *, trim(substr(roots[-1], strpos(roots[-1], '=') + 1), ' \t\n\r') root from parts),
+t as (select *, lower(replace(substr(root, 3), '-', '')) cand from v),
+ids as (select execution_id, request_id, trace_header,
+          case when starts_with(root, '1-') and regexp_full_match(cand, '[0-9a-f]{32}') then cand
+               else substr(sha256(execution_id), 1, 32) end trace_id,
+          case when starts_with(root, '1-') and regexp_full_match(cand, '[0-9a-f]{32}') then 'HEADER'
+               else 'EXECUTION' end source
+        from t)"""
+
+INVOCATION_TRACE_IDS_SQL = "with " + _TRACE_IDS + " select * from ids"
+
+LINK_LOG_TRACES_SQL = "with " + _TRACE_IDS + """,
+l as (select distinct * from run_logs),
+u as (select ts, requestId request_id, coalesce(executionArn, durableExecutionArn) execution_id,
+        coalesce(operationId, contextId) operation_id, message from l),
+tr as (select request_id, min(trace_id) trace_id from ids group by all)
+select u.ts, u.request_id, u.execution_id, u.operation_id, u.message, tr.trace_id,
+  case when u.operation_id is not null and u.execution_id is not null
+       then substr(sha256(u.execution_id || ':' || u.operation_id), 1, 16) end op_span_id
+from u left join tr using (request_id)
+"""

@@ -42,3 +42,24 @@ def api_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     return e.withColumn("retry_class", t["retry_class"]).groupBy("api", "error_code", "retry_class").agg(
         F.count(F.lit(1)).alias("errors"), F.countDistinct("execution_id").alias("executions"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
+# DuckDB SQL stating the same results over the raw tables, used as an independent check.
+_TRIAGED = """with t as (select *,
+  case when error_code in ('KMSAccessDeniedException', 'KMSDisabledException', 'KMSInvalidStateException',
+                           'KMSNotFoundException') then 'key_management'
+       when status_code between 400 and 499 and status_code <> 429 and error_code = 'InvalidParameterValueException'
+            and starts_with(message, 'Invalid Checkpoint Token') then 'invalid_token'
+       when status_code between 400 and 499 and status_code <> 429 then 'client_error'
+       else 'default' end rule from api_errors)"""
+
+TRIAGE_API_ERRORS_SQL = _TRIAGED + """
+select error_id, execution_id, status_code, error_code,
+  case when rule in ('key_management', 'client_error') then 'FATAL' else 'RETRYABLE' end retry_class, rule from t
+"""
+
+API_ERROR_SUMMARY_SQL = _TRIAGED + """
+select api, error_code, case when rule in ('key_management', 'client_error') then 'FATAL' else 'RETRYABLE' end
+  retry_class, count(*) errors, count(distinct execution_id) executions, min(ts) first_ts, max(ts) last_ts
+from t group by all
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from durableframe.plans import batches, history, ledger
+from durableframe.plans import batches, callbacks, history, ledger, steps, traces, triage
 from oracle import assert_same, duck
 
 CASES = {
@@ -33,6 +33,21 @@ CASES = {
     "any_of_members": (batches.any_of_members, batches.ANY_OF_MEMBERS_SQL),
     "admit_next_items": (batches.admit_next_items, batches.ADMIT_NEXT_ITEMS_SQL),
     "batch_error_report": (batches.batch_error_report, batches.BATCH_ERROR_REPORT_SQL),
+    "step_parse_items": (steps.step_parse_items, steps.STEP_PARSE_ITEMS_SQL),
+    "fallback_on_error": (steps.fallback_on_error, steps.FALLBACK_ON_ERROR_SQL),
+    "scoped_steps": (steps.scoped_steps, steps.SCOPED_STEPS_SQL),
+    "parallel_branch_outcomes": (steps.parallel_branch_outcomes, steps.PARALLEL_BRANCH_OUTCOMES_SQL),
+    "triage_api_errors": (triage.triage_api_errors, triage.TRIAGE_API_ERRORS_SQL),
+    "api_error_summary": (triage.api_error_summary, triage.API_ERROR_SUMMARY_SQL),
+    "match_invocations": (callbacks.match_invocations, callbacks.MATCH_INVOCATIONS_SQL),
+    "invoke_outcome_report": (callbacks.invoke_outcome_report, callbacks.INVOKE_OUTCOME_REPORT_SQL),
+    "resolve_callbacks": (callbacks.resolve_callbacks, callbacks.RESOLVE_CALLBACKS_SQL),
+    "callback_resolution_report": (callbacks.callback_resolution_report, callbacks.CALLBACK_RESOLUTION_REPORT_SQL),
+    "ignored_signals": (callbacks.ignored_signals, callbacks.IGNORED_SIGNALS_SQL),
+    "heartbeat_gaps": (callbacks.heartbeat_gaps, callbacks.HEARTBEAT_GAPS_SQL),
+    "replay_overhead": (traces.replay_overhead, traces.REPLAY_OVERHEAD_SQL),
+    "invocation_trace_ids": (traces.invocation_trace_ids, traces.INVOCATION_TRACE_IDS_SQL),
+    "link_log_traces": (traces.link_log_traces, traces.LINK_LOG_TRACES_SQL),
 }
 
 
