@@ -224,3 +224,22 @@ select callback_id, gap_start, gap_deadline, overall_deadline,
        when overall_deadline = first_at then 'TIMEOUT' else 'HEARTBEAT' end cause
 from y
 """
+
+
+def _wait_for_callback_sql() -> str:
+    from .history import _OPS
+    return "with " + _OPS + """,
+k as (select execution_id, parent_id op_id,
+        first(struct_pack(status := status, result := result, callback_id := callback_id) order by op_id)
+          filter (where type = 'CALLBACK') cb,
+        first(status order by op_id) filter (where type = 'STEP') submitter
+      from ops where parent_id is not null group by all)
+select b.execution_id, b.op_id, cb.callback_id,
+  case when submitter = 'FAILED' then 'SUBMITTER_FAILED' else coalesce(cb.status, 'STARTED') end status,
+  case when submitter is distinct from 'FAILED' and cb.status = 'SUCCEEDED' then cb.result end result,
+  b.status context_status
+from ops b left join k using (execution_id, op_id) where b.type = 'CONTEXT' and b.sub_type = 'WaitForCallback'
+"""
+
+
+WAIT_FOR_CALLBACK_OUTCOMES_SQL = _wait_for_callback_sql()

@@ -53,7 +53,10 @@ def iterate_until(spark: SparkSession, folder: str, max_attempts: int = MAX_ATTE
 
 
 def poll_offsets(max_attempts: int = MAX_ATTEMPTS) -> Column:
-    """Seconds from the start to poll k (k = 1..n): the sum of the earlier delays, as an array."""
+    """Seconds from the start to poll k (k = 1..n): the sum of the earlier delays, as an array.
+
+    Some sums fall between microseconds; poll times are rounded to the nearest microsecond.
+    """
     delays = [min(INITIAL_S * RATE ** (j - 1), CAP_S) for j in range(1, max_attempts + 1)]
     offsets, total = [], 0.0
     for d in delays:
@@ -75,7 +78,7 @@ def poll_until(spark: SparkSession, folder: str, max_attempts: int = MAX_ATTEMPT
     polls = req.select("execution_id", "op_id", "target_id", "threshold", "started_at",
                        F.posexplode(poll_offsets(max_attempts)).alias("k", "offset"))
     polls = polls.select("execution_id", "op_id", "target_id", "threshold", (F.col("k") + 1).alias("poll"),
-                         F.timestamp_micros(F.unix_micros("started_at") + (F.col("offset") * 1_000_000).cast("long"))
+                         F.timestamp_micros(F.unix_micros("started_at") + F.round(F.col("offset") * 1_000_000).cast("long"))
                          .alias("t"))
     events = (polls.select("target_id", "t", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("seq"),
                            "execution_id", "op_id", "threshold", "poll",
@@ -98,3 +101,39 @@ def poll_until(spark: SparkSession, folder: str, max_attempts: int = MAX_ATTEMPT
                       F.when(ok, F.lit("SUCCEEDED")).otherwise(F.lit("FAILED")).alias("status"),
                       F.when(ok, F.col("h.poll")).otherwise(F.lit(max_attempts)).cast("int").alias("poll"),
                       F.col("h.t").alias("polled_at"), F.col("h.value").alias("value"))
+
+
+# DuckDB SQL stating the same results over the raw tables, used as an independent check.
+_REQUESTS = """e as (select distinct on (execution_id, event_id) * from op_history),
+q0 as (select execution_id, op_id, first(struct_pack(p := payload, ts := ts) order by event_id) f from e
+       where event_type = 'STEP_STARTED' and sub_type = 'WaitForCondition' and op_id is not null group by all),
+q as (select execution_id, op_id, f.ts started_at,
+        case when json_type(try_cast(f.p as json), '$.threshold') in ('UBIGINT', 'BIGINT')
+             and json_type(try_cast(f.p as json)) = 'OBJECT'
+             then json_extract(f.p, '$.threshold')::bigint end threshold,
+        case when json_type(try_cast(f.p as json), '$.target') = 'VARCHAR' and json_type(try_cast(f.p as json)) = 'OBJECT'
+             then json_extract_string(f.p, '$.target') end target_id
+      from q0)"""
+
+ITERATE_UNTIL_SQL = "with " + _REQUESTS + """
+select execution_id, op_id, threshold::int threshold,
+  case when greatest(threshold, 1) <= 60 then 'SUCCEEDED' else 'FAILED' end status,
+  case when greatest(threshold, 1) <= 60 then greatest(threshold, 1) end::int result,
+  least(greatest(threshold, 1), 60)::int checks
+from q where threshold is not null
+"""
+
+POLL_UNTIL_SQL = "with " + _REQUESTS + """,
+d as (select k, least(5 * pow(1.5, k - 1), 300) d from range(1, 61) t(k)),
+o as (select k, coalesce(sum(d) over (order by k rows between unbounded preceding and 1 preceding), 0) off from d),
+obs as (select distinct on (seq) * from observations),
+p as (select q.*, o.k poll, make_timestamptz(epoch_us(q.started_at) + round(o.off * 1000000)::bigint) t
+      from q, o where q.threshold is not null and q.target_id is not null),
+l as (select p.*, (select first(struct_pack(value := b.value, state := b.state) order by b.ts desc, b.seq desc)
+                   from obs b where b.target_id = p.target_id and b.ts <= p.t) x from p),
+h as (select execution_id, op_id, first(struct_pack(poll := poll, t := t, v := x.value) order by poll) m from l
+      where x.state = 'DONE' or x.value >= threshold group by all)
+select q.execution_id, q.op_id, q.target_id, case when m is null then 'FAILED' else 'SUCCEEDED' end status,
+  coalesce(m.poll, 60)::int poll, m.t polled_at, m.v value
+from q left join h using (execution_id, op_id) where q.threshold is not null and q.target_id is not null
+"""

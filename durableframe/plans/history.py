@@ -479,3 +479,20 @@ v as (
   having count(*) filter (where event_type = 'EXECUTION_STARTED') = 0)
 select * from v
 """
+
+OPERATION_TREE_SQL = "with recursive " + _OPS + """,
+up as (select execution_id, op_id, op_id cur, parent_id nxt, [op_id] path, false done, false orphan from ops
+       union all
+       select u.execution_id, u.op_id, case when p.op_id is not null then p.op_id else u.cur end,
+         p.parent_id, case when p.op_id is not null then list_prepend(p.op_id, u.path) else u.path end,
+         p.op_id is null or p.parent_id is null, p.op_id is null
+       from up u left join ops p on p.execution_id = u.execution_id and p.op_id = u.nxt
+       where not u.done and u.nxt is not null),
+fin as (select execution_id, op_id, first(struct_pack(cur := cur, path := path, orphan := orphan)
+          order by len(path) desc, orphan desc) f from up group by all),
+d as (select execution_id, unnest(f.path[1:len(f.path) - 1]) anc from fin),
+dc as (select execution_id, anc op_id, count(*) descendants from d group by all)
+select execution_id, op_id, (len(f.path) - 1)::int depth, f.cur root_id, f.path, coalesce(descendants, 0) descendants,
+  f.orphan orphan
+from fin left join dc using (execution_id, op_id)
+"""

@@ -174,3 +174,10 @@ select execution_id, op_id, name, status,
   due_at
 from d
 """
+
+WRITE_LEDGER_SQL = """
+select distinct on (batch_id, idx) 'backfill-2026-03' run_id, batch_id, idx,
+  case outcome.status when 'SUCCEEDED' then 'SUCCEED' when 'FAILED' then 'FAIL' end action,
+  outcome.attempt attempt, outcome.result payload, outcome.error.type error_type, finished_at ts
+from work_items where outcome is not null
+"""

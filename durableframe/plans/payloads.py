@@ -56,3 +56,32 @@ def encode_results_job(spark: SparkSession, folder: str, out: str) -> dict:
     r.filter(F.col("route") == "LARGE").select("execution_id", "op_id", "result").write.mode("overwrite").parquet(
         paths["large"])
     return paths
+
+
+# DuckDB SQL stating the same results over the raw tables, used as an independent check.
+DECODE_PAYLOADS_SQL = """
+with e as (select distinct on (execution_id, event_id) execution_id, event_id, payload from op_history
+           where payload is not null),
+v as (select *, try_cast(payload as json) j from e where json_valid(payload))
+select execution_id, event_id,
+  case json_type(j) when 'OBJECT' then 'object' when 'ARRAY' then 'array' when 'VARCHAR' then 'string'
+       when 'BOOLEAN' then 'boolean' when 'NULL' then 'null' else 'number' end json_kind,
+  case when json_type(j) = 'OBJECT' and json_type(j, '$.amount') in ('UBIGINT', 'BIGINT', 'DOUBLE')
+       then json_extract(j, '$.amount')::double end amount,
+  case when json_type(j) = 'OBJECT' and json_type(j, '$.sku') = 'VARCHAR' then json_extract_string(j, '$.sku') end sku,
+  case when json_type(j) = 'OBJECT' and json_type(j, '$.ok') = 'BOOLEAN' then json_extract(j, '$.ok')::boolean end ok
+from v
+"""
+
+
+def _encode_sql() -> str:
+    from .history import _OPS
+    return "with " + _OPS + """
+select execution_id, op_id, strlen(result)::bigint bytes,
+  case when not json_valid(result) then 'REJECTED' when strlen(result) < 262144 then 'INLINE' else 'LARGE' end route,
+  case when json_valid(result) and strlen(result) < 262144 then result end inline_result
+from ops where type = 'CONTEXT' and status = 'SUCCEEDED' and result is not null
+"""
+
+
+ENCODE_RESULTS_SQL = _encode_sql()

@@ -78,3 +78,43 @@ def recover_interrupted(spark: SparkSession, folder: str, policy: retry.RetryPol
         F.lit("StepInterruptedException").alias("error_type"),
         F.when(~dead, n + 1).cast("int").alias("next_attempt"),
         F.when(~dead, add_seconds(F.col("u.ts"), delay)).alias("next_attempt_at"))
+
+
+# DuckDB SQL stating the same results over the raw tables, used as an independent check.
+def _delay_sql(key: str, n: str) -> str:
+    u = f"(('0x' || substr(sha256('0:' || {key} || ':' || ({n})::varchar), 1, 8))::ubigint / 4294967296.0)"
+    return f"greatest(1, floor({u} * least(5 * pow(2, ({n}) - 1), 60) + 0.5))::bigint"
+
+
+PLAN_RETRIES_SQL = """
+with f as (select distinct on (seq) execution_id, op_id, seq, coalesce(attempt, 1) n, ts from op_updates
+           where type = 'STEP' and action in ('RETRY', 'FAIL'))
+select execution_id, op_id, seq, n::int attempt, case when n >= 6 then 'DEAD_LETTER' else 'RETRY' end route,
+  case when n < 6 then """ + _delay_sql("execution_id || '/' || op_id", "n") + """ end delay_s,
+  case when n < 6 then n + 1 end::int next_attempt,
+  case when n < 6 then ts + to_seconds(""" + _delay_sql("execution_id || '/' || op_id", "n") + """) end next_attempt_at
+from f
+"""
+
+RECOVER_INTERRUPTED_SQL = """
+with u as (select distinct on (seq) * from op_updates),
+l as (select execution_id, op_id, first(struct_pack(type := type, action := action, n := coalesce(attempt, 1),
+        ts := ts, run_id := run_id) order by seq desc) x from u group by all)
+select execution_id, op_id, x.run_id interrupted_run, x.n::int attempt,
+  case when x.n >= 6 then 'FAIL' else 'RETRY' end decision, 'StepInterruptedException' error_type,
+  case when x.n < 6 then x.n + 1 end::int next_attempt,
+  case when x.n < 6 then x.ts + to_seconds(""" + _delay_sql("execution_id || '/' || op_id", "x.n") + """) end
+    next_attempt_at
+from l where x.type = 'STEP' and x.action = 'START'
+"""
+
+RETRY_WITH_POLICY_SQL = """
+with k as (select distinct batch_id, idx, batch_id::varchar || ':' || idx::varchar k from work_items),
+a as (select *, list_filter(range(1, 7), lambda n: not regexp_full_match(substr(sha256(k || ':' || n::varchar), 1, 1),
+        '[0-9]'))[1] ok_at from k),
+b as (select *, coalesce(ok_at, 6) attempts from a)
+select batch_id, idx, case when ok_at is null then 'FAILED' else 'SUCCEEDED' end status, attempts::int attempts,
+  coalesce(list_sum(list_transform(range(1, attempts), lambda n: """ + _delay_sql("k", "n") + """)), 0)::bigint
+    total_backoff_s
+from b
+"""

@@ -122,3 +122,41 @@ select u.ts, u.request_id, u.execution_id, u.operation_id, u.message, tr.trace_i
        then substr(sha256(u.execution_id || ':' || u.operation_id), 1, 16) end op_span_id
 from u left join tr using (request_id)
 """
+
+OPERATION_SPANS_SQL = "with " + _TRACE_IDS + """,
+st as (select execution_id, request_id, op_id, first(struct_pack(seq := seq, ts := ts, name := name,
+         sub_type := sub_type, type := type) order by seq) s
+       from h where hook = 'operation_start' and not is_replay group by all),
+en as (select st.execution_id, st.request_id, st.op_id,
+         first(struct_pack(ts := h.ts, status := h.status) order by h.seq) e
+       from st join h on h.execution_id = st.execution_id and h.request_id = st.request_id and h.op_id = st.op_id
+       where h.hook = 'operation_end' and not h.is_replay and h.seq > st.s.seq group by all),
+ie as (select execution_id, request_id, first(ts order by seq) inv_end from h where hook = 'invocation_end'
+       group by all)
+select st.execution_id, st.request_id, st.op_id, ids.trace_id,
+  substr(sha256(st.execution_id || ':' || st.op_id), 1, 16) span_id,
+  coalesce(s.name, lower(s.sub_type), s.type) span_name, s.ts started_at, coalesce(e.ts, inv_end) ended_at,
+  coalesce(e.status, 'PENDING') status
+from st left join en using (execution_id, request_id, op_id) left join ie using (execution_id, request_id)
+left join ids using (execution_id, request_id)
+"""
+
+CLEAN_RUN_LOGS_SQL = """
+with l as (select distinct * from run_logs),
+u as (select ts, level, message, requestId request_id, attempt,
+        coalesce(executionArn, durableExecutionArn) execution_id, coalesce(operationId, contextId) operation_id,
+        coalesce(operationName, contextName) operation_name from l),
+f as (select execution_id, request_id, min(ts) req_first from u group by all),
+c as (select u.*, f.req_first, row_number() over (partition by u.execution_id, u.request_id, u.message
+        order by u.ts, u.level, u.message, u.request_id, u.attempt, u.execution_id, u.operation_id,
+                 u.operation_name) k
+      from u join f on u.execution_id is not distinct from f.execution_id and u.request_id = f.request_id
+      where u.operation_id is null),
+o as (select *, min(struct_pack(a := req_first, b := request_id)) over (partition by execution_id, message, k) own
+      from c)
+select ts, level, message, request_id, attempt, execution_id, operation_id, operation_name from u
+where operation_id is not null
+union all
+select ts, level, message, request_id, attempt, execution_id, operation_id, operation_name from o
+where own.b = request_id
+"""

@@ -36,7 +36,7 @@ def _canon(v):
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
     if isinstance(v, dt.date):
-        return v.isoformat()
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, (int, np.integer)):
         return int(v)
     if isinstance(v, (float, np.floating)):

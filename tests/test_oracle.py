@@ -2,7 +2,8 @@
 
 import pytest
 
-from durableframe.plans import batches, callbacks, history, ledger, steps, traces, triage
+from durableframe.plans import (batches, callbacks, conditions, history, ledger, payloads, retries, snapshots, steps,
+                                traces, triage)
 from oracle import assert_same, duck
 
 CASES = {
@@ -45,6 +46,22 @@ CASES = {
     "callback_resolution_report": (callbacks.callback_resolution_report, callbacks.CALLBACK_RESOLUTION_REPORT_SQL),
     "ignored_signals": (callbacks.ignored_signals, callbacks.IGNORED_SIGNALS_SQL),
     "heartbeat_gaps": (callbacks.heartbeat_gaps, callbacks.HEARTBEAT_GAPS_SQL),
+    "plan_retries": (retries.plan_retries, retries.PLAN_RETRIES_SQL),
+    "recover_interrupted": (retries.recover_interrupted, retries.RECOVER_INTERRUPTED_SQL),
+    "retry_with_policy": (retries.retry_with_policy, retries.RETRY_WITH_POLICY_SQL),
+    "iterate_until": (conditions.iterate_until, conditions.ITERATE_UNTIL_SQL),
+    "poll_until": (conditions.poll_until, conditions.POLL_UNTIL_SQL),
+    "operation_spans": (traces.operation_spans, traces.OPERATION_SPANS_SQL),
+    "clean_run_logs": (traces.clean_run_logs, traces.CLEAN_RUN_LOGS_SQL),
+    "decode_payloads": (payloads.decode_payloads, payloads.DECODE_PAYLOADS_SQL),
+    "encode_results": (payloads.encode_results, payloads.ENCODE_RESULTS_SQL),
+    "ingest_history_pages": (snapshots.ingest_history_pages, snapshots.INGEST_HISTORY_PAGES_SQL),
+    "ingest_state_envelopes": (snapshots.ingest_state_envelopes, snapshots.INGEST_STATE_ENVELOPES_SQL),
+    "snapshot_operation_report": (snapshots.snapshot_operation_report, snapshots.SNAPSHOT_OPERATION_REPORT_SQL),
+    "envelope_page_check": (snapshots.envelope_page_check, snapshots.ENVELOPE_PAGE_CHECK_SQL),
+    "operation_tree": (history.operation_tree, history.OPERATION_TREE_SQL),
+    "wait_for_callback_outcomes": (callbacks.wait_for_callback_outcomes, callbacks.WAIT_FOR_CALLBACK_OUTCOMES_SQL),
+    "write_ledger": (ledger.write_ledger, ledger.WRITE_LEDGER_SQL),
     "replay_overhead": (traces.replay_overhead, traces.REPLAY_OVERHEAD_SQL),
     "invocation_trace_ids": (traces.invocation_trace_ids, traces.INVOCATION_TRACE_IDS_SQL),
     "link_log_traces": (traces.link_log_traces, traces.LINK_LOG_TRACES_SQL),
