@@ -20,9 +20,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory, asked through Hadoop's FileSystem (works for any store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a file stream (new files in its folder arrive as micro-batches)."""
+    """Read one table as a file stream; each new Parquet file arrives in a micro-batch.
+
+    A table stored as a folder of files is streamed from that folder.  A table stored as a
+    single ``<name>.parquet`` file is streamed from its parent folder, filtered to files named
+    ``<name>*.parquet``, so later files such as ``<name>-0002.parquet`` join the stream.
+    """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder.rstrip("/"))

@@ -1,0 +1,279 @@
+"""Custom stateful stream operators on keyed state (``applyInPandasWithState``).
+
+Each operator keeps a small state per key, decides once, emits once, and keeps a tombstone so
+that repeats and late rows for a decided key are ignored, also across a restart.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
+
+# --- timers: hold each wait until its end in event time ---------------------------------------
+
+DELAY_SCHEMA = "seq long, execution_id string, op_id string, ts timestamp, release_at timestamp"
+
+
+def _micros(ts) -> int:
+    return int(pd.Timestamp(ts).value // 1000)
+
+
+def _delay(key, pdfs, state):
+    if state.hasTimedOut:
+        seq, execution_id, op_id, ts_us, release_us, released = state.get
+        if released:
+            state.remove()
+            return
+        state.update((seq, execution_id, op_id, ts_us, release_us, True))
+        # Keep a tombstone for one more watermark step so late repeats are ignored.
+        state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), release_us // 1000) + 1)
+        yield pd.DataFrame([(seq, execution_id, op_id, pd.Timestamp(ts_us, unit="us"),
+                             pd.Timestamp(release_us, unit="us"))],
+                           columns=["seq", "execution_id", "op_id", "ts", "release_at"])
+        return
+    if state.exists:
+        return
+    row = None
+    for pdf in pdfs:
+        if len(pdf):
+            row = pdf.iloc[0]
+            break
+    if row is None:
+        return
+    ts_us = _micros(row["ts"])
+    release_us = ts_us + int(row["delay_s"]) * 1_000_000
+    state.update((int(row["seq"]), row["execution_id"], row["op_id"], ts_us, release_us, False))
+    state.setTimeoutTimestamp(max(release_us // 1000, state.getCurrentWatermarkMs()))
+
+
+def delay_waits(updates_stream: DataFrame, lateness: str = "0 seconds") -> DataFrame:
+    """Release each wait (WAIT START with delay_s) once the event-time watermark passes its end.
+
+    Keyed by seq, so a repeated update registers once; a released wait keeps a tombstone until
+    the watermark moves on.  A timer fires only when later events advance the watermark.
+    """
+    # The watermark is taken over every update, so any later event moves the timers forward.
+    waits = (updates_stream.withWatermark("ts", lateness)
+             .filter((F.col("type") == "WAIT") & (F.col("action") == "START") & F.col("delay_s").isNotNull())
+             .select("seq", "execution_id", "op_id", "ts", "delay_s"))
+    return waits.groupBy("seq").applyInPandasWithState(
+        _delay, DELAY_SCHEMA,
+        "seq long, execution_id string, op_id string, ts_us long, release_us long, released boolean",
+        "append", "EventTimeTimeout")
+
+
+# --- condition targets: one attempt per observation -------------------------------------------
+
+UNTIL_SCHEMA = "target_id string, status string, attempts int, value double, decided_at timestamp, exhausted boolean"
+
+
+def _until_factory(max_attempts: int, threshold: float):
+    def _until(key, pdfs, state):
+        (target_id,) = key
+        if state.exists:
+            attempts, decided, seen = state.get
+            seen = json.loads(seen)
+        else:
+            attempts, decided, seen = 0, False, []
+        if decided:
+            return
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
+            return
+        rows = pd.concat(frames).drop_duplicates("seq").sort_values(["ts", "seq"])
+        seen_set = set(seen)
+        out = None
+        for r in rows.itertuples(index=False):
+            if int(r.seq) in seen_set:
+                continue
+            seen_set.add(int(r.seq))
+            attempts += 1
+            value = None if r.value is None or (isinstance(r.value, float) and math.isnan(r.value)) else float(r.value)
+            if r.state == "DONE" or (value is not None and value >= threshold):
+                out = ("SUCCEEDED", False)
+            elif r.state == "ERROR":
+                out = ("FAILED", False)
+            elif attempts >= max_attempts:
+                out = ("FAILED", True)
+            if out:
+                decided = True
+                state.update((attempts, True, "[]"))
+                yield pd.DataFrame([(target_id, out[0], attempts, value, r.ts, out[1])],
+                                   columns=["target_id", "status", "attempts", "value", "decided_at", "exhausted"])
+                return
+        state.update((attempts, decided, json.dumps(sorted(seen_set))))
+    return _until
+
+
+def carry_until(observations_stream: DataFrame, max_attempts: int = 60, threshold: float = 100.0) -> DataFrame:
+    """Per target, one attempt per observation in (ts, seq) order until done, failed or exhausted.
+
+    Rows of one micro-batch are applied in (ts, seq) order; across micro-batches, arrival order
+    is taken as observation order.  The first decision is final; later rows are ignored.
+    """
+    return observations_stream.select("target_id", "seq", "ts", "value", "state").groupBy("target_id") \
+        .applyInPandasWithState(_until_factory(max_attempts, threshold), UNTIL_SCHEMA,
+                                "attempts int, decided boolean, seen string", "append", "NoTimeout")
+
+
+# --- batch completion as items finish ---------------------------------------------------------
+
+COMPLETION_SCHEMA = "batch_id long, reason string, succeeded long, failed long, completed_at timestamp"
+
+
+def _completion(key, pdfs, state):
+    (batch_id,) = key
+    if state.exists:
+        s, f, done = state.get
+    else:
+        s, f, done = 0, 0, False
+    if done:
+        return
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return
+    rows = pd.concat(frames).sort_values(["finished_at", "idx"], na_position="last")
+    for r in rows.itertuples(index=False):
+        if r.status == "SUCCEEDED":
+            s += 1
+        else:
+            f += 1
+        total = int(r.total)
+        ms = None if pd.isna(r.ms) else int(r.ms)
+        lim = None if pd.isna(r.lim) else int(r.lim)
+        reason = None
+        if ms is not None and s >= ms:
+            reason = "MIN_SUCCESSFUL_REACHED"
+        elif lim is not None and f > lim:
+            reason = "FAILURE_TOLERANCE_EXCEEDED"
+        elif s + f >= total:
+            reason = "ALL_COMPLETED"
+        if reason:
+            state.update((s, f, True))
+            yield pd.DataFrame([(batch_id, reason, s, f, r.finished_at)],
+                               columns=["batch_id", "reason", "succeeded", "failed", "completed_at"])
+            return
+    state.update((s, f, False))
+
+
+def stream_completion(items_stream: DataFrame, config: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
+    """Emit each batch once, the moment its finished items meet its completion policy.
+
+    ``config`` is static: one row per batch with ``total``, ``ms`` (min_successful) and ``lim``
+    (failure limit).  Items are de-duplicated on ``(batch_id, idx)`` within a watermark window
+    (copies are identical, so they share their finish time); a decided batch ignores later items.
+    """
+    items = (items_stream.filter(F.col("outcome").isNotNull())
+             .withWatermark("finished_at", dedupe_delay).dropDuplicatesWithinWatermark(["batch_id", "idx"])
+             .select("batch_id", "idx", "finished_at", F.col("outcome.status").alias("status")))
+    joined = items.join(config.select("batch_id", "total", "ms", "lim"), "batch_id", "inner")
+    return joined.groupBy("batch_id").applyInPandasWithState(
+        _completion, COMPLETION_SCHEMA, "s long, f long, done boolean", "append", "NoTimeout")
+
+
+# --- callbacks under timeouts and heartbeats --------------------------------------------------
+
+CALLBACK_SCHEMA = ("callback_id string, execution_id string, status string, resolved_at timestamp, signal_seq long, "
+                   "payload string, deadline timestamp")
+
+
+def resolve_one(request: dict, signals: list[dict], as_of_us: int) -> tuple:
+    """Resolve one callback from its request and signals (dicts with micro-second times).
+
+    Signals apply in (ts, seq) order between the start and ``as_of``; a signal after the
+    deadline in force ends the walk; a heartbeat moves the deadline; SUCCESS or FAILURE decides.
+    """
+    start = request["started_us"]
+    timeout = request["timeout_s"]
+    gap = request["heartbeat_s"]
+
+    def deadline(beat):
+        limits = []
+        if timeout is not None:
+            limits.append(start + timeout * 1_000_000)
+        if gap is not None:
+            limits.append(beat + gap * 1_000_000)
+        return min(limits) if limits else None
+
+    beat = start
+    for s in sorted(signals, key=lambda x: (x["ts_us"], x["seq"])):
+        if s["ts_us"] < start or s["ts_us"] > as_of_us:
+            continue
+        d = deadline(beat)
+        if d is not None and s["ts_us"] > d:
+            break
+        if s["kind"] == "HEARTBEAT":
+            beat = s["ts_us"]
+        elif s["kind"] in ("SUCCESS", "FAILURE"):
+            status = "SUCCEEDED" if s["kind"] == "SUCCESS" else "FAILED"
+            return status, s["ts_us"], s["seq"], s["payload"], deadline(beat)
+    d = deadline(beat)
+    if d is not None and d < as_of_us:
+        return "TIMED_OUT", d, None, None, d
+    return "STARTED", None, None, None, d
+
+
+def _callbacks_factory(as_of_us: int, lateness_us: int):
+    def _cb(key, pdfs, state):
+        (callback_id,) = key
+        st = json.loads(state.get[0]) if state.exists else {"request": None, "signals": {}, "done": False}
+        if st["done"]:
+            return
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                for r in pdf.itertuples(index=False):
+                    if r.kind == "REQUEST":
+                        st["request"] = {"execution_id": r.execution_id, "started_us": _micros(r.ts),
+                                         "timeout_s": None if pd.isna(r.timeout_s) else int(r.timeout_s),
+                                         "heartbeat_s": None if pd.isna(r.heartbeat_s) else int(r.heartbeat_s)}
+                    else:
+                        st["signals"][str(int(r.seq))] = {"seq": int(r.seq), "ts_us": _micros(r.ts), "kind": r.kind,
+                                                          "payload": None if pd.isna(r.payload) else r.payload}
+        req = st["request"]
+        if req is None or req["started_us"] > as_of_us:
+            state.update((json.dumps(st),))
+            return
+        status, resolved, seq, payload, dl = resolve_one(req, list(st["signals"].values()), as_of_us)
+        settle = resolved if resolved is not None else (dl if dl is not None else as_of_us)
+        settle_ms = (min(settle, as_of_us) + lateness_us) // 1000
+        if state.hasTimedOut or settle_ms < state.getCurrentWatermarkMs():
+            st = {"request": None, "signals": {}, "done": True}
+            state.update((json.dumps(st),))
+            ts = (lambda us: None if us is None else pd.Timestamp(us, unit="us"))
+            yield pd.DataFrame([(callback_id, req["execution_id"], status, ts(resolved), seq, payload, ts(dl))],
+                               columns=["callback_id", "execution_id", "status", "resolved_at", "signal_seq",
+                                        "payload", "deadline"])
+            return
+        state.update((json.dumps(st),))
+        state.setTimeoutTimestamp(max(settle_ms, state.getCurrentWatermarkMs() + 1))
+    return _cb
+
+
+def stream_callbacks(requests_stream: DataFrame, signals_stream: DataFrame, as_of, lateness_s: int = 2 * 86400):
+    """One final outcome per callback from request and signal streams, emitted once.
+
+    Rows are keyed by callback; the event-time watermark runs on arrival (started_at for
+    requests, received_at for signals).  A callback settles when the watermark passes the time
+    its outcome became known (deciding signal, deadline, or ``as_of``) plus ``lateness_s``, so
+    signals that arrive out of ``ts`` order within that allowance still count.  Signals for a
+    settled callback are ignored.
+    """
+    as_of_us = int(pd.Timestamp(as_of).value // 1000) if not isinstance(as_of, int) else as_of
+    req = requests_stream.select(
+        "callback_id", F.lit("REQUEST").alias("kind"), F.lit(None).cast("long").alias("seq"),
+        F.col("started_at").alias("ts"), F.col("started_at").alias("arrival"), F.lit(None).cast("string").alias("payload"),
+        "execution_id", "timeout_s", "heartbeat_s")
+    sig = signals_stream.select(
+        "callback_id", "kind", "seq", "ts", F.col("received_at").alias("arrival"), "payload",
+        F.lit(None).cast("string").alias("execution_id"), F.lit(None).cast("long").alias("timeout_s"),
+        F.lit(None).cast("long").alias("heartbeat_s"))
+    both = req.unionByName(sig).withWatermark("arrival", "0 seconds")
+    return both.groupBy("callback_id").applyInPandasWithState(
+        _callbacks_factory(as_of_us, lateness_s * 1_000_000), CALLBACK_SCHEMA, "state string", "append",
+        "EventTimeTimeout")
+
+
+__all__ = ["delay_waits", "carry_until", "stream_completion", "stream_callbacks", "resolve_one"]
