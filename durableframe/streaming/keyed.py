@@ -55,9 +55,12 @@ def delay_waits(updates_stream: DataFrame, lateness: str = "0 seconds") -> DataF
     Keyed by seq, so a repeated update registers once; a released wait keeps a tombstone until
     the watermark moves on.  A timer fires only when later events advance the watermark.
     """
-    # The watermark is taken over every update, so any later event moves the timers forward.
+    # The watermark must be taken over every update, so that any later event moves the timers
+    # forward.  The optimizer pushes filter conjuncts that do not read the event-time column
+    # below the watermark; phrasing the filter as one expression over ``ts`` keeps it above.
+    is_wait = (F.col("type") == "WAIT") & (F.col("action") == "START") & F.col("delay_s").isNotNull()
     waits = (updates_stream.withWatermark("ts", lateness)
-             .filter((F.col("type") == "WAIT") & (F.col("action") == "START") & F.col("delay_s").isNotNull())
+             .filter(F.when(is_wait, F.col("ts").isNotNull()).otherwise(F.lit(False)))
              .select("seq", "execution_id", "op_id", "ts", "delay_s"))
     return waits.groupBy("seq").applyInPandasWithState(
         _delay, DELAY_SCHEMA,
