@@ -155,7 +155,7 @@ def all_of_members(spark: SparkSession, folder: str) -> DataFrame:
         F.min(F.when(not_ok, F.col("idx"))).alias("first_idx"), first_bad.alias("bad"))
     ok_batches = decided.filter(F.col("first_idx").isNull()).select("batch_id")
     results = (items.join(ok_batches, "batch_id", "left_semi").groupBy("batch_id")
-               .agg(F.array_sort(F.collect_list(F.struct("idx", F.col("outcome.result").alias("r"))))
+               .agg(F.sort_array(F.collect_list(F.struct("idx", F.col("outcome.result").alias("r"))))
                     .alias("all")))
     status = (F.when(F.col("first_idx").isNull(), F.lit("SUCCEEDED"))
               .when(F.col("bad.status").isNull(), F.lit("OPEN")).otherwise(F.lit("FAILED")))

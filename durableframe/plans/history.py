@@ -138,39 +138,36 @@ def error_report(spark: SparkSession, folder: str) -> DataFrame:
 def operation_tree(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Depth, path, root and descendant count of every operation in its execution's context tree.
 
-    Ancestors are found one level per round: each round joins the rows still climbing to the
-    operations table on ``(execution_id, op_id)``.  Rounds end when no row climbs; each round's
-    frontier is written under ``work`` so later rounds do not recompute earlier ones.
+    Ancestors are climbed one level per round.  Each climbing row carries its current ancestor
+    and that ancestor's parent, so a round is a single join on ``(execution_id, op_id)`` that
+    also tells whether the parent exists.  Rounds end when no row climbs; each round's frontier
+    is written under ``work`` (a new folder under the checkpoint folder by default), so a round
+    never recomputes earlier ones and the plan stays short however deep the trees are.
     """
     ops = fold_operations(spark, folder).select("execution_id", "op_id", "parent_id")
     work = work or scratch_path(spark, "operation-tree")
-    parents = ops.select("execution_id", F.col("op_id").alias("cur"), F.col("parent_id").alias("_next"))
-    state = ops.select("execution_id", "op_id", F.col("op_id").alias("cur"),
+    nodes = ops.select("execution_id", F.col("op_id").alias("_next"), F.col("parent_id").alias("_next_parent"),
+                       F.lit(True).alias("_known"))
+    state = ops.select("execution_id", "op_id", F.col("op_id").alias("cur"), F.col("parent_id").alias("_next"),
                        F.array(F.col("op_id")).alias("path"))
     done_parts, level = [], 0
     while True:
-        step = state.join(parents, ["execution_id", "cur"], "left")
-        # A parent that is missing, already on the path (a cycle) or null ends the climb.
-        has_parent = F.col("_next").isNotNull()
         level += 1
-        step_path = f"{work}/level={level}"
-        step.write.mode("overwrite").parquet(step_path)
-        step = spark.read.parquet(step_path)
-        known = step.join(parents.select("execution_id", F.col("cur").alias("_next"), F.lit(True).alias("_known")),
-                          ["execution_id", "_next"], "left")
-        cycle = F.array_contains(F.col("path"), F.col("_next"))
-        climbing = has_parent & F.coalesce(F.col("_known"), F.lit(False)) & ~F.coalesce(cycle, F.lit(False))
-        finished = known.filter(~climbing).select(
-            "execution_id", "op_id", F.col("cur").alias("root_id"), "path",
-            (has_parent & ~F.coalesce(F.col("_known"), F.lit(False))).alias("orphan"))
-        done_parts.append(finished)
-        state = known.filter(climbing).select(
-            "execution_id", "op_id", F.col("_next").alias("cur"),
+        step = state.join(nodes, ["execution_id", "_next"], "left")
+        known = F.coalesce(F.col("_known"), F.lit(False))
+        cycle = F.coalesce(F.array_contains(F.col("path"), F.col("_next")), F.lit(False))
+        climbs = F.col("_next").isNotNull() & known & ~cycle
+        step = step.select("execution_id", "op_id", "cur", "_next", "_next_parent", "path",
+                           climbs.alias("_climbs"), (F.col("_next").isNotNull() & ~known).alias("orphan"))
+        path = f"{work}/level={level}"
+        step.write.mode("overwrite").parquet(path)
+        step = spark.read.parquet(path)
+        done_parts.append(step.filter(~F.col("_climbs")).select(
+            "execution_id", "op_id", F.col("cur").alias("root_id"), "path", "orphan"))
+        state = step.filter("_climbs").select(
+            "execution_id", "op_id", F.col("_next").alias("cur"), F.col("_next_parent").alias("_next"),
             F.concat(F.array(F.col("_next")), F.col("path")).alias("path"))
-        state_path = f"{work}/frontier={level}"
-        state.write.mode("overwrite").parquet(state_path)
-        state = spark.read.parquet(state_path)
-        if state.isEmpty():
+        if step.filter("_climbs").isEmpty():
             break
     done = done_parts[0]
     for part in done_parts[1:]:
