@@ -65,33 +65,54 @@ def poll_offsets(max_attempts: int = MAX_ATTEMPTS) -> Column:
     return F.array(*[F.lit(o) for o in offsets])
 
 
-def poll_until(spark: SparkSession, folder: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """For each condition wait, the first scheduled poll at which its target's latest observation
-    meets the condition (state DONE or value at or above the threshold).
+def latest_as_of(probes: DataFrame, observations: DataFrame, key: str, bucket_seconds: int = 3600) -> DataFrame:
+    """For each probe row (``key``, time ``t``), the latest observation with ``ts <= t``.
+
+    An as-of join without a range join and without putting a whole key in one task:
+
+    * within a time bucket, probes and observations of one key are unioned and the latest
+      observation is carried forward with ``last(..., ignorenulls)`` over ``(key, bucket)``;
+    * the latest observation of earlier buckets comes from one row per ``(key, bucket)`` (a
+      partial aggregate), carried forward by a window over buckets, whose size is bounded by the
+      time span, not by the number of observations.
 
-    As-of join without a range join: poll times and observations are unioned per target and the
-    latest observation is carried forward to each poll with ``last(..., ignorenulls)``.
+    ``observations`` has ``key, ts, seq`` and an ``o`` struct; ties on ``ts`` go to the highest
+    seq.  Adds ``latest`` (the ``o`` struct or null).
     """
+    width = bucket_seconds * 1_000_000
+    probes = probes.withColumn("_b", F.floor(F.unix_micros("t") / width))
+    obs = observations.withColumn("_b", F.floor(F.unix_micros("ts") / width))
+    last_in_bucket = obs.groupBy(key, "_b").agg(F.max_by("o", F.struct("ts", "seq")).alias("_o"))
+    buckets = (probes.select(key, "_b").distinct().select(key, "_b", F.lit(0).alias("_kind"), F.lit(None).alias("_o"))
+               .unionByName(last_in_bucket.select(key, "_b", F.lit(1).alias("_kind"), "_o")))
+    before = Window.partitionBy(key).orderBy("_b", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (buckets.withColumn("_carry", F.last("_o", ignorenulls=True).over(before))
+               .filter(F.col("_kind") == 0).select(key, "_b", "_carry"))
+    probe_cols = [c for c in probes.columns if c not in (key, "t", "_b")]
+    rows = (probes.select(key, "_b", "t", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("seq"),
+                          F.lit(None).cast(observations.schema["o"].dataType).alias("o"), *probe_cols)
+            .unionByName(obs.select(key, "_b", F.col("ts").alias("t"), F.lit(0).alias("_kind"), "seq", "o",
+                                    *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_cols])))
+    within = (Window.partitionBy(key, "_b").orderBy("t", "_kind", "seq")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = rows.withColumn("_in", F.last("o", ignorenulls=True).over(within)).filter(F.col("_kind") == 1)
+    return (found.join(carried, [key, "_b"], "left")
+            .select(key, "t", *probe_cols, F.coalesce(F.col("_in"), F.col("_carry")).alias("latest")))
+
+
+def poll_until(spark: SparkSession, folder: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """For each condition wait, the first scheduled poll at which its target's latest observation
+    meets the condition (state DONE or value at or above the threshold)."""
     req = condition_requests(read_table(spark, folder, "op_history")).filter(
         F.col("threshold").isNotNull() & F.col("target_id").isNotNull())
-    obs = read_table(spark, folder, "observations").dropDuplicates(["seq"])
+    obs = (read_table(spark, folder, "observations").dropDuplicates(["seq"])
+           .select("target_id", "ts", "seq", F.struct("value", "state").alias("o")))
     polls = req.select("execution_id", "op_id", "target_id", "threshold", "started_at",
                        F.posexplode(poll_offsets(max_attempts)).alias("k", "offset"))
     polls = polls.select("execution_id", "op_id", "target_id", "threshold", (F.col("k") + 1).alias("poll"),
                          F.timestamp_micros(F.unix_micros("started_at") + F.round(F.col("offset") * 1_000_000).cast("long"))
                          .alias("t"))
-    events = (polls.select("target_id", "t", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("seq"),
-                           "execution_id", "op_id", "threshold", "poll",
-                           F.lit(None).cast("struct<value:double,state:string>").alias("o"))
-              .unionByName(obs.select("target_id", F.col("ts").alias("t"), F.lit(0).alias("_kind"), "seq",
-                                      F.lit(None).cast("string").alias("execution_id"),
-                                      F.lit(None).cast("string").alias("op_id"),
-                                      F.lit(None).cast("long").alias("threshold"),
-                                      F.lit(None).cast("int").alias("poll"),
-                                      F.struct("value", "state").alias("o"))))
-    w = (Window.partitionBy("target_id").orderBy("t", "_kind", "seq")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    latest = events.withColumn("latest", F.last("o", ignorenulls=True).over(w)).filter(F.col("_kind") == 1)
+    latest = latest_as_of(polls, obs, "target_id")
     meets = (F.col("latest.state") == "DONE") | F.coalesce(F.col("latest.value") >= F.col("threshold"), F.lit(False))
     hit = (latest.filter(F.coalesce(meets, F.lit(False))).groupBy("execution_id", "op_id")
            .agg(F.min_by(F.struct("poll", "t", F.col("latest.value").alias("value")), F.col("poll")).alias("h")))

@@ -64,11 +64,16 @@ def clean_run_logs(spark: SparkSession, folder: str) -> DataFrame:
            .join(firsts, [logs.execution_id.eqNullSafe(firsts.execution_id),
                           logs.request_id == firsts.request_id], "left")
            .drop(firsts.execution_id).drop(firsts.request_id))
+    # Occurrence numbers count lines of one message within one request (bounded by that request).
     occ = Window.partitionBy("execution_id", "request_id", "message").orderBy(*LOG_COLUMNS)
-    ctx = ctx.withColumn("_k", F.row_number().over(occ))
-    owner = Window.partitionBy("execution_id", "message", "_k")
-    ctx = ctx.withColumn("_owner", F.min(F.struct("_req_first", "request_id")).over(owner))
-    kept = ctx.filter(F.col("_owner.request_id") == F.col("request_id")).select(*LOG_COLUMNS)
+    ctx = ctx.withColumn("_k", F.row_number().over(occ)).withColumn(
+        "_x", F.coalesce(F.col("execution_id"), F.lit("\u0000")))
+    # The owning request of occurrence k is a partial aggregate, so a message repeated by every
+    # request of a huge execution is pre-aggregated per task before any shuffle.
+    owners = ctx.groupBy("_x", "message", "_k").agg(
+        F.min(F.struct("_req_first", "request_id")).alias("_owner"))
+    kept = (ctx.join(owners, ["_x", "message", "_k"], "inner")
+            .filter(F.col("_owner.request_id") == F.col("request_id")).select(*LOG_COLUMNS))
     return logs.filter(F.col("operation_id").isNotNull()).select(*LOG_COLUMNS).unionByName(kept)
 
 
