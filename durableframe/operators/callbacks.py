@@ -44,17 +44,21 @@ def walk_signals(requests: DataFrame, signals: DataFrame, at: Column) -> DataFra
 def resolve(requests: DataFrame, signals: DataFrame, at: Column) -> DataFrame:
     """One row per request started by ``at``: status, resolved_at, deciding signal, final deadline.
 
+    One pass: the walk's window marks, per signal, whether the walk already stopped before it;
+    one aggregate per callback then takes the stopping signal and the last heartbeat before it.
     ``signals`` must hold one row per seq.
     """
     reqs = requests.filter(F.col("started_at") <= at)
     walked = walk_signals(reqs, signals, at)
-    stop = walked.filter(F.col("breaks") | F.col("decides")).groupBy("callback_id").agg(
-        F.min_by(F.struct("ts", "seq", "kind", "payload", "breaks", "prev_beat"), F.struct("ts", "seq")).alias("s"))
-    # Heartbeats before the stop (or all, when nothing stops) set the final deadline.
-    beats = (walked.join(stop, "callback_id", "left")
-             .filter(F.col("s").isNull() | (F.struct("ts", "seq") < F.struct("s.ts", "s.seq")))
-             .groupBy("callback_id").agg(F.max("ts").alias("last_beat")))
-    r = reqs.join(stop, "callback_id", "left").join(beats, "callback_id", "left")
+    stops = F.col("breaks") | F.col("decides")
+    earlier = Window.partitionBy("callback_id").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    walked = walked.withColumn("_halted", F.coalesce(F.max(stops).over(earlier), F.lit(False)))
+    live = ~F.col("_halted")
+    per = walked.groupBy("callback_id").agg(
+        F.min_by(F.struct("ts", "seq", "kind", "payload", "breaks"),
+                 F.when(live & stops, F.struct("ts", "seq"))).alias("s"),
+        F.max(F.when(live & ~stops, F.col("ts"))).alias("last_beat"))
+    r = reqs.join(per, "callback_id", "left")
     decided = F.coalesce(F.col("s.kind").isin("SUCCESS", "FAILURE") & ~F.col("s.breaks"), F.lit(False))
     beat = F.coalesce(F.col("last_beat"), F.col("started_at"))
     deadline = _deadline(F.col("started_at"), F.col("timeout_s"), beat, F.col("heartbeat_s"))

@@ -12,21 +12,25 @@ from ..sources.tables import read_table
 AS_OF = "2026-03-20 00:00:00"
 
 
-def _inputs(spark: SparkSession, folder: str):
+def _inputs(spark: SparkSession, folder: str, as_of: str | None = None):
+    """Requests and signals (one per seq).  With ``as_of``, signals after it are dropped before
+    de-duplication (copies are identical), so the bound reaches the Parquet scan."""
     requests = read_table(spark, folder, "callback_requests")
-    signals = read_table(spark, folder, "callback_signals").dropDuplicates(["seq"])
-    return requests, signals
+    signals = read_table(spark, folder, "callback_signals")
+    if as_of is not None:
+        signals = signals.filter(F.col("ts") <= utc_ts(as_of))
+    return requests, signals.dropDuplicates(["seq"])
 
 
 def resolve_callbacks(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Resolve every callback request by its first valid signal as of ``as_of``."""
-    requests, signals = _inputs(spark, folder)
+    requests, signals = _inputs(spark, folder, as_of)
     return C.resolve(requests, signals, utc_ts(as_of)).drop("started_at")
 
 
 def heartbeat_gaps(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """For callbacks with a heartbeat gap: the first silence longer than the gap, and the timeout."""
-    requests, signals = _inputs(spark, folder)
+    requests, signals = _inputs(spark, folder, as_of)
     return C.heartbeat_gaps(requests, signals, utc_ts(as_of))
 
 
@@ -46,7 +50,7 @@ def ignored_signals_job(spark: SparkSession, folder: str, out: str, as_of: str =
 
 def callback_resolution_report(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Per callback name: how requests were resolved and the mean time to resolve."""
-    requests, signals = _inputs(spark, folder)
+    requests, signals = _inputs(spark, folder, as_of)
     res = C.resolve(requests, signals, utc_ts(as_of)).select("callback_id", "status", "resolved_at")
     r = requests.filter(F.col("started_at") <= utc_ts(as_of)).join(res, "callback_id", "inner")
     done = F.col("status").isin("SUCCEEDED", "FAILED")

@@ -65,7 +65,11 @@ def resume_decisions(ledger: DataFrame, at) -> DataFrame:
 
 def resume_from_ledger(spark: SparkSession, folder: str, as_of: str = "2026-03-20 00:00:00") -> DataFrame:
     """For a rerun at ``as_of``: reuse, run now, rerun or keep waiting, for every recorded step."""
-    return resume_decisions(updates(spark, folder), utc_ts(as_of))
+    at = utc_ts(as_of)
+    # Copies of one seq are identical, so filtering before de-duplication is equivalent and lets
+    # the time bound reach the Parquet scan.
+    seen = read_table(spark, folder, "op_updates").filter(F.col("ts") <= at).dropDuplicates(["seq"])
+    return resume_decisions(seen, at)
 
 
 def resume_job(spark: SparkSession, ledger_path: str, run_id: str, as_of: str, logic) -> DataFrame:
