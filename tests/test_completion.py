@@ -83,7 +83,7 @@ def test_custom_quorum_matches_model(spark, folder):
         sts = [None if o is None else o["status"] for o in grp.outcome]
         labels, counts, reason, _ = walk(sts, 2, None, None, end_reason=None, limit=1,
                                          success_reason="CUSTOM_COMPLETION_SUCCEEDED",
-                                         failure_reason="CUSTOM_COMPLETION_FAILED")
+                                         failure_reason="CUSTOM_COMPLETION_FAILED", validate=False)
         r = got[b]
         assert (r.reason, r.succeeded, r.failed, r.skipped, r.pending) == (
             reason, counts["succeeded"], counts["failed"], counts["skipped"], counts["pending"]), b

@@ -7,10 +7,10 @@ import math
 
 def walk(statuses, min_successful=None, max_failures=None, fraction=None, invalid=False,
          end_reason="ALL_COMPLETED", success_reason="MIN_SUCCESSFUL_REACHED",
-         failure_reason="FAILURE_TOLERANCE_EXCEEDED", limit=None):
+         failure_reason="FAILURE_TOLERANCE_EXCEEDED", limit=None, validate=True):
     """Walk ``statuses`` (SUCCEEDED, FAILED or None) in order; return (labels, counts, reason, stop)."""
     total = len(statuses)
-    if invalid or (min_successful is not None and min_successful > total):
+    if invalid or (validate and min_successful is not None and min_successful > total):
         return ["INVALID"] * total, dict(succeeded=0, failed=0, skipped=0, pending=0), "INVALID", None
     if limit is None:
         limits = []
