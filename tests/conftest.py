@@ -27,10 +27,11 @@ def data_root():
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def folder(request, data_root):
-    if request.param == "odd":
-        return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-            os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
-    return os.path.join(data_root, request.param)
+    """A regular scale and the small copy with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is not available")
+    return path
 
 
 @pytest.fixture(scope="session")

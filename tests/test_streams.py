@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from durableframe.plans import streams
 from durableframe.schemas import TABLES
@@ -25,17 +25,33 @@ def test_stream_matches_sql(spark, folder, name):
     assert_same(job(spark, folder), duck(folder, sql))
 
 
+ORDERED_BY = {"observations": "ts", "work_items": "finished_at"}
+
+
 def _split(spark, folder, name, parts, work):
-    """Copy a table into ``parts`` files of a stream folder, in a shuffled order, with repeats."""
+    """Copy a table into ``parts`` files of a stream folder.
+
+    Tables whose stream is taken in event order are split into consecutive time ranges; the
+    others are split by a hash, so files arrive out of order.
+    """
     rows = spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
-    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(parts))
+    if name in ORDERED_BY:
+        col = ORDERED_BY[name]
+        rank = F.percent_rank().over(Window.orderBy(F.col(col).asc_nulls_last()))
+        rows = rows.withColumn("_p", F.least(F.floor(rank * parts), F.lit(parts - 1)))
+        bucket = F.col("_p")
+    else:
+        bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(parts))
     for i in range(parts):
-        rows.filter(bucket == i).coalesce(1).write.mode("overwrite").parquet(f"{work}/stage-{i}")
+        rows.filter(bucket == i).drop("_p").coalesce(1).write.mode("overwrite").parquet(f"{work}/stage-{i}")
     return [f"{work}/stage-{i}" for i in range(parts)]
 
 
 @pytest.mark.parametrize("name,table", [("stream_operation_state", "op_history"),
-                                        ("stream_change_feed", "op_updates")])
+                                        ("stream_change_feed", "op_updates"),
+                                        ("stream_until", "observations"),
+                                        ("stream_completion", "work_items"),
+                                        ("stream_steps", "work_items")])
 def test_restart_between_files(spark, small, name, table):
     """Files arrive one at a time, each in a new run of the query on the same checkpoint."""
     job, sql = CASES[name]
@@ -45,14 +61,15 @@ def test_restart_between_files(spark, small, name, table):
     os.makedirs(f"{stream_folder}/{table}.parquet", exist_ok=True)
     staged = _split(spark, small, table, 3, work)
     state = f"{work}/state"
+    extra = {"static_folder": small} if name == "stream_completion" else {}
     result = None
     for i, path in enumerate(staged):
         for f in os.listdir(path):
             if f.endswith(".parquet"):
                 os.link(os.path.join(path, f), f"{stream_folder}/{table}.parquet/part-{i}-{f}")
-        result = job(spark, stream_folder, work=state)
+        result = job(spark, stream_folder, work=state, **extra)
     # A replayed file (the same rows again) changes nothing.
     first = [f for f in os.listdir(staged[0]) if f.endswith(".parquet")][0]
     os.link(os.path.join(staged[0], first), f"{stream_folder}/{table}.parquet/part-again-{first}")
-    result = job(spark, stream_folder, work=state)
+    result = job(spark, stream_folder, work=state, **extra)
     assert_same(result, duck(small, sql))
