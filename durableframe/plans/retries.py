@@ -30,6 +30,19 @@ def plan_retries(spark: SparkSession, folder: str, policy: retry.RetryPolicy = r
                           "route", "delay_s", "next_attempt", "next_attempt_at")
 
 
+def retry_queue_forecast(spark: SparkSession, folder: str, policy: retry.RetryPolicy = retry.DEFAULT) -> DataFrame:
+    """Retries falling due per minute, to size the workers that drain the retry queue.
+
+    One row per UTC minute in which at least one planned retry is due: how many retries,
+    how many distinct executions they belong to, and the largest attempt number among them.
+    """
+    planned = plan_retries(spark, folder, policy).filter(F.col("route") == "RETRY")
+    minute = F.timestamp_micros(F.floor(F.unix_micros("next_attempt_at") / F.lit(60_000_000)) * F.lit(60_000_000))
+    return planned.groupBy(minute.alias("minute")).agg(
+        F.count(F.lit(1)).alias("retries"), F.countDistinct("execution_id").alias("executions"),
+        F.max("next_attempt").alias("max_attempt"))
+
+
 def plan_retries_job(spark: SparkSession, folder: str, out: str) -> dict:
     """Write the retry queue and the dead letters as two tables under ``out``."""
     planned = plan_retries(spark, folder)
@@ -96,6 +109,13 @@ select execution_id, op_id, seq, n::int attempt, case when n >= 6 then 'DEAD_LET
 from f
 """
 
+RETRY_QUEUE_FORECAST_SQL = """
+with p as (""" + PLAN_RETRIES_SQL + """)
+select make_timestamptz((epoch_us(next_attempt_at) // 60000000) * 60000000) as "minute", count(*) retries,
+  count(distinct execution_id) executions, max(next_attempt) max_attempt
+from p where route = 'RETRY' group by all
+"""
+
 RECOVER_INTERRUPTED_SQL = """
 with u as (select distinct on (seq) * from op_updates),
 l as (select execution_id, op_id, first(struct_pack(type := type, action := action, n := coalesce(attempt, 1),

@@ -47,6 +47,7 @@ CASES = {
     "ignored_signals": (callbacks.ignored_signals, callbacks.IGNORED_SIGNALS_SQL),
     "heartbeat_gaps": (callbacks.heartbeat_gaps, callbacks.HEARTBEAT_GAPS_SQL),
     "plan_retries": (retries.plan_retries, retries.PLAN_RETRIES_SQL),
+    "retry_queue_forecast": (retries.retry_queue_forecast, retries.RETRY_QUEUE_FORECAST_SQL),
     "recover_interrupted": (retries.recover_interrupted, retries.RECOVER_INTERRUPTED_SQL),
     "retry_with_policy": (retries.retry_with_policy, retries.RETRY_WITH_POLICY_SQL),
     "iterate_until": (conditions.iterate_until, conditions.ITERATE_UNTIL_SQL),
