@@ -75,51 +75,68 @@ def resolve(requests: DataFrame, signals: DataFrame, at: Column) -> DataFrame:
 
 
 def ignored(requests: DataFrame, signals: DataFrame, at: Column) -> DataFrame:
-    """Every signal that cannot change a resolution, with the first matching reason."""
-    known = signals.join(requests.select("callback_id", "started_at"), "callback_id", "left")
-    reason = (F.when(F.col("started_at").isNull(), F.lit("UNKNOWN_CALLBACK"))
-              .when(F.col("ts") < F.col("started_at"), F.lit("BEFORE_START"))
-              .when(F.col("ts") > at, F.lit("AFTER_AS_OF")))
-    early = known.select("callback_id", "seq", "kind", "ts", reason.alias("reason")).filter(F.col("reason").isNotNull())
-    res = resolve(requests, signals, at)
-    walked = walk_signals(requests.filter(F.col("started_at") <= at), signals, at)
-    stop = walked.filter(F.col("breaks") | F.col("decides")).groupBy("callback_id").agg(
-        F.min(F.struct("ts", "seq")).alias("stop_at"))
-    w = (walked.join(stop, "callback_id", "inner")
-         .join(res.select("callback_id", "status", "deadline"), "callback_id", "inner"))
-    pos = F.struct("ts", "seq")
-    after = (pos > F.col("stop_at")) | ((pos == F.col("stop_at")) & F.col("breaks"))
-    late = (F.when(F.col("breaks") & (pos == F.col("stop_at")), F.lit("AFTER_DEADLINE"))
-            .when(F.coalesce(F.col("ts") > F.col("deadline"), F.lit(False)), F.lit("AFTER_DEADLINE"))
-            .otherwise(F.lit("AFTER_RESOLUTION")))
-    in_range = w.filter(after).select("callback_id", "seq", "kind", "ts", late.alias("reason"))
-    return early.unionByName(in_range)
+    """Every signal that cannot change a resolution, with the first matching reason.
+
+    One join of signals to requests and one walk window per callback: signals of unknown
+    callbacks, before the start or after ``at`` are flagged directly; in range, a signal is
+    ignored when it arrives after the deadline in force or after the walk already stopped.
+    """
+    known = signals.join(requests.select("callback_id", "started_at", "timeout_s", "heartbeat_s"), "callback_id",
+                         "left")
+    early = (F.when(F.col("started_at").isNull(), F.lit("UNKNOWN_CALLBACK"))
+             .when(F.col("ts") < F.col("started_at"), F.lit("BEFORE_START"))
+             .when(F.col("ts") > at, F.lit("AFTER_AS_OF")))
+    known = known.withColumn("_early", early)
+    in_range = known.filter(F.col("_early").isNull())
+    w = Window.partitionBy("callback_id").orderBy("ts", "seq")
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("callback_id")
+    prev_beat = F.coalesce(F.lag("ts").over(w), F.col("started_at"))
+    walked = in_range.withColumn("_dl", _deadline(F.col("started_at"), F.col("timeout_s"), prev_beat,
+                                                  F.col("heartbeat_s")))
+    walked = walked.withColumn("_breaks", F.coalesce(F.col("ts") > F.col("_dl"), F.lit(False)))
+    stops = F.col("_breaks") | F.col("kind").isin("SUCCESS", "FAILURE")
+    walked = walked.withColumn("_stops", stops).withColumn(
+        "_halted", F.coalesce(F.max("_stops").over(earlier), F.lit(False)))
+    last_beat = F.max(F.when(~F.col("_halted") & ~F.col("_stops"), F.col("ts"))).over(whole)
+    final = _deadline(F.col("started_at"), F.col("timeout_s"), F.coalesce(last_beat, F.col("started_at")),
+                      F.col("heartbeat_s"))
+    walked = walked.withColumn("_final", final)
+    late = (F.when(~F.col("_halted") & F.col("_breaks"), F.lit("AFTER_DEADLINE"))
+            .when(F.col("_halted") & F.coalesce(F.col("ts") > F.col("_final"), F.lit(False)), F.lit("AFTER_DEADLINE"))
+            .when(F.col("_halted"), F.lit("AFTER_RESOLUTION")))
+    flagged = walked.select("callback_id", "seq", "kind", "ts", late.alias("reason"))
+    return (known.filter(F.col("_early").isNotNull()).select("callback_id", "seq", "kind", "ts",
+                                                             F.col("_early").alias("reason"))
+            .unionByName(flagged.filter(F.col("reason").isNotNull())))
 
 
 def heartbeat_gaps(requests: DataFrame, signals: DataFrame, at: Column) -> DataFrame:
     """First silence longer than the heartbeat gap, against the overall deadline.
 
     Beats are the start and the HEARTBEAT signals up to the first terminal signal; a gap runs
-    from a beat to the next beat, to that terminal signal, or to ``at``.
+    from a beat to the next beat, to that terminal signal, or to ``at``.  Before the first
+    terminal signal every signal is a heartbeat, so the next point after a beat is simply the
+    next row of start-plus-signals: one window per callback and one aggregate.
     """
     reqs = requests.filter(F.col("heartbeat_s").isNotNull() & (F.col("started_at") <= at))
-    sig = (signals.join(reqs.select("callback_id", "started_at"), "callback_id")
-           .filter((F.col("ts") >= F.col("started_at")) & (F.col("ts") <= at)))
-    terminal = (sig.filter(F.col("kind").isin("SUCCESS", "FAILURE")).groupBy("callback_id")
-                .agg(F.min(F.struct("ts", "seq")).alias("term")))
-    beats = (sig.filter(F.col("kind") == "HEARTBEAT").join(terminal, "callback_id", "left")
-             .filter(F.col("term").isNull() | (F.struct("ts", "seq") < F.col("term")))
-             .select("callback_id", "ts", "seq"))
-    starts = reqs.select("callback_id", F.col("started_at").alias("ts"), F.lit(-1).cast("long").alias("seq"))
-    points = starts.unionByName(beats)
+    sig = (signals.join(reqs.select("callback_id", "started_at", "heartbeat_s"), "callback_id")
+           .filter((F.col("ts") >= F.col("started_at")) & (F.col("ts") <= at))
+           .select("callback_id", "ts", "seq", F.col("kind").isin("SUCCESS", "FAILURE").alias("_terminal"),
+                   "heartbeat_s"))
+    points = reqs.select("callback_id", F.col("started_at").alias("ts"), F.lit(-1).cast("long").alias("seq"),
+                         F.lit(False).alias("_terminal"), "heartbeat_s").unionByName(sig)
     w = Window.partitionBy("callback_id").orderBy("ts", "seq")
-    nxt = F.lead("ts").over(w)
-    gaps = (points.join(terminal, "callback_id", "left")
-            .withColumn("_next", F.coalesce(nxt, F.col("term.ts"), at))
-            .join(reqs.select("callback_id", "heartbeat_s"), "callback_id")
-            .filter((F.unix_micros("_next") - F.unix_micros("ts")) > F.col("heartbeat_s") * F.lit(1_000_000))
-            .groupBy("callback_id").agg(F.min("ts").alias("gap_start")))
-    r = reqs.join(gaps, "callback_id", "left").join(terminal, "callback_id", "left")
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    points = points.select(
+        "*", F.lead("ts").over(w).alias("_next"),
+        F.coalesce(F.max("_terminal").over(earlier), F.lit(False)).alias("_after_terminal"))
+    beat = ~F.col("_terminal") & ~F.col("_after_terminal")
+    gap_us = F.unix_micros(F.coalesce(F.col("_next"), at)) - F.unix_micros(F.col("ts"))
+    per = points.groupBy("callback_id").agg(
+        F.min(F.when(beat & (gap_us > F.col("heartbeat_s") * F.lit(1_000_000)), F.col("ts"))).alias("gap_start"),
+        F.min(F.when(F.col("_terminal"), F.struct("ts", "seq"))).alias("term"))
+    r = reqs.join(per, "callback_id", "left")
     gap_deadline = add_seconds(F.col("gap_start"), F.col("heartbeat_s"))
     overall = add_seconds(F.col("started_at"), F.col("timeout_s"))
     first = F.least(gap_deadline, overall)
