@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions import execution_trace_id, span_id
 
@@ -29,13 +29,18 @@ def trace_from_header(header: Column) -> Column:
     return F.when(ok, candidate)
 
 
+def _trace_id_columns(header: Column, execution_id: Column) -> tuple[Column, Column]:
+    from_header = trace_from_header(header)
+    trace_id = F.coalesce(from_header, execution_trace_id(execution_id))
+    source = F.when(from_header.isNotNull(), F.lit("HEADER")).otherwise(F.lit("EXECUTION"))
+    return trace_id, source
+
+
 def invocation_trace_ids(hooks: DataFrame) -> DataFrame:
     """One row per ``(execution_id, request_id)`` with its trace ID and where it came from."""
     inv = hooks.groupBy("execution_id", "request_id").agg(F.min_by("trace_header", "seq").alias("trace_header"))
-    from_header = trace_from_header(F.col("trace_header"))
-    return inv.select("execution_id", "request_id", "trace_header",
-                      F.coalesce(from_header, execution_trace_id(F.col("execution_id"))).alias("trace_id"),
-                      F.when(from_header.isNotNull(), F.lit("HEADER")).otherwise(F.lit("EXECUTION")).alias("source"))
+    trace_id, source = _trace_id_columns(F.col("trace_header"), F.col("execution_id"))
+    return inv.select("execution_id", "request_id", "trace_header", trace_id.alias("trace_id"), source.alias("source"))
 
 
 def operation_spans(hooks: DataFrame) -> DataFrame:
@@ -43,23 +48,27 @@ def operation_spans(hooks: DataFrame) -> DataFrame:
 
     The span starts at the operation's first non-replay start hook and ends at the first later
     non-replay end hook of that operation in the same request; without one it closes as PENDING
-    at the request's invocation end (or stays open with a null end).
+    at the request's invocation end (or stays open with a null end).  One window per operation
+    within a request pairs the hooks; one aggregate per request gives its trace and end.
     """
-    live = hooks.filter(~F.col("is_replay"))
     key = ["execution_id", "request_id", "op_id"]
-    starts = live.filter(F.col("hook") == "operation_start").groupBy(*key).agg(
-        F.min_by(F.struct("seq", "ts", "name", "sub_type", "type"), F.col("seq")).alias("s"))
-    ends = live.filter(F.col("hook") == "operation_end").select(*key, F.col("seq").alias("end_seq"),
-                                                                 F.col("ts").alias("end_ts"), "status")
-    closed = (starts.join(ends, key, "inner").filter(F.col("end_seq") > F.col("s.seq")).groupBy(*key)
-              .agg(F.min_by(F.struct("end_ts", "status"), F.col("end_seq")).alias("e")))
-    inv_end = (hooks.filter(F.col("hook") == "invocation_end").groupBy("execution_id", "request_id")
-               .agg(F.min_by("ts", "seq").alias("inv_end")))
-    traces = invocation_trace_ids(hooks).select("execution_id", "request_id", "trace_id")
-    j = (starts.join(closed, key, "left").join(inv_end, ["execution_id", "request_id"], "left")
-         .join(traces, ["execution_id", "request_id"], "left"))
-    name = F.coalesce(F.col("s.name"), F.lower(F.col("s.sub_type")), F.col("s.type"))
+    live = hooks.filter(~F.col("is_replay") & F.col("hook").isin("operation_start", "operation_end"))
+    per_op = Window.partitionBy(*key)
+    is_start = F.col("hook") == "operation_start"
+    first_start = F.min(F.when(is_start, F.col("seq"))).over(per_op)
+    paired = live.withColumn("_first_start", first_start)
+    end = F.min(F.when(~is_start & (F.col("seq") > F.col("_first_start")),
+                       F.struct("seq", F.col("ts").alias("end_ts"), "status"))).over(per_op)
+    spans = (paired.withColumn("_end", end).filter(is_start & (F.col("seq") == F.col("_first_start")))
+             .select(*key, "ts", "name", "sub_type", "type", "_end"))
+    per_request = hooks.groupBy("execution_id", "request_id").agg(
+        F.min_by("trace_header", "seq").alias("trace_header"),
+        F.min_by("ts", F.when(F.col("hook") == "invocation_end", F.col("seq"))).alias("inv_end"))
+    trace_id, _ = _trace_id_columns(F.col("trace_header"), F.col("execution_id"))
+    j = spans.join(per_request.select("execution_id", "request_id", trace_id.alias("trace_id"), "inv_end"),
+                   ["execution_id", "request_id"], "left")
+    name = F.coalesce(F.col("name"), F.lower(F.col("sub_type")), F.col("type"))
     return j.select(*key, "trace_id", span_id(F.col("execution_id"), F.col("op_id")).alias("span_id"),
-                    name.alias("span_name"), F.col("s.ts").alias("started_at"),
-                    F.coalesce(F.col("e.end_ts"), F.col("inv_end")).alias("ended_at"),
-                    F.coalesce(F.col("e.status"), F.lit("PENDING")).alias("status"))
+                    name.alias("span_name"), F.col("ts").alias("started_at"),
+                    F.coalesce(F.col("_end.end_ts"), F.col("inv_end")).alias("ended_at"),
+                    F.coalesce(F.col("_end.status"), F.lit("PENDING")).alias("status"))

@@ -59,15 +59,13 @@ def clean_run_logs(spark: SparkSession, folder: str) -> DataFrame:
     occurrence k; requests are ordered by their first line, then request ID.
     """
     logs = unified_logs(spark, folder)
-    firsts = logs.groupBy("execution_id", "request_id").agg(F.min("ts").alias("_req_first"))
-    ctx = (logs.filter(F.col("operation_id").isNull())
-           .join(firsts, [logs.execution_id.eqNullSafe(firsts.execution_id),
-                          logs.request_id == firsts.request_id], "left")
-           .drop(firsts.execution_id).drop(firsts.request_id))
-    # Occurrence numbers count lines of one message within one request (bounded by that request).
+    # A request's first line and the occurrence numbers share one partitioning by request.
+    request = Window.partitionBy("execution_id", "request_id")
     occ = Window.partitionBy("execution_id", "request_id", "message").orderBy(*LOG_COLUMNS)
-    ctx = ctx.withColumn("_k", F.row_number().over(occ)).withColumn(
-        "_x", F.coalesce(F.col("execution_id"), F.lit("\u0000")))
+    ctx = (logs.withColumn("_req_first", F.min("ts").over(request))
+           .filter(F.col("operation_id").isNull())
+           .withColumn("_k", F.row_number().over(occ))
+           .withColumn("_x", F.coalesce(F.col("execution_id"), F.lit("\u0000"))))
     # The owning request of occurrence k is a partial aggregate, so a message repeated by every
     # request of a huge execution is pre-aggregated per task before any shuffle.
     owners = ctx.groupBy("_x", "message", "_k").agg(
