@@ -1,4 +1,4 @@
-"""Sequential reference model of the completion walk, one item at a time, for tests."""
+"""Sequential model of the completion walk, one item at a time, for tests."""
 
 from __future__ import annotations
 
