@@ -125,14 +125,10 @@ def returned_lines_tolerance(spark: SparkSession, folder: str, max_failures: int
     lines = read_table(spark, folder, "lineitem").select("l_orderkey", *LINE_ORDER)
     lines = lines.withColumn("batch_id", F.col("l_orderkey")).withColumn(
         "_status", F.when(F.col("l_returnflag") == "R", F.lit("FAILED")).otherwise(F.lit("SUCCEEDED")))
+    # Lines equal in every order column share their status, so the walk's position-based counts
+    # need no tie-breaking among them.
     chunk = F.coalesce(F.floor(F.col("l_linenumber") / chunk_size).cast("long"), F.lit(LAST_CHUNK))
-    lines = (lines.withColumn("_chunk", chunk)
-             .repartition("batch_id", "_chunk"))
-    # Lines equal in every order column are distinct items in an arbitrary but fixed order; they
-    # share their status, so any order gives the same counts.  The window reuses the partitioning.
-    tie = F.row_number().over(Window.partitionBy("batch_id", "_chunk", *LINE_ORDER).orderBy(F.lit(0)))
-    lines = lines.withColumn("_tie", tie)
-    prepared = prepare_items(lines, LINE_ORDER + ["_tie"], F.col("_chunk"), F.col("_status"))
+    prepared = prepare_items(lines, LINE_ORDER, chunk, F.col("_status"))
     rule = CompletionRule(failure_limit=lambda total: F.lit(max_failures).cast("long"))
     walk = walk_batches(prepared, rule)
     return walk.batches.select("batch_id", F.col("total").alias("size"), "succeeded", "failed",
