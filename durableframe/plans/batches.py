@@ -129,6 +129,9 @@ def returned_lines_tolerance(spark: SparkSession, folder: str, max_failures: int
     # need no tie-breaking among them.
     chunk = F.coalesce(F.floor(F.col("l_linenumber") / chunk_size).cast("long"), F.lit(LAST_CHUNK))
     prepared = prepare_items(lines, LINE_ORDER, chunk, F.col("_status"))
+    # Shuffle before the per-chunk aggregation: its sorted order lists gain nothing from a
+    # map-side combine, and after the shuffle every core works on them, not just the scan tasks.
+    prepared = prepared.repartition("batch_id", "_chunk")
     rule = CompletionRule(failure_limit=lambda total: F.lit(max_failures).cast("long"))
     walk = walk_batches(prepared, rule)
     return walk.batches.select("batch_id", F.col("total").alias("size"), "succeeded", "failed",
