@@ -119,3 +119,35 @@ def run_with_retry(spark: SparkSession, rows: DataFrame, key: Column, fails: Cal
         F.col("_attempt").cast("int").alias("attempts"),
         (F.col("_backoff") + F.when(F.col("_status") == "FAILED", F.col("_delay")).otherwise(F.lit(0)))
         .cast("long").alias("total_backoff_s"))
+
+
+def retry_block(spark: SparkSession, rows: DataFrame, key: Column, transform: Callable[[DataFrame], DataFrame],
+                policy: RetryPolicy, store: str) -> DataFrame:
+    """Retry a multi-step ``transform`` from its start for the rows that failed anywhere in it.
+
+    ``transform(df)`` receives the rows still to run plus an ``attempt`` column and must return
+    them with an ``outcome`` struct (``status``, ``result``, ``error_type``).  After each round
+    the outcomes are written to ``store/attempt=<n>``; rows whose block failed run the whole
+    transform again after the policy's delay (a zero delay counts as one second), until they
+    succeed or the policy is exhausted.  Returns one row per input row with the final outcome,
+    ``attempts`` and ``total_backoff_s``.
+    """
+    base = rows.select("*", key.alias("_key"))
+    current = base.select("*", F.lit(0).cast("long").alias("_backoff"))
+    for n in range(1, policy.max_attempts + 1):
+        ran = transform(current.withColumn("attempt", F.lit(n)))
+        failed = F.coalesce(F.col("outcome.status") != "SUCCEEDED", F.lit(True))
+        last = policy.exhausted(F.lit(n))
+        delay = F.greatest(F.lit(1).cast("long"), policy.delay(F.col("_key"), F.lit(n)))
+        out = ran.select("*", F.when(failed & ~last, delay).otherwise(F.lit(0)).cast("long").alias("_delay"))
+        path = f"{store}/attempt={n}"
+        out.write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        if n == policy.max_attempts:
+            break
+        current = (written.filter(F.coalesce(F.col("outcome.status") != "SUCCEEDED", F.lit(True)))
+                   .select(*base.columns, (F.col("_backoff") + F.col("_delay")).alias("_backoff")))
+    outcomes = spark.read.parquet(store)
+    final = outcomes.filter((F.col("outcome.status") == "SUCCEEDED") | (F.col("attempt") == policy.max_attempts))
+    return final.select(*rows.columns, "outcome", F.col("attempt").cast("int").alias("attempts"),
+                        (F.col("_backoff") + F.col("_delay")).cast("long").alias("total_backoff_s"))
