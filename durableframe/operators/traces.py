@@ -72,3 +72,71 @@ def operation_spans(hooks: DataFrame) -> DataFrame:
                     name.alias("span_name"), F.col("ts").alias("started_at"),
                     F.coalesce(F.col("_end.end_ts"), F.col("inv_end")).alias("ended_at"),
                     F.coalesce(F.col("_end.status"), F.lit("PENDING")).alias("status"))
+
+
+SPAN_COLUMNS = ["execution_id", "request_id", "op_id", "attempt", "trace_id", "span_id", "parent_span_id",
+                "link_span_id", "kind", "name", "started_at", "ended_at", "status"]
+
+
+def _short_hash(*parts: Column) -> Column:
+    return F.substring(F.sha2(F.concat_ws(":", *parts), 256), 1, 16)
+
+
+def lifecycle_spans(hooks: DataFrame) -> DataFrame:
+    """Invocation, operation and attempt spans from lifecycle hooks, with parents and links.
+
+    * invocation span: from its start hook to its end hook, ID hashed from the request;
+    * operation span: as :func:`operation_spans`; its parent is the parent operation's span, or
+      the invocation span at the root; an operation that an earlier invocation of the same
+      execution left PENDING links back to that span (span IDs of an operation are stable);
+    * attempt span: per non-replay attempt of a step, ID hashed from request, operation and
+      attempt, child of the operation span, named ``<operation> attempt <n>``.
+    """
+    inv = hooks.groupBy("execution_id", "request_id").agg(
+        F.min_by("trace_header", "seq").alias("trace_header"),
+        F.min_by("ts", F.when(F.col("hook") == "invocation_start", F.col("seq"))).alias("started_at"),
+        F.min_by(F.struct("ts", "status"), F.when(F.col("hook") == "invocation_end", F.col("seq"))).alias("e"))
+    trace_id, _ = _trace_id_columns(F.col("trace_header"), F.col("execution_id"))
+    inv = inv.select("execution_id", "request_id", trace_id.alias("trace_id"),
+                     _short_hash(F.lit("invocation"), F.col("request_id")).alias("inv_span"), "started_at",
+                     F.col("e.ts").alias("ended_at"), F.col("e.status").alias("inv_status"))
+    invocation_spans = inv.select(
+        "execution_id", "request_id", F.lit(None).cast("string").alias("op_id"), F.lit(None).cast("int").alias("attempt"),
+        "trace_id", F.col("inv_span").alias("span_id"), F.lit(None).cast("string").alias("parent_span_id"),
+        F.lit(None).cast("string").alias("link_span_id"), F.lit("INVOCATION").alias("kind"),
+        F.lit("invocation").alias("name"), "started_at", "ended_at",
+        F.coalesce(F.col("inv_status"), F.lit("PENDING")).alias("status"))
+
+    ops = operation_spans(hooks)
+    parents = (hooks.filter(F.col("hook") == "operation_start").groupBy("execution_id", "request_id", "op_id")
+               .agg(F.min_by("parent_id", "seq").alias("parent_id")))
+    ops = ops.join(parents, ["execution_id", "request_id", "op_id"], "left").join(
+        inv.select("execution_id", "request_id", "inv_span", F.col("started_at").alias("inv_started")),
+        ["execution_id", "request_id"], "left")
+    earlier_pending = (ops.filter(F.col("status") == "PENDING")
+                       .select("execution_id", "op_id", F.col("started_at").alias("_pending_at")))
+    linked = (ops.join(earlier_pending, ["execution_id", "op_id"], "left")
+              .withColumn("_link", F.col("_pending_at") < F.col("started_at"))
+              .groupBy(*[c for c in ops.columns]).agg(F.max("_link").alias("_linked")))
+    operation_rows = linked.select(
+        "execution_id", "request_id", "op_id", F.lit(None).cast("int").alias("attempt"), "trace_id", "span_id",
+        F.when(F.col("parent_id").isNotNull(), span_id(F.col("execution_id"), F.col("parent_id")))
+         .otherwise(F.col("inv_span")).alias("parent_span_id"),
+        F.when(F.coalesce(F.col("_linked"), F.lit(False)), F.col("span_id")).alias("link_span_id"),
+        F.lit("OPERATION").alias("kind"), F.col("span_name").alias("name"), "started_at", "ended_at", "status")
+
+    live = hooks.filter(~F.col("is_replay") & F.col("hook").isin("attempt_start", "attempt_end"))
+    att = live.groupBy("execution_id", "request_id", "op_id", "attempt").agg(
+        F.min_by("ts", F.when(F.col("hook") == "attempt_start", F.col("seq"))).alias("started_at"),
+        F.min_by(F.struct("ts", "status"), F.when(F.col("hook") == "attempt_end", F.col("seq"))).alias("e"))
+    att = att.filter(F.col("started_at").isNotNull()).join(
+        ops.select("execution_id", "request_id", "op_id", "trace_id", F.col("span_id").alias("op_span"), "span_name"),
+        ["execution_id", "request_id", "op_id"], "inner")
+    attempt_rows = att.select(
+        "execution_id", "request_id", "op_id", F.col("attempt").cast("int"), "trace_id",
+        _short_hash(F.col("request_id"), F.col("op_id"), F.col("attempt").cast("string")).alias("span_id"),
+        F.col("op_span").alias("parent_span_id"), F.lit(None).cast("string").alias("link_span_id"),
+        F.lit("ATTEMPT").alias("kind"),
+        F.concat(F.col("span_name"), F.lit(" attempt "), F.col("attempt").cast("string")).alias("name"),
+        "started_at", F.col("e.ts").alias("ended_at"), F.coalesce(F.col("e.status"), F.lit("PENDING")).alias("status"))
+    return invocation_spans.unionByName(operation_rows).unionByName(attempt_rows).select(*SPAN_COLUMNS)

@@ -163,3 +163,8 @@ union all
 select ts, level, message, request_id, attempt, execution_id, operation_id, operation_name from o
 where own.b = request_id
 """
+
+
+def lifecycle_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Invocation, operation and attempt spans of every traced invocation, with parents and links."""
+    return T.lifecycle_spans(hooks(spark, folder))
