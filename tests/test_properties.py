@@ -100,3 +100,56 @@ def test_callbacks_random(spark):
         to_us = lambda v: None if v is None else us(v.replace(tzinfo=dt.timezone.utc))
         assert (r.status, to_us(r.resolved_at), r.signal_seq, r.payload, to_us(r.deadline)) == (
             status, resolved, sseq, payload, deadline), cid
+
+
+def test_custom_rule_walk_random(spark):
+    from durableframe.operators.completion import walk_custom
+    items, cfg = _random_batches(11)
+    idf = spark.createDataFrame(items, "batch_id long, idx int, status string")
+    prepared = prepare_items(idf, ["idx"], F.floor(F.col("idx") / 3), F.col("status"))
+
+    def quorum(s, f, completed, total):
+        return (F.when(s >= 2, F.lit("CUSTOM_COMPLETION_SUCCEEDED"))
+                .when(f >= 2, F.lit("CUSTOM_COMPLETION_FAILED")))
+
+    got = {r.batch_id: r for r in walk_custom(prepared, quorum).collect()}
+    by_batch = {}
+    for b, i, st in items:
+        by_batch.setdefault(b, []).append((i, st))
+    for b, rows in by_batch.items():
+        sts = [st for _, st in sorted(rows)]
+        _, counts, reason, _ = walk(sts, 2, None, None, end_reason=None, limit=1, validate=False,
+                                    success_reason="CUSTOM_COMPLETION_SUCCEEDED", failure_reason="CUSTOM_COMPLETION_FAILED")
+        r = got[b]
+        assert (r.reason, r.succeeded, r.failed, r.skipped, r.pending) == (
+            reason, counts["succeeded"], counts["failed"], counts["skipped"], counts["pending"]), (b, sts)
+
+
+def test_custom_rule_not_monotone(spark):
+    """A rule that fires when completed items reach exactly half the batch (even an exact half)."""
+    from durableframe.operators.completion import walk_custom
+    items, _ = _random_batches(13)
+    idf = spark.createDataFrame(items, "batch_id long, idx int, status string")
+    prepared = prepare_items(idf, ["idx"], F.floor(F.col("idx") / 2), F.col("status"))
+    half = lambda s, f, completed, total: F.when((completed * 2 == total) & (s > f), F.lit("HALF_AND_AHEAD"))
+    got = {r.batch_id: r for r in walk_custom(prepared, half).collect()}
+    by_batch = {}
+    for b, i, st in items:
+        by_batch.setdefault(b, []).append((i, st))
+    for b, rows in by_batch.items():
+        sts = [st for _, st in sorted(rows)]
+        total, s, f, reason, stop = len(sts), 0, 0, None, None
+        pending = 0
+        for k, st in enumerate(sts):
+            if st is None:
+                pending = total - k
+                break
+            s, f = s + (st == "SUCCEEDED"), f + (st != "SUCCEEDED")
+            if (s + f) * 2 == total and s > f:
+                reason, stop = "HALF_AND_AHEAD", k
+                break
+        else:
+            stop = None
+        r = got[b]
+        skipped = 0 if pending else (total - (s + f) if reason else 0)
+        assert (r.reason, r.succeeded, r.failed, r.pending, r.skipped) == (reason, s, f, pending, skipped), (b, sts)
