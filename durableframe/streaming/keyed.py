@@ -17,11 +17,30 @@ from pyspark.sql import DataFrame, functions as F
 DELAY_SCHEMA = "seq long, execution_id string, op_id string, ts timestamp, release_at timestamp"
 
 
-def _micros(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
+def _micros(ts, tz: str = "UTC") -> int:
+    """Epoch microseconds of a timestamp handed to pandas (wall-clock time in the session zone)."""
+    t = pd.Timestamp(ts)
+    if t.tzinfo is None:
+        t = t.tz_localize(tz, ambiguous=True, nonexistent="shift_forward")
+    return int(t.value // 1000)
 
 
-def _delay(key, pdfs, state):
+def _wall(us: int, tz: str = "UTC"):
+    """A timestamp for Spark from epoch microseconds: wall-clock time in the session zone."""
+    return pd.Timestamp(us, unit="us", tz="UTC").tz_convert(tz).tz_localize(None)
+
+
+def _session_zone(df: DataFrame) -> str:
+    return df.sparkSession.conf.get("spark.sql.session.timeZone")
+
+
+def _delay_factory(tz: str):
+    def _delay(key, pdfs, state):
+        yield from _delay_step(key, pdfs, state, tz)
+    return _delay
+
+
+def _delay_step(key, pdfs, state, tz):
     if state.hasTimedOut:
         seq, execution_id, op_id, ts_us, release_us, released = state.get
         if released:
@@ -30,8 +49,7 @@ def _delay(key, pdfs, state):
         state.update((seq, execution_id, op_id, ts_us, release_us, True))
         # Keep a tombstone for one more watermark step so late repeats are ignored.
         state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), release_us // 1000) + 1)
-        yield pd.DataFrame([(seq, execution_id, op_id, pd.Timestamp(ts_us, unit="us"),
-                             pd.Timestamp(release_us, unit="us"))],
+        yield pd.DataFrame([(seq, execution_id, op_id, _wall(ts_us, tz), _wall(release_us, tz))],
                            columns=["seq", "execution_id", "op_id", "ts", "release_at"])
         return
     if state.exists:
@@ -43,7 +61,7 @@ def _delay(key, pdfs, state):
             break
     if row is None:
         return
-    ts_us = _micros(row["ts"])
+    ts_us = _micros(row["ts"], tz)
     release_us = ts_us + int(row["delay_s"]) * 1_000_000
     state.update((int(row["seq"]), row["execution_id"], row["op_id"], ts_us, release_us, False))
     state.setTimeoutTimestamp(max(release_us // 1000, state.getCurrentWatermarkMs()))
@@ -63,7 +81,7 @@ def delay_waits(updates_stream: DataFrame, lateness: str = "0 seconds") -> DataF
              .filter(F.when(is_wait, F.col("ts").isNotNull()).otherwise(F.lit(False)))
              .select("seq", "execution_id", "op_id", "ts", "delay_s"))
     return waits.groupBy("seq").applyInPandasWithState(
-        _delay, DELAY_SCHEMA,
+        _delay_factory(_session_zone(updates_stream)), DELAY_SCHEMA,
         "seq long, execution_id string, op_id string, ts_us long, release_us long, released boolean",
         "append", "EventTimeTimeout")
 
@@ -219,7 +237,7 @@ def resolve_one(request: dict, signals: list[dict], as_of_us: int) -> tuple:
     return "STARTED", None, None, None, d
 
 
-def _callbacks_factory(as_of_us: int, lateness_us: int):
+def _callbacks_factory(as_of_us: int, lateness_us: int, tz: str = "UTC"):
     def _cb(key, pdfs, state):
         (callback_id,) = key
         st = json.loads(state.get[0]) if state.exists else {"request": None, "signals": {}, "done": False}
@@ -229,11 +247,11 @@ def _callbacks_factory(as_of_us: int, lateness_us: int):
             for pdf in pdfs:
                 for r in pdf.itertuples(index=False):
                     if r.kind == "REQUEST":
-                        st["request"] = {"execution_id": r.execution_id, "started_us": _micros(r.ts),
+                        st["request"] = {"execution_id": r.execution_id, "started_us": _micros(r.ts, tz),
                                          "timeout_s": None if pd.isna(r.timeout_s) else int(r.timeout_s),
                                          "heartbeat_s": None if pd.isna(r.heartbeat_s) else int(r.heartbeat_s)}
                     else:
-                        st["signals"][str(int(r.seq))] = {"seq": int(r.seq), "ts_us": _micros(r.ts), "kind": r.kind,
+                        st["signals"][str(int(r.seq))] = {"seq": int(r.seq), "ts_us": _micros(r.ts, tz), "kind": r.kind,
                                                           "payload": None if pd.isna(r.payload) else r.payload}
         req = st["request"]
         if req is None or req["started_us"] > as_of_us:
@@ -245,7 +263,7 @@ def _callbacks_factory(as_of_us: int, lateness_us: int):
         if state.hasTimedOut or settle_ms < state.getCurrentWatermarkMs():
             st = {"request": None, "signals": {}, "done": True}
             state.update((json.dumps(st),))
-            ts = (lambda us: None if us is None else pd.Timestamp(us, unit="us"))
+            ts = (lambda us: None if us is None else _wall(us, tz))
             yield pd.DataFrame([(callback_id, req["execution_id"], status, ts(resolved), seq, payload, ts(dl))],
                                columns=["callback_id", "execution_id", "status", "resolved_at", "signal_seq",
                                         "payload", "deadline"])
@@ -264,7 +282,7 @@ def stream_callbacks(requests_stream: DataFrame, signals_stream: DataFrame, as_o
     signals that arrive out of ``ts`` order within that allowance still count.  Signals for a
     settled callback are ignored.
     """
-    as_of_us = int(pd.Timestamp(as_of).value // 1000) if not isinstance(as_of, int) else as_of
+    as_of_us = _micros(as_of) if not isinstance(as_of, int) else as_of
     req = requests_stream.select(
         "callback_id", F.lit("REQUEST").alias("kind"), F.lit(None).cast("long").alias("seq"),
         F.col("started_at").alias("ts"), F.col("started_at").alias("arrival"), F.lit(None).cast("string").alias("payload"),
@@ -275,7 +293,8 @@ def stream_callbacks(requests_stream: DataFrame, signals_stream: DataFrame, as_o
         F.lit(None).cast("long").alias("heartbeat_s"))
     both = req.unionByName(sig).withWatermark("arrival", "0 seconds")
     return both.groupBy("callback_id").applyInPandasWithState(
-        _callbacks_factory(as_of_us, lateness_s * 1_000_000), CALLBACK_SCHEMA, "state string", "append",
+        _callbacks_factory(as_of_us, lateness_s * 1_000_000, _session_zone(requests_stream)), CALLBACK_SCHEMA,
+        "state string", "append",
         "EventTimeTimeout")
 
 
