@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
@@ -148,36 +149,35 @@ COMPLETION_SCHEMA = "batch_id long, reason string, succeeded long, failed long,
 def _completion(key, pdfs, state):
     (batch_id,) = key
     if state.exists:
-        s, f, done = state.get
+        s0, f0, done = state.get
     else:
-        s, f, done = 0, 0, False
+        s0, f0, done = 0, 0, False
     if done:
         return
     frames = [p for p in pdfs if len(p)]
     if not frames:
         return
-    rows = pd.concat(frames).sort_values(["finished_at", "idx"], na_position="last")
-    for r in rows.itertuples(index=False):
-        if r.status == "SUCCEEDED":
-            s += 1
-        else:
-            f += 1
-        total = int(r.total)
-        ms = None if pd.isna(r.ms) else int(r.ms)
-        lim = None if pd.isna(r.lim) else int(r.lim)
-        reason = None
-        if ms is not None and s >= ms:
-            reason = "MIN_SUCCESSFUL_REACHED"
-        elif lim is not None and f > lim:
-            reason = "FAILURE_TOLERANCE_EXCEEDED"
-        elif s + f >= total:
-            reason = "ALL_COMPLETED"
-        if reason:
-            state.update((s, f, True))
-            yield pd.DataFrame([(batch_id, reason, s, f, r.finished_at)],
-                               columns=["batch_id", "reason", "succeeded", "failed", "completed_at"])
-            return
-    state.update((s, f, False))
+    rows = pd.concat(frames).sort_values(["finished_at", "idx"], na_position="last").reset_index(drop=True)
+    # Vectorized walk: counts after each item, then the first item at which a test holds.
+    ok = (rows["status"] == "SUCCEEDED").to_numpy()
+    s = s0 + np.cumsum(ok)
+    f = f0 + np.cumsum(~ok)
+    total = int(rows["total"].iloc[0])
+    ms = None if pd.isna(rows["ms"].iloc[0]) else int(rows["ms"].iloc[0])
+    lim = None if pd.isna(rows["lim"].iloc[0]) else int(rows["lim"].iloc[0])
+    hit_s = s >= ms if ms is not None else np.zeros(len(rows), dtype=bool)
+    hit_f = f > lim if lim is not None else np.zeros(len(rows), dtype=bool)
+    hit_a = (s + f) >= total
+    any_hit = hit_s | hit_f | hit_a
+    if not any_hit.any():
+        state.update((int(s[-1]), int(f[-1]), False))
+        return
+    i = int(np.argmax(any_hit))
+    reason = ("MIN_SUCCESSFUL_REACHED" if hit_s[i] else
+              "FAILURE_TOLERANCE_EXCEEDED" if hit_f[i] else "ALL_COMPLETED")
+    state.update((int(s[i]), int(f[i]), True))
+    yield pd.DataFrame([(batch_id, reason, int(s[i]), int(f[i]), rows["finished_at"].iloc[i])],
+                       columns=["batch_id", "reason", "succeeded", "failed", "completed_at"])
 
 
 def stream_completion(items_stream: DataFrame, config: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
