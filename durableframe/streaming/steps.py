@@ -23,7 +23,6 @@ KEY = ["batch_id", "idx"]
 VERSION = "v"
 OUTCOME_SCHEMA = ("batch_id long, idx int, attempt int, backoff long, at timestamp, status string, delay_s long, "
                   "due_at timestamp")
-SEEN_SCHEMA = "batch_id long, idx int"
 
 
 def _write(df: DataFrame, path: str, batch_id: int) -> None:
@@ -99,14 +98,10 @@ class StepStream:
             if clock_value is None:
                 return
         clock = F.lit(clock_value).cast("timestamp") if clock_value is not None else None
-        seen = _read_version(spark, self.store, "seen", batch_id, SEEN_SCHEMA)
         work = None
         if keys is not None:
-            fresh = keys if seen is None else keys.join(seen, KEY, "left_anti")
-            work = fresh.select(*KEY, F.lit(1).alias("attempt"), F.lit(0).cast("long").alias("backoff"), "at")
-            new_seen = fresh.select(*KEY) if seen is None else seen.unionByName(fresh.select(*KEY))
-        else:
-            new_seen = seen
+            # The stream de-duplicates keys in its state store, so every key arrives here once.
+            work = keys.select(*KEY, F.lit(1).alias("attempt"), F.lit(0).cast("long").alias("backoff"), "at")
         queue = _read_version(spark, self.store, "queue", batch_id, OUTCOME_SCHEMA)
         if queue is not None:
             due = queue if clock is None else queue.filter(F.col("due_at") <= clock)
@@ -126,13 +121,15 @@ class StepStream:
         new_queue = still if waiting is None else waiting.unionByName(still)
         _write(new_queue, queue_path, batch_id)
         _write(final.filter((F.col("status") == "FAILED") & F.col("due_at").isNull()), dead, batch_id)
-        if new_seen is not None:
-            _write(new_seen, f"{self.store}/seen", batch_id)
         _commit(spark, self.store, batch_id)
 
     def start(self, items_stream: DataFrame, checkpoint: str, available_now: bool = True):
-        """Start the stream over ``items_stream`` (rows with batch_id, idx, enqueued_at)."""
-        writer = (items_stream.select(*KEY, "enqueued_at").writeStream
+        """Start the stream over ``items_stream`` (rows with batch_id, idx, enqueued_at).
+
+        Repeated items are dropped with keyed streaming state (kept in the checkpoint), so each
+        key is attempted once however often it arrives, also across restarts.
+        """
+        writer = (items_stream.select(*KEY, "enqueued_at").dropDuplicates(KEY).writeStream
                   .foreachBatch(lambda df, bid: self.process(df, bid))
                   .option("checkpointLocation", checkpoint))
         if available_now:
