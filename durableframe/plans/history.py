@@ -144,8 +144,11 @@ def operation_tree(spark: SparkSession, folder: str, work: str | None = None) ->
     is written under ``work`` (a new folder under the checkpoint folder by default), so a round
     never recomputes earlier ones and the plan stays short however deep the trees are.
     """
-    ops = fold_operations(spark, folder).select("execution_id", "op_id", "parent_id")
     work = work or scratch_path(spark, "operation-tree")
+    # The node table is read by every level; write it once instead of refolding the history.
+    fold_operations(spark, folder).select("execution_id", "op_id", "parent_id").write.mode("overwrite").parquet(
+        f"{work}/nodes")
+    ops = spark.read.parquet(f"{work}/nodes")
     nodes = ops.select("execution_id", F.col("op_id").alias("_next"), F.col("parent_id").alias("_next_parent"),
                        F.lit(True).alias("_known"))
     state = ops.select("execution_id", "op_id", F.col("op_id").alias("cur"), F.col("parent_id").alias("_next"),
