@@ -83,3 +83,45 @@ def with_fallback(outcome: Column, error_types: list[str], fallback: Column) ->
         F.when(use, fallback).otherwise(outcome["result"]).alias("result"),
         F.when(use, F.lit(None).cast("string")).otherwise(outcome["error"]["type"]).alias("error_type"),
         use.alias("used_fallback"))
+
+
+def apply_callable(df: DataFrame, fn, attempt: int = 1, out: str = "outcome") -> DataFrame:
+    """Run arbitrary Python step logic ``fn(row: dict, attempt: int)`` on every row, isolating failures.
+
+    The slow path, for logic that cannot be written as Column expressions: rows travel to Python
+    in Arrow batches (``mapInPandas``), each call is wrapped in ``try``/``except``, and an exception
+    becomes a FAILED outcome carrying the exception's class name and message instead of failing the
+    task.  Prefer :class:`Step` whenever the logic fits in Column expressions.
+    """
+    from ..session import ship_package
+
+    ship_package(df.sparkSession)
+    columns = df.columns
+    schema = df.schema.simpleString()[len("struct<"):-1]
+    flat = (f"{schema}, _status string, _result string, _error_type string, _error_message string, "
+            f"_attempt int")
+    return df.mapInPandas(_callable_batches(fn, attempt), flat).select(
+        *columns, F.struct(F.col("_status").alias("status"), F.col("_result").alias("result"),
+                           F.col("_error_type").alias("error_type"), F.col("_error_message").alias("error_message"),
+                           F.col("_attempt").alias("attempt")).alias(out))
+
+
+def _callable_batches(fn, attempt: int):
+    def run(batches):
+        for pdf in batches:
+            status, result, error_type, message = [], [], [], []
+            for row in pdf.to_dict("records"):
+                try:
+                    value = fn(row, attempt)
+                    status.append(SUCCEEDED)
+                    result.append(None if value is None else str(value))
+                    error_type.append(None)
+                    message.append(None)
+                except Exception as err:  # each row's failure is its own outcome
+                    status.append(FAILED)
+                    result.append(None)
+                    error_type.append(type(err).__name__)
+                    message.append(str(err))
+            yield pdf.assign(_status=status, _result=result, _error_type=error_type, _error_message=message,
+                             _attempt=attempt)
+    return run
