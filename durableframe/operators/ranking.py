@@ -24,3 +24,19 @@ def position_in_group(df: DataFrame, group: list[str], order: list[str], chunk:
     return (base.join(offsets, gk + ["_chunk"], "inner")
             .withColumn(out, (F.col("_off") + F.row_number().over(inner)).cast("int"))
             .drop(*gk, "_chunk", "_off"))
+
+
+def assign_operation_ids(calls: DataFrame, order: list[str], execution: str = "execution_id",
+                         parent: str = "parent_id", chunk: Column | None = None, out: str = "op_id") -> DataFrame:
+    """Stable hierarchical IDs for a table of calls, so reruns join to the ledger.
+
+    The n-th call (1-based, by ``order``) under a parent gets the lower-case hex SHA-256 of
+    ``parent "-" n``; at the root (null parent) of the decimal text ``n``.  IDs repeat across
+    executions, so join on ``(execution_id, op_id)``.  Positions come from
+    :func:`position_in_group`; ``chunk`` defaults to the first order column divided by 4096.
+    """
+    chunk = chunk if chunk is not None else F.floor(F.col(order[0]) / F.lit(4096))
+    ranked = position_in_group(calls, [execution, parent], order, chunk, out="position")
+    n = F.col("position").cast("string")
+    return ranked.withColumn(out, F.sha2(F.when(F.col(parent).isNull(), n)
+                                         .otherwise(F.concat(F.col(parent), F.lit("-"), n)), 256))

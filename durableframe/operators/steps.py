@@ -85,6 +85,21 @@ def with_fallback(outcome: Column, error_types: list[str], fallback: Column) ->
         use.alias("used_fallback"))
 
 
+def parallel_branches(df: DataFrame, branches: dict, prefix_status: str = "_status") -> DataFrame:
+    """Run several named, differently typed branches on every row; one isolated outcome each.
+
+    ``branches`` maps a branch name to its value Column; a null value is a FAILED branch.  Each
+    branch adds ``<name>`` (the value) and ``<name>_status``; ``failed_branches`` counts the
+    failures.  Branches never affect each other and all of them always run.
+    """
+    out = df
+    for name, value in branches.items():
+        out = out.withColumn(name, value).withColumn(
+            f"{name}{prefix_status}", F.when(F.col(name).isNull(), F.lit(FAILED)).otherwise(F.lit(SUCCEEDED)))
+    failed = sum((F.col(name).isNull().cast("int") for name in branches), F.lit(0))
+    return out.withColumn("failed_branches", failed.cast("int"))
+
+
 def apply_callable(df: DataFrame, fn, attempt: int = 1, out: str = "outcome") -> DataFrame:
     """Run arbitrary Python step logic ``fn(row: dict, attempt: int)`` on every row, isolating failures.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from ..functions import add_seconds, json_integral, json_string, json_value
+from ..functions import json_integral, json_string, json_value
 from ..sources.tables import read_table
 
 #: Default condition policy: 60 attempts, 5 s initial delay growing by 1.5 up to 300 s.

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions import FAILED_LIKE, seconds_between, sha256_hex, utc_ts
+from ..functions import FAILED_LIKE, seconds_between, utc_ts
 from ..operators import history as H
-from ..operators.ranking import position_in_group
+from ..operators.ranking import assign_operation_ids
 from ..session import scratch_path
 from ..sources.tables import read_table
 
@@ -297,13 +297,10 @@ def verify_operation_ids(spark: SparkSession, folder: str, chunk_size: int = 409
     ev = events(spark, folder).filter(F.col("op_id").isNotNull())
     first = ev.groupBy("execution_id", "op_id").agg(
         F.min_by("parent_id", "event_id").alias("parent_id"), F.min("event_id").alias("first_event"))
-    ranked = position_in_group(first, ["execution_id", "parent_id"], ["first_event", "op_id"],
-                               F.floor(F.col("first_event") / F.lit(chunk_size)))
-    n = F.col("position").cast("string")
-    expected = sha256_hex(F.when(F.col("parent_id").isNull(), n)
-                          .otherwise(F.concat(F.col("parent_id"), F.lit("-"), n)))
-    return ranked.select("execution_id", "op_id", "parent_id", "position", expected.alias("expected_id"),
-                         (F.col("op_id") == expected).alias("matches"))
+    ranked = assign_operation_ids(first, ["first_event", "op_id"], chunk=F.floor(F.col("first_event") / F.lit(chunk_size)),
+                                  out="expected_id")
+    return ranked.select("execution_id", "op_id", "parent_id", "position", "expected_id",
+                         (F.col("op_id") == F.col("expected_id")).alias("matches"))
 
 
 # DuckDB SQL stating the same results over the raw tables, used as an independent check.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import json_array_len, json_integral, json_kind, json_string, json_value
-from ..operators.steps import FAILED, SUCCEEDED, Step, run_scope, with_fallback
+from ..operators.steps import Step, parallel_branches, run_scope, with_fallback
 from ..sources.tables import read_table
 
 #: Error types that a fallback result may replace (transient upstream errors).
@@ -70,18 +70,13 @@ def scoped_steps(spark: SparkSession, folder: str, max_stock: int = 40) -> DataF
 def parallel_branch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Three independent, differently typed branches per item, each with its own outcome."""
     df = _parsed(_distinct_items(spark, folder))
-    qty = F.when(F.col("_qty") > 0, F.col("_qty"))
-    sku = F.when(F.col("_sku").rlike(SKU_PATTERN), F.col("_sku"))
-    lines = json_array_len(F.col("_v"), "lines").cast("int")
-
-    def status(value):
-        return F.when(value.isNull(), F.lit(FAILED)).otherwise(F.lit(SUCCEEDED))
-
-    failed = sum((value.isNull().cast("int") for value in (qty, sku, lines)), F.lit(0))
-    return df.select("batch_id", "idx", status(qty).alias("qty_status"), qty.cast("long").alias("qty"),
-                     status(sku).alias("sku_status"), sku.alias("sku"),
-                     status(lines).alias("lines_status"), lines.alias("lines"),
-                     failed.cast("int").alias("failed_branches"))
+    out = parallel_branches(df, {
+        "qty": F.when(F.col("_qty") > 0, F.col("_qty")).cast("long"),
+        "sku": F.when(F.col("_sku").rlike(SKU_PATTERN), F.col("_sku")),
+        "lines": json_array_len(F.col("_v"), "lines").cast("int"),
+    })
+    return out.select("batch_id", "idx", "qty_status", "qty", "sku_status", "sku", "lines_status", "lines",
+                      "failed_branches")
 
 
 # DuckDB SQL stating the same results over the raw tables, used as an independent check.
