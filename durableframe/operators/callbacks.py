@@ -147,3 +147,21 @@ def heartbeat_gaps(requests: DataFrame, signals: DataFrame, at: Column) -> DataF
              .otherwise(F.lit("HEARTBEAT")))
     return r.select("callback_id", "gap_start", gap_deadline.alias("gap_deadline"),
                     overall.alias("overall_deadline"), timeout_at.alias("timeout_at"), cause.alias("cause"))
+
+
+def submit_and_await(requests: DataFrame, signals: DataFrame, at: Column,
+                     submit_status: str = "submit_status") -> DataFrame:
+    """Await each submitted request's callback; a failed submitter ends the wait first.
+
+    ``requests`` carries the submitter's final status (for example from ``run_with_retry``) in
+    ``submit_status``.  Requests whose submitter did not succeed are SUBMITTER_FAILED without
+    reading any signal; the others are resolved by :func:`resolve` (SUCCEEDED, FAILED, TIMED_OUT
+    or STARTED).
+    """
+    ok = F.coalesce(F.col(submit_status) == "SUCCEEDED", F.lit(False))
+    resolved = resolve(requests.filter(ok), signals, at)
+    failed = requests.filter(~ok & (F.col("started_at") <= at)).select(
+        "callback_id", "execution_id", "started_at", F.lit("SUBMITTER_FAILED").alias("status"),
+        F.lit(None).cast("timestamp").alias("resolved_at"), F.lit(None).cast("long").alias("signal_seq"),
+        F.lit(None).cast("string").alias("payload"), F.lit(None).cast("timestamp").alias("deadline"))
+    return resolved.unionByName(failed)
