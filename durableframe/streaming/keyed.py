@@ -254,7 +254,15 @@ def _callbacks_factory(as_of_us: int, lateness_us: int, tz: str = "UTC"):
                         st["signals"][str(int(r.seq))] = {"seq": int(r.seq), "ts_us": _micros(r.ts, tz), "kind": r.kind,
                                                           "payload": None if pd.isna(r.payload) else r.payload}
         req = st["request"]
-        if req is None or req["started_us"] > as_of_us:
+        if req is None:
+            if state.hasTimedOut:
+                # No request arrived within the allowed lateness: the signals were misrouted.
+                state.remove()
+                return
+            state.update((json.dumps(st),))
+            state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + lateness_us // 1000 + 1)
+            return
+        if req["started_us"] > as_of_us:
             state.update((json.dumps(st),))
             return
         status, resolved, seq, payload, dl = resolve_one(req, list(st["signals"].values()), as_of_us)
