@@ -52,8 +52,8 @@ def detect_drift(updates: DataFrame) -> DataFrame:
     fields = F.struct("type", "name", "sub_type")
     per_run = updates.groupBy("execution_id", "op_id", "run_id").agg(
         F.max_by(fields, F.col("seq")).alias("last"), F.min_by(fields, F.col("seq")).alias("first"),
-        F.max("seq").alias("max_seq"))
-    runs = updates.groupBy("execution_id", "run_id").agg(F.min("seq").alias("run_seq"))
+        F.max("seq").alias("max_seq"), F.min("seq").alias("min_seq"))
+    runs = per_run.groupBy("execution_id", "run_id").agg(F.min("min_seq").alias("run_seq"))
     latest = runs.groupBy("execution_id").agg(F.max_by("run_id", "run_seq").alias("latest_run"))
     tagged = per_run.join(latest, "execution_id", "inner").withColumn(
         "_is_latest", F.col("run_id") == F.col("latest_run"))
