@@ -30,13 +30,14 @@ def _random_batches(seed, n=300):
     return items, cfg
 
 
-@pytest.mark.parametrize("seed,chunk", [(1, 1), (2, 3), (3, 7), (4, 1000)])
-def test_builtin_policy_random(spark, seed, chunk):
+@pytest.mark.parametrize("seed,chunk,fanout", [(1, 1, 4096), (2, 3, 2), (3, 7, 3), (4, 1000, 4096), (5, 1, 2)])
+def test_builtin_policy_random(spark, seed, chunk, fanout):
     items, cfg = _random_batches(seed)
     idf = spark.createDataFrame(items, "batch_id long, idx int, status string")
     cdf = spark.createDataFrame(cfg, "batch_id long, min_successful int, max_failures int, max_failure_fraction double")
     prepared = prepare_items(idf, ["idx"], F.floor(F.col("idx") / chunk), F.col("status"))
-    got = {r.batch_id: r for r in walk_batches(prepared, builtin_rule(None), config=cdf).batches.collect()}
+    got = {r.batch_id: r for r in walk_batches(prepared, builtin_rule(None), config=cdf, fanout=fanout)
+           .batches.collect()}
     by_batch = {}
     for b, i, st in items:
         by_batch.setdefault(b, []).append((i, st))
@@ -112,7 +113,7 @@ def test_custom_rule_walk_random(spark):
         return (F.when(s >= 2, F.lit("CUSTOM_COMPLETION_SUCCEEDED"))
                 .when(f >= 2, F.lit("CUSTOM_COMPLETION_FAILED")))
 
-    got = {r.batch_id: r for r in walk_custom(prepared, quorum).collect()}
+    got = {r.batch_id: r for r in walk_custom(prepared, quorum, fanout=2).collect()}
     by_batch = {}
     for b, i, st in items:
         by_batch.setdefault(b, []).append((i, st))
