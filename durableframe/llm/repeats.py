@@ -21,8 +21,10 @@ from ..session import materialize, scratch_path, ship_package
 from .encoding import per_text
 
 GROUP = 8
-#: Suffixes with equal first words that are compared at once; longer runs go on with the last of them.
+#: Suffixes with equal first words that are compared at once; longer runs go on with the last few of them.
 RUN_ROWS = 50_000
+#: Suffixes at each border of a task that are compared again with those of the next task.
+BORDER_ROWS = 64
 SUFFIX = T.StructType([T.StructField("head", T.LongType()), T.StructField("at", T.LongType()),
                        T.StructField("left", T.BinaryType()), T.StructField("right", T.BinaryType())])
 
@@ -106,7 +108,7 @@ def _matches(rows: pa.Table, min_words: int) -> list[np.ndarray]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], min_words: int, edges: bool) -> Iterator[pa.RecordBatch]:
-    """Matches among sorted suffixes; with ``edges``, also the first and last runs, which other tasks may continue."""
+    """Matches among sorted suffixes; with ``edges``, also the first and last rows, whose runs other tasks may continue."""
     none = {"start": pa.int64(), "end": pa.int64()}
 
     def matched(rows: pa.Table) -> pa.RecordBatch:
@@ -127,7 +129,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], min_words: int, edges: bool)
         if not len(held):
             continue
         if first and edges:
-            yield from border(held.slice(0, 2))
+            yield from border(held.slice(0, BORDER_ROWS))
             first = False
         head = held["head"].to_numpy()
         done = int(np.searchsorted(head, head[-1]))
@@ -136,11 +138,11 @@ def _neighbours(batches: Iterator[pa.RecordBatch], min_words: int, edges: bool)
             held = held.slice(done)
         elif len(held) > RUN_ROWS:
             yield matched(held)
-            held = held.slice(len(held) - 2)
+            held = held.slice(len(held) - BORDER_ROWS)
     if held and len(held):
         yield matched(held)
         if edges:
-            yield from border(held.slice(max(len(held) - 2, 0)))
+            yield from border(held.slice(max(len(held) - BORDER_ROWS, 0)))
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
