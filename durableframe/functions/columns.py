@@ -93,17 +93,12 @@ def json_value(text: Column) -> Column:
 def json_complete(text: Column) -> Column:
     """True when ``text`` is one complete JSON value (nothing cut off, nothing trailing).
 
-    ``try_parse_json`` stops after the first value, so the last non-blank character must also be
-    the one that closes a value of the parsed kind.
+    ``try_parse_json`` stops after the first value, so the text is parsed as the first of two array
+    elements: the second is only found when the text is exactly one value.
     """
-    v = F.try_parse_json(text)
-    kind = json_kind(v)
-    last = F.substring(F.rtrim(text), -1, 1)
-    closes = (F.when(kind == "object", last == "}")
-              .when(kind == "array", last == "]")
-              .when(kind == "string", last == '"')
-              .otherwise(last.rlike("^[0-9a-z]$")))
-    return v.isNotNull() & F.coalesce(closes, F.lit(False))
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end of text"]'))), "$", "array<variant>")
+    return F.coalesce((F.size(pair) == 2) & (F.try_variant_get(F.get(pair, F.lit(1)), "$", "string") == "end of text"),
+                      F.lit(False))
 
 
 def json_kind(v: Column) -> Column:

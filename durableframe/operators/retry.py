@@ -43,7 +43,9 @@ class RetryPolicy:
         raise ValueError(f"policy kind {self.kind} has no delay")
 
     def delay(self, key: Column, attempt: Column) -> Column:
-        """Whole seconds to wait after failed attempt ``attempt`` of ``key``."""
+        """Whole seconds to wait after failed attempt ``attempt`` of ``key``; null when nothing is retried."""
+        if self.kind == "none":
+            return F.lit(None).cast("long")
         base = self.base_delay(attempt)
         if self.kind == "linear" or self.kind == "fixed" or self.jitter == "NONE":
             if self.kind == "capped_linear" or self.kind == "exponential":

@@ -71,7 +71,7 @@ def operation_spans(hooks: DataFrame) -> DataFrame:
     return j.select(*key, "trace_id", span_id(F.col("execution_id"), F.col("op_id")).alias("span_id"),
                     name.alias("span_name"), F.col("ts").alias("started_at"),
                     F.coalesce(F.col("_end.end_ts"), F.col("inv_end")).alias("ended_at"),
-                    F.coalesce(F.col("_end.status"), F.lit("PENDING")).alias("status"))
+                    F.when(F.col("_end").isNull(), "PENDING").otherwise(F.col("_end.status")).alias("status"))
 
 
 SPAN_COLUMNS = ["execution_id", "request_id", "op_id", "attempt", "trace_id", "span_id", "parent_span_id",

@@ -117,7 +117,7 @@ def top_frame(stack: F.Column) -> F.Column:
     """The first stack frame as a struct (class, method, file, line), null unless well formed."""
     frame = F.try_element_at(stack, F.lit(1))
     parts = F.split(frame, r"\|", -1)
-    ok = (F.size(parts) == 4) & F.coalesce(F.element_at(parts, 4).rlike(r"^[0-9]+$"), F.lit(False))
+    ok = (F.size(parts) == 4) & F.coalesce(F.element_at(parts, 4).rlike(r"^[0-9]+\z"), F.lit(False))
     ok = F.coalesce(ok & frame.isNotNull(), F.lit(False))
     return F.when(ok, F.struct(
         F.element_at(parts, 1).alias("frame_class"), F.element_at(parts, 2).alias("frame_method"),
@@ -193,7 +193,7 @@ def audit_operations(spark: SparkSession, folder: str) -> DataFrame:
     """Data-quality violations: invalid names, sub-second waits, illegal statuses, missing starts."""
     ev = events(spark, folder)
     ops = H.fold_operations(ev)
-    name_ok = (F.length("name") >= 1) & (F.length("name") <= 256) & F.col("name").rlike(r"^[\x20-\x7e]*$")
+    name_ok = (F.length("name") >= 1) & (F.length("name") <= 256) & F.col("name").rlike(r"^[\x20-\x7e]*\z")
     t, st, sub = F.col("type"), F.col("status"), F.col("sub_type")
     legal = (F.when(t == "CALLBACK", st.isin(*VALID_STATUSES["CALLBACK"]))
              .when(t == "CHAINED_INVOKE", st.isin(*VALID_STATUSES["CHAINED_INVOKE"]))

@@ -77,6 +77,32 @@ def retry_with_policy(spark: SparkSession, folder: str, policy: retry.RetryPolic
                                 policy, store)
 
 
+BLOCK_STEPS = ("reserve", "charge", "confirm")
+
+
+def retry_block(spark: SparkSession, folder: str, policy: retry.RetryPolicy = retry.DEFAULT, store: str | None = None) -> DataFrame:
+    """Run three steps per item as one block, and retry the whole block when any of them fails.
+
+    The steps are deterministic stand-ins for flaky calls: step s of attempt n fails for key k when the first hex digit
+    of sha256(k:n:s) is 0 to 4.
+    """
+    rows = read_table(spark, folder, "work_items").select("batch_id", "idx").dropDuplicates()
+    store = store or scratch_path(spark, "block-rounds")
+
+    def run(df: DataFrame) -> DataFrame:
+        fails = [F.sha2(F.concat_ws(":", "_key", F.col("attempt").cast("string"), F.lit(s)), 256).rlike("^[0-4]") for s in BLOCK_STEPS]
+        failed, steps = F.lit(None).cast("string"), F.lit(len(BLOCK_STEPS))
+        for i in reversed(range(len(BLOCK_STEPS))):
+            failed, steps = F.when(fails[i], BLOCK_STEPS[i]).otherwise(failed), F.when(fails[i], i + 1).otherwise(steps)
+        return df.withColumn("outcome", F.struct(failed.alias("failed_step"), steps.alias("steps"))).withColumn(
+            "outcome", F.col("outcome").withField("status", F.when(F.col("outcome.failed_step").isNull(), "SUCCEEDED").otherwise("FAILED")))
+
+    final = retry.retry_block(spark, rows, item_key(), run, policy, store)
+    steps = spark.read.parquet(store).groupBy("batch_id", "idx").agg(F.sum("outcome.steps").cast("int").alias("steps_run"))
+    return final.join(steps, ["batch_id", "idx"]).select(
+        "batch_id", "idx", "outcome.status", "attempts", "outcome.failed_step", "steps_run", "total_backoff_s")
+
+
 def recover_interrupted(spark: SparkSession, folder: str, policy: retry.RetryPolicy = retry.DEFAULT) -> DataFrame:
     """Steps a crashed run left STARTED: under at-most-once, fail that attempt and ask the policy."""
     latest = (_updates(spark, folder).groupBy("execution_id", "op_id")

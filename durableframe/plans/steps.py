@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ..functions import json_array_len, json_integral, json_kind, json_string, json_value
+from ..functions import json_array_len, json_field, json_integral, json_kind, json_string, json_value
+from ..operators.completion import builtin_rule, prepare_items, walk_batches
+from ..operators.items import DEFAULT_CHUNK, distinct_items, idx_chunk, map_items
 from ..operators.steps import Step, parallel_branches, run_scope, with_fallback
 from ..sources.tables import read_table
 
@@ -126,3 +128,40 @@ select batch_id, idx, case when q is null then 'FAILED' else 'SUCCEEDED' end qty
   ((q is null)::int + (s is null)::int + (l is null)::int) failed_branches
 from b
 """
+
+
+def reserve_error(item: Column, max_stock: int = 40) -> Column:
+    """Why an item cannot be reserved: it is no JSON object, or asks for more than ``max_stock`` pieces."""
+    value = json_value(item)
+    qty = json_field(value, "qty")
+    too_many = (json_kind(qty) == "number") & (F.try_variant_get(qty, "$", "double") > max_stock)
+    return F.when(~F.coalesce(json_kind(value) == "object", F.lit(False)), "InvalidItem").when(too_many, "OutOfStock")
+
+
+def _reserved(spark: SparkSession, folder: str, chunk_size: int):
+    """The map batches, their items with the outcome of the reservation, and the completion walk over them."""
+    batches = read_table(spark, folder, "work_batches").filter("kind = 'map'")
+    items = distinct_items(read_table(spark, folder, "work_items").select("batch_id", "idx", "item"), idx_chunk(chunk_size))
+    items = items.join(batches.select("batch_id"), "batch_id", "left_semi")
+    done = map_items(items, lambda item, _: json_string(json_value(item), "sku"), lambda item, _: reserve_error(item))
+    prepared = prepare_items(done, ["idx"], F.col("_chunk"), F.col("outcome.status"))
+    return batches, prepared, walk_batches(prepared, builtin_rule(), config=batches)
+
+
+def map_reserve_items(spark: SparkSession, folder: str, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """Reserve every item of every map batch; items past the point where the batch stops are skipped."""
+    batches, prepared, walk = _reserved(spark, folder, chunk_size)
+    ran = F.col("label").isin("SUCCEEDED", "FAILED")
+    return walk.label(prepared).join(batches.select("batch_id", "map_name"), "batch_id").select(
+        "batch_id", "idx", F.concat("map_name", F.lit("-iteration-"), F.col("idx").cast("string")).alias("item_name"),
+        F.col("label").alias("status"), F.when(ran, F.col("outcome.result")).alias("result"),
+        F.when(ran, F.col("outcome.error_type")).alias("error_type"), "reason")
+
+
+def map_reserve_job(spark: SparkSession, folder: str, out: str, chunk_size: int = DEFAULT_CHUNK) -> dict:
+    """Write the item outcomes and one summary row per map batch, empty batches included, under ``out``."""
+    paths = {name: f"{out.rstrip('/')}/{name}" for name in ("items", "batches")}
+    map_reserve_items(spark, folder, chunk_size).write.mode("overwrite").parquet(paths["items"])
+    walk = _reserved(spark, folder, chunk_size)[2]
+    walk.batches.drop("stop_ord", "valid").write.mode("overwrite").parquet(paths["batches"])
+    return paths

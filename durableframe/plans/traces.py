@@ -139,7 +139,7 @@ ie as (select execution_id, request_id, first(ts order by seq) inv_end from h wh
 select st.execution_id, st.request_id, st.op_id, ids.trace_id,
   substr(sha256(st.execution_id || ':' || st.op_id), 1, 16) span_id,
   coalesce(s.name, lower(s.sub_type), s.type) span_name, s.ts started_at, coalesce(e.ts, inv_end) ended_at,
-  coalesce(e.status, 'PENDING') status
+  case when e is null then 'PENDING' else e.status end status
 from st left join en using (execution_id, request_id, op_id) left join ie using (execution_id, request_id)
 left join ids using (execution_id, request_id)
 """

@@ -18,9 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..functions import add_seconds
 from ..operators.retry import DEFAULT, RetryPolicy
+from ..session import materialize
+from ..sources.tables import is_directory
 
 KEY = ["batch_id", "idx"]
 VERSION = "v"
+#: Micro-batch n writes version n * DRAINS, which leaves room for the drains that follow it.
+DRAINS = 1_000_000
 OUTCOME_SCHEMA = ("batch_id long, idx int, attempt int, backoff long, at timestamp, status string, delay_s long, "
                   "due_at timestamp")
 
@@ -37,22 +41,24 @@ def _commit(spark: SparkSession, store: str, batch_id: int) -> None:
         f"{store}/commits/{VERSION}={batch_id}")
 
 
-def _committed(spark: SparkSession, store: str) -> list[int]:
-    try:
-        rows = spark.read.schema("committed long").parquet(f"{store}/commits").collect()
-    except Exception as err:  # nothing committed yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
-    return sorted(r[0] for r in rows)
+def _commits(spark: SparkSession, store: str) -> DataFrame:
+    """Committed versions; version -1 marks the empty start."""
+    if not is_directory(spark, f"{store}/commits"):
+        _commit(spark, store, -1)
+    return spark.read.schema("committed long").parquet(f"{store}/commits")
+
+
+def _last(spark: SparkSession, store: str, before: int | None = None) -> int:
+    """The last committed version (before a given one), -1 if there is none."""
+    commits = _commits(spark, store)
+    found = (commits if before is None else commits.filter(F.col("committed") < before)).agg(F.max("committed")).first()[0]
+    return -1 if found is None else found
 
 
 def _read_version(spark: SparkSession, store: str, name: str, before: int, schema: str) -> DataFrame | None:
-    """The last committed version of table ``name`` written before batch ``before``."""
-    versions = [v for v in _committed(spark, store) if v < before]
-    if not versions:
-        return None
-    return spark.read.schema(schema).parquet(f"{store}/{name}/{VERSION}={versions[-1]}")
+    """The last committed version of table ``name`` written before version ``before``."""
+    version = _last(spark, store, before)
+    return None if version < 0 else spark.read.schema(schema).parquet(f"{store}/{name}/{VERSION}={version}")
 
 
 class StepStream:
@@ -76,7 +82,7 @@ class StepStream:
     def _run(self, work: DataFrame, clock: Column | None) -> DataFrame:
         outcomes, pending = [], work
         for _ in range(self.policy.max_attempts):
-            out = self._attempt(pending)
+            out = materialize(self._attempt(pending), "attempt")
             outcomes.append(out)
             again = F.col("due_at").isNotNull()
             if clock is not None:
@@ -130,16 +136,15 @@ class StepStream:
         key is attempted once however often it arrives, also across restarts.
         """
         writer = (items_stream.select(*KEY, "enqueued_at").dropDuplicates(KEY).writeStream
-                  .foreachBatch(lambda df, bid: self.process(df, bid))
+                  .foreachBatch(lambda df, bid: self.process(df, bid * DRAINS))
                   .option("checkpointLocation", checkpoint))
         if available_now:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
     def drain(self) -> None:
-        """After the input ends, run every queued retry to completion, one round per batch id."""
-        committed = _committed(self.spark, self.store)
-        next_id = (committed[-1] if committed else 0) + 1
+        """After the input ends, run every queued retry to completion, one round per version."""
+        next_id = _last(self.spark, self.store) + 1
         while True:
             queue = _read_version(self.spark, self.store, "queue", next_id, OUTCOME_SCHEMA)
             if queue is None or queue.isEmpty():
@@ -149,9 +154,8 @@ class StepStream:
 
     def result(self) -> DataFrame:
         """Final outcome per key: status, attempts and total backoff waited."""
-        committed = _committed(self.spark, self.store)
         ledger = (self.spark.read.schema(OUTCOME_SCHEMA + f", {VERSION} long").parquet(f"{self.store}/ledger")
-                  .filter(F.col(VERSION).isin(committed)))
+                  .join(_commits(self.spark, self.store).select(F.col("committed").alias(VERSION)), VERSION, "left_semi"))
         per = ledger.groupBy(*KEY).agg(F.max_by(F.struct("status", "attempt", "backoff", "delay_s"), "attempt").alias("o"))
         return per.select(*KEY, F.col("o.status").alias("status"), F.col("o.attempt").cast("int").alias("attempts"),
                           (F.col("o.backoff") + F.col("o.delay_s")).cast("long").alias("total_backoff_s"))

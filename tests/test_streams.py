@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from pyspark.sql import Window, functions as F
+from pyspark.sql import functions as F
 
 from durableframe.plans import streams
 from durableframe.schemas import TABLES
@@ -16,6 +16,7 @@ CASES = {
     "stream_until": (streams.stream_until, streams.STREAM_UNTIL_SQL),
     "stream_completion": (streams.stream_completion, streams.STREAM_COMPLETION_SQL),
     "stream_steps": (streams.stream_steps, streams.STREAM_STEPS_SQL),
+    "stream_callbacks": (streams.stream_callbacks, streams.STREAM_CALLBACKS_SQL),
 }
 
 
@@ -25,25 +26,12 @@ def test_stream_matches_sql(spark, folder, name):
     assert_same(job(spark, folder), duck(folder, sql))
 
 
-ORDERED_BY = {"observations": "ts", "work_items": "finished_at"}
-
-
 def _split(spark, folder, name, parts, work):
-    """Copy a table into ``parts`` files of a stream folder.
-
-    Tables whose stream is taken in event order are split into consecutive time ranges; the
-    others are split by a hash, so files arrive out of order.
-    """
+    """Copy a table into ``parts`` files of a stream folder by a hash, so rows arrive out of order."""
     rows = spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
-    if name in ORDERED_BY:
-        col = ORDERED_BY[name]
-        rank = F.percent_rank().over(Window.orderBy(F.col(col).asc_nulls_last()))
-        rows = rows.withColumn("_p", F.least(F.floor(rank * parts), F.lit(parts - 1)))
-        bucket = F.col("_p")
-    else:
-        bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(parts))
+    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(parts))
     for i in range(parts):
-        rows.filter(bucket == i).drop("_p").coalesce(1).write.mode("overwrite").parquet(f"{work}/stage-{i}")
+        rows.filter(bucket == i).coalesce(1).write.mode("overwrite").parquet(f"{work}/stage-{i}")
     return [f"{work}/stage-{i}" for i in range(parts)]
 
 
@@ -73,3 +61,43 @@ def test_restart_between_files(spark, small, name, table):
     os.link(os.path.join(staged[0], first), f"{stream_folder}/{table}.parquet/part-again-{first}")
     result = job(spark, stream_folder, work=state, **extra)
     assert_same(result, duck(small, sql))
+
+
+@pytest.mark.parametrize("first", ["callback_signals", "callback_requests"])
+def test_callbacks_in_any_order(spark, small, first):
+    """One table arrives whole before the other starts, and the rest comes in three runs."""
+    work = scratch_path(spark, "callbacks-order").removeprefix("file:")
+    tables = ["callback_signals", "callback_requests"]
+    for t in tables:
+        os.makedirs(f"{work}/in/{t}.parquet")
+    for table in sorted(tables, key=lambda t: t != first):
+        for i, path in enumerate(_split(spark, small, table, 3, f"{work}/{table}")):
+            for f in os.listdir(path):
+                if f.endswith(".parquet"):
+                    os.link(os.path.join(path, f), f"{work}/in/{table}.parquet/part-{i}-{f}")
+            if table != first:
+                result = streams.stream_callbacks(spark, f"{work}/in", work=f"{work}/state")
+    assert_same(result, duck(small, streams.STREAM_CALLBACKS_SQL))
+
+
+def test_waits_are_released_once(spark, small):
+    """Updates arrive out of order over three runs; a last one, made up for the test, closes the stream."""
+    work = scratch_path(spark, "delay-order").removeprefix("file:")
+    os.makedirs(f"{work}/in/op_updates.parquet")
+    staged = _split(spark, small, "op_updates", 3, work)
+    closing = spark.range(1).select(F.lit("close").alias("execution_id"), F.lit("2030-01-01").cast("timestamp").alias("ts"))
+    closing.coalesce(1).write.parquet(f"{work}/stage-3")
+    for i, path in enumerate([*staged, f"{work}/stage-3", staged[0]]):
+        for f in os.listdir(path):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(path, f), f"{work}/in/op_updates.parquet/part-{i}-{f}")
+        result = streams.stream_delay(spark, f"{work}/in", work=f"{work}/state")
+    assert_same(result, duck(small, streams.STREAM_DELAY_SQL))
+
+
+def test_a_stream_without_decisions_is_empty(spark):
+    work = scratch_path(spark, "undecided")
+    spark.createDataFrame([("t", 1, None, 5.0, "RUNNING")], TABLES["observations"] if isinstance(TABLES["observations"], str) else
+                          "target_id string, seq long, ts timestamp, value double, state string") \
+        .write.parquet(f"{work}/observations.parquet")
+    assert streams.stream_until(spark, work).count() == 0
