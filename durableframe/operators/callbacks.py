@@ -14,9 +14,12 @@ row-by-row state is carried.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions import add_seconds
+from .retry import RetryPolicy
 
 
 def _deadline(start: Column, timeout_s: Column, beat: Column, heartbeat_s: Column) -> Column:
@@ -149,19 +152,29 @@ def heartbeat_gaps(requests: DataFrame, signals: DataFrame, at: Column) -> DataF
                     overall.alias("overall_deadline"), timeout_at.alias("timeout_at"), cause.alias("cause"))
 
 
-def submit_and_await(requests: DataFrame, signals: DataFrame, at: Column,
-                     submit_status: str = "submit_status") -> DataFrame:
-    """Await each submitted request's callback; a failed submitter ends the wait first.
+def submit_and_await(requests: DataFrame, signals: DataFrame, at: Column, policy: RetryPolicy,
+                     fails: Callable[[Column, Column], Column]) -> DataFrame:
+    """Submit each request with retries, then await its callback; one row per request started by ``at``.
 
-    ``requests`` carries the submitter's final status (for example from ``run_with_retry``) in
-    ``submit_status``.  Requests whose submitter did not succeed are SUBMITTER_FAILED without
-    reading any signal; the others are resolved by :func:`resolve` (SUCCEEDED, FAILED, TIMED_OUT
-    or STARTED).
+    ``fails(callback_id, attempt)`` tells whether an attempt to submit fails.  Attempts due after ``at`` are not made.
+    A request whose last attempt failed is SUBMITTER_FAILED whatever its callback did; one with an attempt still to come
+    is STARTED; all others end as :func:`resolve` says.
     """
-    ok = F.coalesce(F.col(submit_status) == "SUCCEEDED", F.lit(False))
-    resolved = resolve(requests.filter(ok), signals, at)
-    failed = requests.filter(~ok & (F.col("started_at") <= at)).select(
-        "callback_id", "execution_id", "started_at", F.lit("SUBMITTER_FAILED").alias("status"),
-        F.lit(None).cast("timestamp").alias("resolved_at"), F.lit(None).cast("long").alias("signal_seq"),
-        F.lit(None).cast("string").alias("payload"), F.lit(None).cast("timestamp").alias("deadline"))
-    return resolved.unionByName(failed)
+    asked = resolve(requests, signals, at).withColumn("_due", F.col("started_at")) \
+        .withColumn("attempts", F.lit(0)).withColumn("_end", F.lit(None).cast("string"))
+    for n in range(1, policy.max_attempts + 1):
+        runs = F.col("_end").isNull() & (F.col("_due") <= at)
+        failed = F.coalesce(fails(F.col("callback_id"), F.lit(n)), F.lit(True))
+        again = add_seconds(F.col("_due"), policy.delay(F.col("callback_id"), F.lit(n)))
+        last = F.lit(n == policy.max_attempts)
+        asked = asked.withColumn("_runs", runs).withColumn("_failed", failed).select(
+            *(c for c in asked.columns if c not in ("_due", "attempts", "_end")),
+            F.when(F.col("_runs") & F.col("_failed") & ~last, again).otherwise(F.col("_due")).alias("_due"),
+            F.when(F.col("_runs"), n).otherwise(F.col("attempts")).alias("attempts"),
+            F.when(F.col("_runs") & ~F.col("_failed"), "SUBMITTED").when(F.col("_runs") & last, "SUBMITTER_FAILED")
+            .otherwise(F.col("_end")).alias("_end"))
+    status = F.when(F.col("_end") == "SUBMITTER_FAILED", F.col("_end")).when(F.col("_end").isNull(), "STARTED").otherwise(F.col("status"))
+    submitted = F.when(F.col("_end") == "SUBMITTED", F.col("_due"))
+    ended = F.when(F.col("_end") == "SUBMITTER_FAILED", F.col("_due")).when(status != "STARTED", F.greatest(submitted, "resolved_at"))
+    return asked.select("callback_id", "execution_id", status.alias("status"), "attempts", submitted.alias("submitted_at"),
+                        ended.alias("ended_at"), F.when(status.isin("SUCCEEDED", "FAILED"), F.col("payload")).alias("payload"))

@@ -82,13 +82,52 @@ def _short_hash(*parts: Column) -> Column:
     return F.substring(F.sha2(F.concat_ws(":", *parts), 256), 1, 16)
 
 
+def continuation_id() -> Column:
+    """ID of the span in which a request continues an operation; differs from the operation's own span ID."""
+    return _short_hash(F.lit("continuation"), F.col("execution_id"), F.col("request_id"), F.col("op_id"))
+
+
+def continuation_spans(hooks: DataFrame) -> DataFrame:
+    """One span per operation that an invocation continues rather than starts, linked to its original span.
+
+    A request continues an operation when it replays the start while the operation is still open, or reports the end
+    without any start.  An operation is open until its first end that is not PENDING.
+    """
+    key = ["execution_id", "request_id", "op_id"]
+    start, end = F.col("hook") == "operation_start", F.col("hook") == "operation_end"
+    rows = hooks.filter(F.col("op_id").isNotNull() & (start | end))
+    operations = rows.groupBy("execution_id", "op_id").agg(
+        F.min(F.when(end & ~F.col("status").eqNullSafe("PENDING"), F.col("seq"))).alias("closed"),
+        F.min(F.when(start, F.struct("seq", "ts"))).alias("first_start"))
+    replayed = F.min(F.when(start & F.col("is_replay"), F.struct("seq", "ts"))).over(Window.partitionBy(*key))
+    after = end & (F.col("replayed").isNull() | (F.col("seq") > F.col("replayed.seq")))
+    found = rows.withColumn("replayed", replayed).groupBy(*key).agg(
+        F.count_if(start).alias("starts"), F.count_if(start & ~F.col("is_replay")).alias("fresh"),
+        F.first("replayed").alias("replayed"), F.min(F.when(after, F.struct("seq", "ts", "status"))).alias("end")) \
+        .filter("fresh = 0").join(operations, ["execution_id", "op_id"])
+    is_open = F.col("closed").isNull() | (F.col("replayed.seq") < F.col("closed"))
+    found = found.filter((F.col("replayed").isNotNull() & is_open) | ((F.col("starts") == 0) & F.col("end").isNotNull()))
+    requests = hooks.groupBy("execution_id", "request_id").agg(
+        F.min_by("trace_header", "seq").alias("trace_header"),
+        F.min_by("ts", F.when(F.col("hook") == "invocation_end", F.col("seq"))).alias("closing"))
+    trace_id, _ = _trace_id_columns(F.col("trace_header"), F.col("execution_id"))
+    requests = requests.select("execution_id", "request_id", trace_id.alias("trace_id"), "closing")
+    before = F.when(F.col("first_start.seq") < F.col("end.seq"), F.col("first_start.ts"))
+    return found.join(requests, ["execution_id", "request_id"]).select(
+        *key, "trace_id", continuation_id().alias("span_id"),
+        span_id(F.col("execution_id"), F.col("op_id")).alias("linked_span_id"),
+        F.when(F.col("replayed").isNotNull(), F.col("replayed.ts")).otherwise(before).alias("started_at"),
+        F.when(F.col("end").isNull(), F.col("closing")).otherwise(F.col("end.ts")).alias("ended_at"),
+        F.when(F.col("end").isNull(), "PENDING").otherwise(F.col("end.status")).alias("status"))
+
+
 def lifecycle_spans(hooks: DataFrame) -> DataFrame:
     """Invocation, operation and attempt spans from lifecycle hooks, with parents and links.
 
     * invocation span: from its start hook to its end hook, ID hashed from the request;
     * operation span: as :func:`operation_spans`; its parent is the parent operation's span, or
       the invocation span at the root; an operation that an earlier invocation of the same
-      execution left PENDING links back to that span (span IDs of an operation are stable);
+      execution left PENDING gets an ID of its own and links back to the original span;
     * attempt span: per non-replay attempt of a step, ID hashed from request, operation and
       attempt, child of the operation span, named ``<operation> attempt <n>``.
     """
@@ -113,16 +152,16 @@ def lifecycle_spans(hooks: DataFrame) -> DataFrame:
     ops = ops.join(parents, ["execution_id", "request_id", "op_id"], "left").join(
         inv.select("execution_id", "request_id", "inv_span", F.col("started_at").alias("inv_started")),
         ["execution_id", "request_id"], "left")
-    earlier_pending = (ops.filter(F.col("status") == "PENDING")
-                       .select("execution_id", "op_id", F.col("started_at").alias("_pending_at")))
-    linked = (ops.join(earlier_pending, ["execution_id", "op_id"], "left")
-              .withColumn("_link", F.col("_pending_at") < F.col("started_at"))
-              .groupBy(*[c for c in ops.columns]).agg(F.max("_link").alias("_linked")))
-    operation_rows = linked.select(
+    # An operation that an earlier invocation left pending goes on in a span of its own, linked to the first one.
+    pending = ops.filter(F.col("status") == "PENDING").groupBy("execution_id", "op_id").agg(F.min("started_at").alias("_pending"))
+    goes_on = F.coalesce(F.col("_pending") < F.col("started_at"), F.lit(False))
+    ops = ops.join(pending, ["execution_id", "op_id"], "left").withColumn("_link", F.when(goes_on, F.col("span_id"))) \
+        .withColumn("span_id", F.when(goes_on, continuation_id()).otherwise(F.col("span_id")))
+    operation_rows = ops.select(
         "execution_id", "request_id", "op_id", F.lit(None).cast("int").alias("attempt"), "trace_id", "span_id",
         F.when(F.col("parent_id").isNotNull(), span_id(F.col("execution_id"), F.col("parent_id")))
          .otherwise(F.col("inv_span")).alias("parent_span_id"),
-        F.when(F.coalesce(F.col("_linked"), F.lit(False)), F.col("span_id")).alias("link_span_id"),
+        F.col("_link").alias("link_span_id"),
         F.lit("OPERATION").alias("kind"), F.col("span_name").alias("name"), "started_at", "ended_at", "status")
 
     live = hooks.filter(~F.col("is_replay") & F.col("hook").isin("attempt_start", "attempt_end"))

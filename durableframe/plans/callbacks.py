@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions import seconds_between, utc_ts
 from ..operators import callbacks as C
 from ..operators import history as H
+from ..operators.retry import DEFAULT
 from ..sources.tables import read_table
+from .retries import stand_in_fails
 
 AS_OF = "2026-03-20 00:00:00"
 
@@ -48,6 +50,23 @@ def ignored_signals_job(spark: SparkSession, folder: str, out: str, as_of: str =
     return out
 
 
+def submit_and_await(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    """Submit every callback request with retries, then await the answer; submissions are deterministic stand-ins."""
+    requests, signals = _inputs(spark, folder, as_of)
+    return C.submit_and_await(requests, signals, utc_ts(as_of), DEFAULT, stand_in_fails)
+
+
+def callback_sla_breaches(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    """Per day and callback name: how many callbacks were resolved, and how many too late for their service level."""
+    requests, signals = _inputs(spark, folder, as_of)
+    done = C.resolve(requests, signals, utc_ts(as_of)).filter("resolved_at is not null").select("callback_id", "status", "started_at", "resolved_at")
+    named = done.join(requests.select("callback_id", "name"), "callback_id").join(read_table(spark, folder, "callback_levels"), "name")
+    over = (F.unix_micros("resolved_at") - F.unix_micros("started_at")) / 1e6 - F.col("limit_s")
+    return named.withColumn("over", F.when(over > 0, over)).groupBy(F.to_date("resolved_at").alias("day"), "name", "limit_s").agg(
+        F.count("*").alias("resolved"), F.count("over").alias("breaches"),
+        F.count_if(F.col("over").isNotNull() & (F.col("status") == "TIMED_OUT")).alias("timed_out"), F.max("over").alias("max_over_s"))
+
+
 def callback_resolution_report(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Per callback name: how requests were resolved and the mean time to resolve."""
     requests, signals = _inputs(spark, folder, as_of)
@@ -247,3 +266,12 @@ from ops b left join k using (execution_id, op_id) where b.type = 'CONTEXT' and
 
 
 WAIT_FOR_CALLBACK_OUTCOMES_SQL = _wait_for_callback_sql()
+
+CALLBACK_SLA_BREACHES_SQL = "with recursive " + _WALK.format(as_of=AS_OF + "+00") + """,
+o as (select resolved_at::timestamptz::date as day, name, limit_s, resolved.status,
+        (epoch_us(resolved_at) - epoch_us(started_at)) / 1e6 - limit_s over_s
+      from resolved join callback_levels using (name) where resolved_at is not null)
+select day, name, limit_s, count(*) resolved, count(*) filter (over_s > 0) breaches,
+  count(*) filter (over_s > 0 and status = 'TIMED_OUT') timed_out, max(over_s) filter (over_s > 0) max_over_s
+from o group by all
+"""

@@ -24,6 +24,11 @@ def operation_spans(spark: SparkSession, folder: str) -> DataFrame:
     return T.operation_spans(hooks(spark, folder))
 
 
+def continuation_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """One trace span per operation that an invocation continues, linked to the operation's original span."""
+    return T.continuation_spans(hooks(spark, folder))
+
+
 def replay_overhead(spark: SparkSession, folder: str) -> DataFrame:
     """Per execution: invocations, operation starts, how many were replays, and attempts."""
     h = hooks(spark, folder)

@@ -35,6 +35,32 @@ def triage_api_errors(spark: SparkSession, folder: str) -> DataFrame:
                     t["rule"].alias("rule"))
 
 
+def first_rule(errors: DataFrame, rules: DataFrame) -> DataFrame:
+    """The deciding rule of each error under a caller's rule table: (error_id, execution_id, retry_class, rule_id).
+
+    A rule's conditions all have to hold, unset ones aside; the lowest priority decides, then the lowest rule_id.
+    Errors without a rule are RETRYABLE.  Rules are looked up by call and error code, each either set or unset.
+    """
+    none = F.lit(None).cast("string")
+    forms = F.array_distinct(F.array(*(F.struct(a.alias("api"), c.alias("code")) for a in (F.col("api"), none)
+                                       for c in (F.col("error_code"), none))))
+    asked = errors.select("error_id", "execution_id", "status_code", "message", F.explode(forms).alias("form"))
+    same = F.col("form.api").eqNullSafe(F.col("r.api")) & F.col("form.code").eqNullSafe(F.col("r.error_code"))
+    holds = lambda unset, test: F.col(unset).isNull() | F.coalesce(test, F.lit(False))
+    match = (F.col("r.rule_id").isNotNull() & holds("r.status_from", F.col("status_code") >= F.col("r.status_from"))
+             & holds("r.status_to", F.col("status_code") <= F.col("r.status_to"))
+             & holds("r.message_prefix", F.col("message").startswith(F.col("r.message_prefix"))))
+    decided = asked.join(rules.alias("r"), same, "left").groupBy("error_id", "execution_id").agg(
+        F.min(F.when(match, F.struct("r.priority", "r.rule_id", "r.retry_class"))).alias("rule"))
+    return decided.select("error_id", "execution_id", F.coalesce("rule.retry_class", F.lit("RETRYABLE")).alias("retry_class"),
+                          "rule.rule_id")
+
+
+def triage_with_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every service error labelled by the first matching rule of the caller's rule table."""
+    return first_rule(read_table(spark, folder, "api_errors"), read_table(spark, folder, "error_rules"))
+
+
 def api_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Service errors counted by call, error code and triage class."""
     e = read_table(spark, folder, "api_errors")
@@ -63,3 +89,14 @@ select api, error_code, case when rule in ('key_management', 'client_error') the
   retry_class, count(*) errors, count(distinct execution_id) executions, min(ts) first_ts, max(ts) last_ts
 from t group by all
 """
+
+TRIAGE_WITH_RULES_SQL = """
+select e.error_id, e.execution_id,
+  coalesce(first(r.retry_class order by r.priority, r.rule_id) filter (r.rule_id is not null), 'RETRYABLE') retry_class,
+  first(r.rule_id order by r.priority, r.rule_id) filter (r.rule_id is not null) rule_id
+from api_errors e left join error_rules r on (r.api is null or r.api = e.api)
+  and (r.error_code is null or r.error_code = e.error_code) and (r.status_from is null or e.status_code >= r.status_from)
+  and (r.status_to is null or e.status_code <= r.status_to)
+  and (r.message_prefix is null or starts_with(e.message, r.message_prefix))
+group by e.error_id, e.execution_id
+"""

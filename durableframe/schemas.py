@@ -28,6 +28,10 @@ TABLES = {
     "api_errors": (
         "error_id bigint, execution_id string, ts timestamp, api string, status_code int, "
         "error_code string, message string"),
+    "error_rules": (
+        "rule_id bigint, priority int, api string, status_from int, status_to int, error_code string, "
+        "message_prefix string, retry_class string"),
+    "callback_levels": "name string, limit_s bigint",
     "callback_requests": (
         "callback_id string, execution_id string, op_id string, name string, started_at timestamp, "
         "timeout_s bigint, heartbeat_s bigint"),

@@ -1,5 +1,6 @@
 """Reserving items under completion policies, and retrying blocks of steps, against plain models."""
 
+import datetime as dt
 import hashlib
 import json
 import math
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from durableframe.functions import json_complete
 from durableframe.operators import retry
-from durableframe.plans import retries, steps
+from durableframe.plans import callbacks, retries, steps
 from durableframe.sources.tables import read_table
 
 
@@ -60,6 +61,29 @@ def test_retry_block(spark, small):
         assert tuple(r)[2:] == ("FAILED" if failed else "SUCCEEDED", n, failed, ran, waited)
 
 
+def test_submit_and_await(spark, folder):
+    sha = lambda *x: hashlib.sha256(":".join(map(str, x)).encode()).hexdigest()
+    answers = {r.callback_id: r for r in callbacks.resolve_callbacks(spark, folder).collect()}
+    starts = {r.callback_id: r.started_at for r in read_table(spark, folder, "callback_requests").collect()}
+    as_of, got = dt.datetime(2026, 3, 20), callbacks.submit_and_await(spark, folder).collect()
+    assert {r.callback_id for r in got} == set(answers)
+    for r in got:
+        key, at, made, end = r.callback_id, starts[r.callback_id], 0, None
+        while at <= as_of and not end:
+            made += 1
+            if sha(key, made)[0] not in "0123456789":
+                end = "SUBMITTED"
+            elif made == 6:
+                end = "SUBMITTER_FAILED"
+            else:
+                at += dt.timedelta(seconds=max(1, math.floor(int(sha(0, key, made)[:8], 16) / 2 ** 32 * min(5 * 2 ** (made - 1), 60) + 0.5)))
+        a = answers[key]
+        status = a.status if end == "SUBMITTED" else end or "STARTED"
+        ended = at if status == "SUBMITTER_FAILED" else None if status == "STARTED" else max(at, a.resolved_at)
+        assert tuple(r) == (key, a.execution_id, status, made, at if end == "SUBMITTED" else None, ended,
+                            a.payload if status in ("SUCCEEDED", "FAILED") else None)
+
+
 def test_without_retries_every_failure_is_a_dead_letter(spark, small):
     routes = retries.plan_retries(spark, small, retry.NO_RETRY).select("route", "delay_s").distinct().collect()
     assert [tuple(r) for r in routes] == [("DEAD_LETTER", None)]

@@ -39,6 +39,8 @@ CASES = {
     "scoped_steps": (steps.scoped_steps, steps.SCOPED_STEPS_SQL),
     "parallel_branch_outcomes": (steps.parallel_branch_outcomes, steps.PARALLEL_BRANCH_OUTCOMES_SQL),
     "triage_api_errors": (triage.triage_api_errors, triage.TRIAGE_API_ERRORS_SQL),
+    "triage_with_rules": (triage.triage_with_rules, triage.TRIAGE_WITH_RULES_SQL),
+    "callback_sla_breaches": (callbacks.callback_sla_breaches, callbacks.CALLBACK_SLA_BREACHES_SQL),
     "api_error_summary": (triage.api_error_summary, triage.API_ERROR_SUMMARY_SQL),
     "match_invocations": (callbacks.match_invocations, callbacks.MATCH_INVOCATIONS_SQL),
     "invoke_outcome_report": (callbacks.invoke_outcome_report, callbacks.INVOKE_OUTCOME_REPORT_SQL),

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from durableframe.operators.traces import lifecycle_spans
+from durableframe.operators.traces import continuation_spans, lifecycle_spans, operation_spans
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -48,5 +48,26 @@ def test_two_invocations(spark):
     assert (wait1.name, wait1.status, wait1.ended_at, wait1.link_span_id) == (
         "wait", "PENDING", _t(6).replace(tzinfo=None), None)
     wait2 = by[("r2", "OPERATION", "w", None)]
-    assert (wait2.status, wait2.link_span_id) == ("SUCCEEDED", wait1.span_id)
+    assert (wait2.status, wait2.link_span_id) == ("SUCCEEDED", wait1.span_id) and wait2.span_id != wait1.span_id
     assert ("r2", "OPERATION", "s", None) not in by
+
+
+def test_continued_operations(spark):
+    # Hooks made up for the test: (request, seq, hook, operation, status, replayed).
+    hooks = [("r1", 1, "operation_start", "open", None, False), ("r1", 2, "operation_start", "done", None, False),
+             ("r1", 3, "operation_end", "done", None, False), ("r1", 4, "operation_start", "late", None, False),
+             ("r1", 5, "operation_end", "open", "PENDING", False), ("r1", 6, "invocation_end", None, None, False),
+             ("r2", 7, "operation_start", "open", None, True), ("r2", 8, "operation_start", "done", None, True),
+             ("r2", 9, "operation_end", "late", "FAILED", False), ("r2", 10, "invocation_end", None, None, False),
+             ("r3", 11, "operation_start", "open", None, True), ("r3", 12, "operation_end", "open", None, False)]
+    df = spark.createDataFrame([("e", r, s, _t(s), h, o, None, None, "STEP", "Step", None, st, rep, None) for r, s, h, o, st, rep in hooks],
+                               "execution_id string, request_id string, seq long, ts timestamp, hook string, op_id string, parent_id string, "
+                               "name string, type string, sub_type string, attempt int, status string, is_replay boolean, trace_header string")
+    at = lambda s: _t(s).replace(tzinfo=None)
+    spans = continuation_spans(df).collect()
+    assert {(s.request_id, s.op_id): (s.started_at, s.ended_at, s.status) for s in spans} == {
+        ("r2", "open"): (at(7), at(10), "PENDING"), ("r2", "late"): (at(4), at(9), "FAILED"), ("r3", "open"): (at(11), at(12), None)}
+    first = {s.op_id: s for s in operation_spans(df).collect()}
+    assert first["done"].status is None and first["late"].status == "PENDING"
+    assert all(s.linked_span_id == first[s.op_id].span_id for s in spans)
+    assert len({s.span_id for s in spans} | {s.span_id for s in first.values()}) == 6

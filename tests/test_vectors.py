@@ -140,18 +140,3 @@ def test_drift_null_names_and_types(spark):
             ("r2", "e", 7, "c", "y", "WAIT", "Wait", "START"), ("r2", "e", 8, "d", "z", "WAIT", "Wait", "START")]
     got = {r.op_id: (r.kind, r.recorded, r.current) for r in L.detect_drift(_ledger(spark, rows)).collect()}
     assert got == {"a": ("NAME", None, "now-named"), "b": ("NAME", "x", None), "d": ("TYPE", "STEP", "WAIT")}
-
-
-def test_submit_and_await(spark):
-    # Requests and signals made up for the test.
-    req = spark.createDataFrame(
-        [("ok", "e", _ts(0), 600, None, "SUCCEEDED"), ("submit-failed", "e", _ts(0), 600, None, "FAILED"),
-         ("late", "e", _ts(0), 60, None, "SUCCEEDED")],
-        "callback_id string, execution_id string, started_at timestamp, timeout_s long, heartbeat_s long, "
-        "submit_status string")
-    sig = spark.createDataFrame(
-        [("ok", 1, _ts(5), "SUCCESS", "done"), ("submit-failed", 2, _ts(1), "SUCCESS", "ignored"),
-         ("late", 3, _ts(5), "SUCCESS", "too late")],
-        "callback_id string, seq long, ts timestamp, kind string, payload string")
-    got = {r.callback_id: (r.status, r.payload) for r in C.submit_and_await(req, sig, F.lit(_ts(30))).collect()}
-    assert got == {"ok": ("SUCCEEDED", "done"), "submit-failed": ("SUBMITTER_FAILED", None), "late": ("TIMED_OUT", None)}
