@@ -5,33 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-#: Largest per-group limit for which Spark limits each group map-side (its default threshold).
-GROUP_LIMIT_THRESHOLD = 1000
-
-
 def top_k_per_group(df: DataFrame, group: str, order: list[str], k: Column, rank_col: str = "rank",
                     salts: int = 64) -> DataFrame:
     """The ``k`` first rows of each group by ``order`` (ascending, unique), with their 1-based rank.
 
-    The largest ``k`` is computed first (one number).  When it is small, ``row_number() <= k_max``
-    lets Spark keep at most ``k_max`` rows per group in every map task before the shuffle
-    (a partial window group limit), so a hot group sends only ``k_max`` rows per task; the exact
-    per-group ``k`` is applied after ranking.  Larger limits use :func:`salted_top_k`.
-    """
-    k_max = df.select(k.alias("_k")).agg(F.max("_k")).first()[0]
-    if k_max is None or k_max <= 0:
-        return df.withColumn(rank_col, F.lit(None).cast("int")).limit(0)
-    if k_max > GROUP_LIMIT_THRESHOLD:
-        return salted_top_k(df, group, order, k, rank_col, salts)
-    w = Window.partitionBy(group).orderBy(*order)
-    return (df.withColumn("_k", k).withColumn(rank_col, F.row_number().over(w))
-            .filter(F.col(rank_col) <= F.lit(int(k_max))).filter(F.col(rank_col) <= F.col("_k")).drop("_k"))
-
-
-def salted_top_k(df: DataFrame, group: str, order: list[str], k: Column, rank_col: str = "rank",
-                 salts: int = 64) -> DataFrame:
-    """The ``k`` first rows of each group by ``order`` (ascending, unique), with their 1-based rank.
-
     Stage one ranks within ``(group, salt)`` buckets and keeps each bucket's first ``k`` rows;
     stage two ranks the survivors of a group, at most ``k * salts`` rows.  ``k`` is a Column,
     so each group may have its own limit.

@@ -86,7 +86,7 @@ def race_completion(spark: SparkSession, folder: str, bucket_seconds: int = 1) -
     with_rows = raw.select("batch_id").distinct()
     finished = raw.filter(F.col("outcome").isNotNull())
     # Items with an outcome but no finish time are walked last (nulls last), in idx order.
-    chunk = F.coalesce(time_chunk("finished_at", bucket_seconds), F.lit(LAST_CHUNK))
+    chunk = F.coalesce(time_chunk("finished_at", bucket_seconds), F.lit(LAST_CHUNK) + idx_chunk())
     items = distinct_items(finished, chunk)
     items = items.join(batches.select("batch_id"), "batch_id", "left_semi")
     prepared = prepare_items(items, ["finished_at", "idx"], F.col("_chunk"), F.col("outcome.status"))

@@ -64,11 +64,10 @@ def clean_run_logs(spark: SparkSession, folder: str) -> DataFrame:
     occurrence k; requests are ordered by their first line, then request ID.
     """
     logs = unified_logs(spark, folder)
-    # A request's first line and the occurrence numbers share one partitioning by request.
-    request = Window.partitionBy("execution_id", "request_id")
+    firsts = logs.groupBy(F.col("execution_id").alias("_e"), F.col("request_id").alias("_r")).agg(F.min("ts").alias("_req_first"))
+    same_request = F.col("execution_id").eqNullSafe(F.col("_e")) & F.col("request_id").eqNullSafe(F.col("_r"))
     occ = Window.partitionBy("execution_id", "request_id", "message").orderBy(*LOG_COLUMNS)
-    ctx = (logs.withColumn("_req_first", F.min("ts").over(request))
-           .filter(F.col("operation_id").isNull())
+    ctx = (logs.filter(F.col("operation_id").isNull()).join(firsts, same_request).drop("_e", "_r")
            .withColumn("_k", F.row_number().over(occ))
            .withColumn("_x", F.coalesce(F.col("execution_id"), F.lit("\u0000"))))
     # The owning request of occurrence k is a partial aggregate, so a message repeated by every

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from durableframe.operators import callbacks as C
 from durableframe.operators.completion import builtin_rule, prepare_items, quorum_rule, walk_batches
-from durableframe.streaming.keyed import resolve_one
-from walk_model import walk
+from walk_model import resolve_one, walk
 
 
 def _random_batches(seed, n=300):

@@ -50,3 +50,39 @@ def walk(statuses, min_successful=None, max_failures=None, fraction=None, invali
             rest = total - i - 1
             return labels + ["SKIPPED"] * rest, dict(succeeded=s, failed=f, skipped=rest, pending=0), reason, stop
     return labels, dict(succeeded=s, failed=f, skipped=0, pending=0), None, total - 1
+
+
+def resolve_one(request: dict, signals: list[dict], as_of_us: int) -> tuple:
+    """Resolve one callback from its request and signals (dicts with micro-second times).
+
+    Signals apply in (ts, seq) order between the start and ``as_of``; a signal after the
+    deadline in force ends the walk; a heartbeat moves the deadline; SUCCESS or FAILURE decides.
+    """
+    start = request["started_us"]
+    timeout = request["timeout_s"]
+    gap = request["heartbeat_s"]
+
+    def deadline(beat):
+        limits = []
+        if timeout is not None:
+            limits.append(start + timeout * 1_000_000)
+        if gap is not None:
+            limits.append(beat + gap * 1_000_000)
+        return min(limits) if limits else None
+
+    beat = start
+    for s in sorted(signals, key=lambda x: (x["ts_us"], x["seq"])):
+        if s["ts_us"] < start or s["ts_us"] > as_of_us:
+            continue
+        d = deadline(beat)
+        if d is not None and s["ts_us"] > d:
+            break
+        if s["kind"] == "HEARTBEAT":
+            beat = s["ts_us"]
+        elif s["kind"] in ("SUCCESS", "FAILURE"):
+            status = "SUCCEEDED" if s["kind"] == "SUCCESS" else "FAILED"
+            return status, s["ts_us"], s["seq"], s["payload"], deadline(beat)
+    d = deadline(beat)
+    if d is not None and d < as_of_us:
+        return "TIMED_OUT", d, None, None, d
+    return "STARTED", None, None, None, d
