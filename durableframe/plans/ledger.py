@@ -12,8 +12,12 @@ from ..sources.tables import read_table
 
 
 def updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger updates, one row per seq (repeated rows are identical copies)."""
-    return read_table(spark, folder, "op_updates").dropDuplicates(["seq"])
+    """Ledger updates, one row per seq (repeated rows are identical copies).
+
+    Copies share their operation, so rows are dealt by operation once, for this step and the folds after it.
+    """
+    return (read_table(spark, folder, "op_updates").repartition("execution_id", "op_id")
+            .dropDuplicates(["execution_id", "op_id", "seq"]))
 
 
 def current_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,3 +49,9 @@ def test_same_rows_for_any_partitioning(spark, small, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_current_state_shuffles_once(spark, small):
+    from durableframe.plans import ledger
+    plan = ledger.current_state(spark, small)._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1
