@@ -22,7 +22,7 @@ from .encoding import per_text
 
 GROUP = 8
 #: Suffixes with equal first words that are compared at once; longer runs go on with the last few of them.
-RUN_ROWS = 50_000
+RUN_ROWS = 20_000
 #: Suffixes at each border of a task that are compared again with those of the next task.
 BORDER_ROWS = 64
 SUFFIX = T.StructType([T.StructField("head", T.LongType()), T.StructField("at", T.LongType()),
@@ -162,12 +162,18 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .filter("doc is not null").select("doc", "s.*").write.option("compression", "zstd").parquet(path)
     order = ["head", "right", "doc", "at"]
     schema = "doc long, head long, at long, left binary, right binary, start long, end long"
-    compared = materialize(spark.read.parquet(path).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = spark.read.parquet(path)
+    # Suffixes with equal first words meet in one task, but for very long runs, which are split in suffix order.  There
+    # is at most one such run per RUN_ROWS suffixes, which bounds what is broadcast.
+    long_runs = F.broadcast(rows.groupBy("head").count().filter(F.col("count") > RUN_ROWS).select("head"))
+    whole = rows.join(long_runs, "head", "left_anti").repartition("head").sortWithinPartitions(*order) \
+        .mapInArrow(lambda b: _neighbours(b, min_words, False), schema)
+    compared = materialize(rows.join(long_runs, "head", "left_semi").repartitionByRange(*order).sortWithinPartitions(*order)
                            .mapInArrow(lambda b: _neighbours(b, min_words, True), schema), "suffix-matches")
     # A few suffixes per task lie at its borders; they are compared with those of the next task.
     borders = compared.filter("head is not null").select("doc", "head", "at", "left", "right") \
         .repartition("head").sortWithinPartitions(*order).mapInArrow(lambda b: _neighbours(b, min_words, False), schema)
-    spans = compared.filter("start is not null").union(borders).select("doc", "start", "end").distinct()
+    spans = whole.union(compared.filter("start is not null")).union(borders).select("doc", "start", "end").distinct()
     earlier = Window.partitionBy("doc").orderBy("start", "end")
     new = F.col("start") > F.coalesce(F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     merged = spans.withColumn("new", new.cast("int")).withColumn("part", F.sum("new").over(earlier)) \

@@ -91,7 +91,9 @@ def test_components_of_chains_stars_and_rings(spark):
     assert got == {**{i: 0 for i in range(1, 51)}, **{i: 100 for i in range(101, 160)}, 201: 200, 202: 200}
 
 
-def test_shared_passages_match_brute_force(docs):
+@pytest.mark.parametrize("run_rows", [20_000, 4])
+def test_shared_passages_match_brute_force(docs, monkeypatch, run_rows):
+    monkeypatch.setattr(repeats, "RUN_ROWS", run_rows)
     long, cut = prose(7, 80), prose(8, 49)
     rows = [*ODD, *((i, f"{prose(i, 30 + i)} {long} {prose(50 + i, 20)}") for i in range(1, 9)),
             (20, f"{prose(20, 40)} {cut} x"), (21, f"{cut} y {prose(21, 70)}"), (22, " ".join(long.split()[10:70])),
