@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from ..functions import json_integral, json_string, json_value
+from ..functions import add_seconds, json_integral, json_string, json_value
 from ..sources.tables import read_table
 
 #: Default condition policy: 60 attempts, 5 s initial delay growing by 1.5 up to 300 s.
@@ -55,10 +57,10 @@ def iterate_until(spark: SparkSession, folder: str, max_attempts: int = MAX_ATTE
 def poll_offsets(max_attempts: int = MAX_ATTEMPTS) -> Column:
     """Seconds from the start to poll k (k = 1..n): the sum of the earlier delays, as an array.
 
-    Some sums fall between microseconds; poll times are rounded to the nearest microsecond.
+    Delays are whole seconds, halves rounded up: 5, 8, 11, 17 and so on.
     """
-    delays = [min(INITIAL_S * RATE ** (j - 1), CAP_S) for j in range(1, max_attempts + 1)]
-    offsets, total = [], 0.0
+    delays = [math.floor(min(INITIAL_S * RATE ** (j - 1), CAP_S) + 0.5) for j in range(1, max_attempts + 1)]
+    offsets, total = [], 0
     for d in delays:
         offsets.append(total)
         total += d
@@ -110,8 +112,7 @@ def poll_until(spark: SparkSession, folder: str, max_attempts: int = MAX_ATTEMPT
     polls = req.select("execution_id", "op_id", "target_id", "threshold", "started_at",
                        F.posexplode(poll_offsets(max_attempts)).alias("k", "offset"))
     polls = polls.select("execution_id", "op_id", "target_id", "threshold", (F.col("k") + 1).alias("poll"),
-                         F.timestamp_micros(F.unix_micros("started_at") + F.round(F.col("offset") * 1_000_000).cast("long"))
-                         .alias("t"))
+                         add_seconds(F.col("started_at"), F.col("offset")).alias("t"))
     latest = latest_as_of(polls, obs, "target_id")
     meets = (F.col("latest.state") == "DONE") | F.coalesce(F.col("latest.value") >= F.col("threshold"), F.lit(False))
     hit = (latest.filter(F.coalesce(meets, F.lit(False))).groupBy("execution_id", "op_id")
@@ -145,7 +146,7 @@ from q where threshold is not null
 """
 
 POLL_UNTIL_SQL = "with " + _REQUESTS + """,
-d as (select k, least(5 * pow(1.5, k - 1), 300) d from range(1, 61) t(k)),
+d as (select k, floor(least(5 * pow(1.5, k - 1), 300) + 0.5) d from range(1, 61) t(k)),
 o as (select k, coalesce(sum(d) over (order by k rows between unbounded preceding and 1 preceding), 0) off from d),
 obs as (select distinct on (seq) * from observations),
 p as (select q.*, o.k poll, make_timestamptz(epoch_us(q.started_at) + round(o.off * 1000000)::bigint) t

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions import FAILED_LIKE, seconds_between, utc_ts
 from ..operators import history as H
@@ -135,51 +135,86 @@ def error_report(spark: SparkSession, folder: str) -> DataFrame:
         F.min("message").alias("sample_message"))
 
 
-def operation_tree(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Depth, path, root and descendant count of every operation in its execution's context tree.
+def _tree(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """Every operation with its type, parent, path from its topmost ancestor, and whether that one is an orphan.
 
-    Ancestors are climbed one level per round.  Each climbing row carries its current ancestor
-    and that ancestor's parent, so a round is a single join on ``(execution_id, op_id)`` that
-    also tells whether the parent exists.  Rounds end when no row climbs; each round's frontier
-    is written under ``work`` (a new folder under the checkpoint folder by default), so a round
-    never recomputes earlier ones and the plan stays short however deep the trees are.
+    Only operations that others name as their parent are climbed, one level per round, each round written under
+    ``work``; every other operation then takes its parent's path in a single join.  On a cycle the climb stops before
+    an operation would repeat.
     """
-    work = work or scratch_path(spark, "operation-tree")
-    # The node table is read by every level; write it once instead of refolding the history.
-    fold_operations(spark, folder).select("execution_id", "op_id", "parent_id").write.mode("overwrite").parquet(
-        f"{work}/nodes")
-    ops = spark.read.parquet(f"{work}/nodes")
-    nodes = ops.select("execution_id", F.col("op_id").alias("_next"), F.col("parent_id").alias("_next_parent"),
-                       F.lit(True).alias("_known"))
-    state = ops.select("execution_id", "op_id", F.col("op_id").alias("cur"), F.col("parent_id").alias("_next"),
-                       F.array(F.col("op_id")).alias("path"))
-    done_parts, level = [], 0
-    while True:
+    fold_operations(spark, folder).select("execution_id", "op_id", "parent_id", "type").write.mode("overwrite").parquet(
+        f"{work}/operations")
+    ops = spark.read.parquet(f"{work}/operations")
+    named = ops.select("execution_id", F.col("parent_id").alias("op_id")).filter(F.col("op_id").isNotNull()).distinct()
+    ops.join(named, ["execution_id", "op_id"], "left_semi").write.mode("overwrite").parquet(f"{work}/parents")
+    parents = spark.read.parquet(f"{work}/parents")
+    above = parents.select("execution_id", F.col("op_id").alias("_next"), F.col("parent_id").alias("_next_parent"),
+                           F.lit(True).alias("_known"))
+    state = parents.select("execution_id", "op_id", F.col("parent_id").alias("_next"), F.array("op_id").alias("path"))
+    done, level = None, 0
+    while done is None or not state.isEmpty():
         level += 1
-        step = state.join(nodes, ["execution_id", "_next"], "left")
         known = F.coalesce(F.col("_known"), F.lit(False))
-        cycle = F.coalesce(F.array_contains(F.col("path"), F.col("_next")), F.lit(False))
-        climbs = F.col("_next").isNotNull() & known & ~cycle
-        step = step.select("execution_id", "op_id", "cur", "_next", "_next_parent", "path",
-                           climbs.alias("_climbs"), (F.col("_next").isNotNull() & ~known).alias("orphan"))
-        path = f"{work}/level={level}"
-        step.write.mode("overwrite").parquet(path)
-        step = spark.read.parquet(path)
-        done_parts.append(step.filter(~F.col("_climbs")).select(
-            "execution_id", "op_id", F.col("cur").alias("root_id"), "path", "orphan"))
-        state = step.filter("_climbs").select(
-            "execution_id", "op_id", F.col("_next").alias("cur"), F.col("_next_parent").alias("_next"),
-            F.concat(F.array(F.col("_next")), F.col("path")).alias("path"))
-        if step.filter("_climbs").isEmpty():
-            break
-    done = done_parts[0]
-    for part in done_parts[1:]:
-        done = done.unionByName(part)
-    ancestors = done.select("execution_id", F.explode(F.slice("path", 1, F.size("path") - 1)).alias("op_id"))
+        repeats = F.coalesce(F.array_contains("path", F.col("_next")), F.lit(False))
+        state.join(above, ["execution_id", "_next"], "left").select(
+            "execution_id", "op_id", "_next", "_next_parent", "path", (known & ~repeats).alias("_climbs"),
+            (F.col("_next").isNotNull() & ~known).alias("orphan")).write.mode("overwrite").parquet(f"{work}/level={level}")
+        step = spark.read.parquet(f"{work}/level={level}")
+        top = step.filter(~F.col("_climbs")).select("execution_id", F.col("op_id").alias("parent_id"),
+                                                    F.col("path").alias("_above"), F.col("orphan").alias("_orphan"))
+        done = top if done is None else done.unionByName(top)
+        state = step.filter("_climbs").select("execution_id", "op_id", F.col("_next_parent").alias("_next"),
+                                              F.concat(F.array("_next"), F.col("path")).alias("path"))
+    # An operation on a cycle is itself above its parent: its path starts after that place.
+    start = F.array_position("_above", F.col("op_id")).cast("int") + 1
+    path = F.concat(F.coalesce(F.slice("_above", start, F.size("_above")), F.array().cast("array<string>")), F.array("op_id"))
+    return ops.join(done, ["execution_id", "parent_id"], "left").select(
+        "execution_id", "op_id", "parent_id", "type", path.alias("path"),
+        F.coalesce("_orphan", F.col("parent_id").isNotNull()).alias("orphan"))
+
+
+def operation_tree(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Depth, path, root and descendant count of every operation in its execution's context tree.
+
+    Intermediate tables go to ``work`` (a new folder under the checkpoint folder by default).
+    """
+    tree = _tree(spark, folder, work or scratch_path(spark, "operation-tree"))
+    ancestors = tree.select("execution_id", F.explode(F.slice("path", 1, F.size("path") - 1)).alias("op_id"))
     desc = ancestors.groupBy("execution_id", "op_id").agg(F.count(F.lit(1)).alias("descendants"))
-    return (done.join(desc, ["execution_id", "op_id"], "left").select(
-        "execution_id", "op_id", (F.size("path") - 1).cast("int").alias("depth"), "root_id", "path",
-        F.coalesce(F.col("descendants"), F.lit(0)).cast("long").alias("descendants"), "orphan"))
+    return tree.join(desc, ["execution_id", "op_id"], "left").select(
+        "execution_id", "op_id", (F.size("path") - 1).cast("int").alias("depth"), F.col("path")[0].alias("root_id"), "path",
+        F.coalesce(F.col("descendants"), F.lit(0)).cast("long").alias("descendants"), "orphan")
+
+
+def function_name(execution_id: str = "execution_id") -> F.Column:
+    """Function that an execution ID names: the part after its first ``:function:``, up to the next colon."""
+    return F.substring_index(F.get(F.split(execution_id, ":function:", 2), F.lit(1)), ":", 1)
+
+
+def operation_tree_depth_report(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Operations, executions and fan-out of contexts per function and depth, to find runaway nesting.
+
+    The fan-out of a context is the number of operations that name it as their parent.  Its 95th percentile comes from
+    a histogram, so no task holds the contexts of a whole function.
+    """
+    tree = _tree(spark, folder, work or scratch_path(spark, "operation-tree"))
+    children = (tree.filter(F.col("parent_id").isNotNull()).groupBy("execution_id", F.col("parent_id").alias("op_id"))
+                .agg(F.count(F.lit(1)).alias("_children")))
+    fan_out = F.when(F.col("type") == "CONTEXT", F.coalesce("_children", F.lit(0)))
+    ops = tree.join(children, ["execution_id", "op_id"], "left").select(
+        function_name().alias("function"), (F.size("path") - 1).cast("int").alias("depth"), "execution_id",
+        fan_out.cast("long").alias("_fan_out"))
+    report = ops.groupBy("function", "depth").agg(
+        F.count(F.lit(1)).alias("operations"), F.countDistinct("execution_id").alias("executions"),
+        F.count("_fan_out").alias("contexts"), F.avg("_fan_out").alias("mean_fan_out"), F.max("_fan_out").alias("max_fan_out"))
+    level = Window.partitionBy("function", "depth")
+    up_to = F.sum("_n").over(level.orderBy("_fan_out"))
+    p95 = (ops.filter(F.col("_fan_out").isNotNull()).groupBy("function", "depth", "_fan_out").agg(F.count(F.lit(1)).alias("_n"))
+           .withColumn("_reached", up_to * 100 >= F.sum("_n").over(level) * 95).filter("_reached")
+           .groupBy(F.col("function").alias("_function"), F.col("depth").alias("_depth")).agg(F.min("_fan_out").alias("p95_fan_out")))
+    same = F.col("function").eqNullSafe(F.col("_function")) & (F.col("depth") == F.col("_depth"))
+    return report.join(p95, same, "left").select("function", "depth", "operations", "executions", "contexts",
+                                                 "mean_fan_out", "p95_fan_out", "max_fan_out")
 
 
 VALID_STATUSES = {
@@ -493,3 +528,16 @@ select execution_id, op_id, (len(f.path) - 1)::int depth, f.cur root_id, f.path,
   f.orphan orphan
 from fin left join dc using (execution_id, op_id)
 """
+
+_FUNCTION = """case when contains(execution_id, ':function:')
+  then split_part(substr(execution_id, strpos(execution_id, ':function:') + 10), ':', 1) end"""
+
+OPERATION_TREE_DEPTH_REPORT_SQL = "with recursive t as (" + OPERATION_TREE_SQL + "), " + _OPS + """,
+c as (select execution_id, parent_id op_id, count(*) n from ops where parent_id is not null group by all),
+x as (select """ + _FUNCTION + """ "function", depth, execution_id,
+        case when type = 'CONTEXT' then coalesce(n, 0) end fan_out
+      from t join ops using (execution_id, op_id) left join c using (execution_id, op_id))
+select "function", depth, count(*) operations, count(distinct execution_id) executions, count(fan_out) contexts,
+  avg(fan_out) mean_fan_out, quantile_disc(fan_out, 0.95) p95_fan_out, max(fan_out) max_fan_out
+from x group by all
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from durableframe.plans import (batches, callbacks, conditions, history, ledger, payloads, retries, snapshots, steps,
-                                traces, triage)
+                                timing, traces, triage)
 from oracle import assert_same, duck
 
 CASES = {
@@ -63,6 +63,9 @@ CASES = {
     "snapshot_operation_report": (snapshots.snapshot_operation_report, snapshots.SNAPSHOT_OPERATION_REPORT_SQL),
     "envelope_page_check": (snapshots.envelope_page_check, snapshots.ENVELOPE_PAGE_CHECK_SQL),
     "operation_tree": (history.operation_tree, history.OPERATION_TREE_SQL),
+    "operation_tree_depth_report": (history.operation_tree_depth_report, history.OPERATION_TREE_DEPTH_REPORT_SQL),
+    "execution_time_breakdown": (timing.execution_time_breakdown, timing.EXECUTION_TIME_BREAKDOWN_SQL),
+    "executions_in_flight": (timing.executions_in_flight, timing.EXECUTIONS_IN_FLIGHT_SQL),
     "wait_for_callback_outcomes": (callbacks.wait_for_callback_outcomes, callbacks.WAIT_FOR_CALLBACK_OUTCOMES_SQL),
     "write_ledger": (ledger.write_ledger, ledger.WRITE_LEDGER_SQL),
     "replay_overhead": (traces.replay_overhead, traces.REPLAY_OVERHEAD_SQL),
