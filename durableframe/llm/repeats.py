@@ -21,10 +21,8 @@ from ..session import materialize, scratch_path, ship_package
 from .encoding import per_text
 
 GROUP = 8
-#: Suffixes with equal first words that are compared at once; longer runs go on with the last few of them.
+#: Suffixes with equal first words that one task compares; longer runs are spread over all tasks.
 RUN_ROWS = 20_000
-#: Suffixes at each border of a task that are compared again with those of the next task.
-BORDER_ROWS = 64
 SUFFIX = T.StructType([T.StructField("head", T.LongType()), T.StructField("at", T.LongType()),
                        T.StructField("left", T.BinaryType()), T.StructField("right", T.BinaryType())])
 
@@ -107,42 +105,43 @@ def _matches(rows: pa.Table, min_words: int) -> list[np.ndarray]:
     return found
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], min_words: int, edges: bool) -> Iterator[pa.RecordBatch]:
-    """Matches among sorted suffixes; with ``edges``, also the first and last rows, whose runs other tasks may continue."""
-    none = {"start": pa.int64(), "end": pa.int64()}
+def _neighbours(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Matches among sorted suffixes; a run with equal first words may continue in the next batch."""
 
     def matched(rows: pa.Table) -> pa.RecordBatch:
         found = _matches(rows, min_words)
-        doc, start, end = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.empty((3, 0), "i8")
-        empty = {c: pa.nulls(len(doc), rows.schema.field(c).type) for c in ("head", "at", "left", "right")}
-        return pa.RecordBatch.from_pydict({"doc": pa.array(doc), **empty, "start": pa.array(start), "end": pa.array(end)})
+        spans = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.empty((3, 0), "i8")
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in spans], ["doc", "start", "end"])
 
-    def border(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        for batch in rows.combine_chunks().to_batches():
-            yield pa.RecordBatch.from_pydict({**{c: batch[c] for c in ("doc", "head", "at", "left", "right")},
-                                              **{c: pa.nulls(len(batch), k) for c, k in none.items()}})
-
-    held, first = None, True
+    held = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         held = pa.concat_tables([held, rows]) if held else rows
-        if not len(held):
-            continue
-        if first and edges:
-            yield from border(held.slice(0, BORDER_ROWS))
-            first = False
-        head = held["head"].to_numpy()
-        done = int(np.searchsorted(head, head[-1]))
-        if done:
-            yield matched(held.slice(0, done))
-            held = held.slice(done)
-        elif len(held) > RUN_ROWS:
-            yield matched(held)
-            held = held.slice(len(held) - BORDER_ROWS)
+        if len(held):
+            head = held["head"].to_numpy()
+            done = int(np.searchsorted(head, head[-1]))
+            if done:
+                yield matched(held.slice(0, done))
+                held = held.slice(done)
     if held and len(held):
         yield matched(held)
-        if edges:
-            yield from border(held.slice(max(len(held) - BORDER_ROWS, 0)))
+
+
+def _spread(rows: DataFrame, min_words: int) -> DataFrame:
+    """Matches in very long runs: every passage around a suffix is looked up among those of the whole run.
+
+    Passages are counted by hash, which combines before the shuffle, so it does not matter how often one occurs.
+    """
+    first = F.greatest(F.lit(min_words) - (F.length("right") / 2).cast("int"), F.lit(0))
+    last = (F.length("left") / 2).cast("int")
+    passages = rows.filter(first <= last).select("doc", "at", "head", "left", "right", F.explode(F.sequence(first, last)).alias("k")) \
+        .select("doc", "at", "k", F.xxhash64("head", "k", F.expr("substring(`left`, 1, 2 * k)"),
+                                             F.expr(f"substring(`right`, 1, 2 * ({min_words} - k))")).alias("passage"))
+    shared = materialize(passages.groupBy("passage").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
+                         .filter("low < high").select("passage"), "long-run-passages")
+    # All passages of a suffix hold its start, so together they are one span.
+    return passages.join(shared, "passage", "left_semi").groupBy("doc", "at").agg(
+        (F.col("at") - F.max("k")).alias("start"), (F.col("at") - F.min("k") + min_words).alias("end")).drop("at")
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
@@ -160,20 +159,11 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kept = per_text(lambda x: suffixes(x, min_words), T.ArrayType(SUFFIX))
     docs.select(F.col(id_col).cast("long").alias("doc"), F.explode(kept(F.col(text_col))).alias("s")) \
         .filter("doc is not null").select("doc", "s.*").write.option("compression", "zstd").parquet(path)
-    order = ["head", "right", "doc", "at"]
-    schema = "doc long, head long, at long, left binary, right binary, start long, end long"
     rows = spark.read.parquet(path)
-    # Suffixes with equal first words meet in one task, but for very long runs, which are split in suffix order.  There
-    # is at most one such run per RUN_ROWS suffixes, which bounds what is broadcast.
-    long_runs = F.broadcast(rows.groupBy("head").count().filter(F.col("count") > RUN_ROWS).select("head"))
-    whole = rows.join(long_runs, "head", "left_anti").repartition("head").sortWithinPartitions(*order) \
-        .mapInArrow(lambda b: _neighbours(b, min_words, False), schema)
-    compared = materialize(rows.join(long_runs, "head", "left_semi").repartitionByRange(*order).sortWithinPartitions(*order)
-                           .mapInArrow(lambda b: _neighbours(b, min_words, True), schema), "suffix-matches")
-    # A few suffixes per task lie at its borders; they are compared with those of the next task.
-    borders = compared.filter("head is not null").select("doc", "head", "at", "left", "right") \
-        .repartition("head").sortWithinPartitions(*order).mapInArrow(lambda b: _neighbours(b, min_words, False), schema)
-    spans = whole.union(compared.filter("start is not null")).union(borders).select("doc", "start", "end").distinct()
+    long_runs = materialize(rows.groupBy("head").count().filter(F.col("count") > RUN_ROWS).select("head"), "long-runs")
+    near = rows.join(long_runs, "head", "left_anti").repartition("head").sortWithinPartitions("head", "right", "doc", "at") \
+        .mapInArrow(lambda batches: _neighbours(batches, min_words), "doc long, start long, end long")
+    spans = near.union(_spread(rows.join(long_runs, "head", "left_semi"), min_words)).distinct()
     earlier = Window.partitionBy("doc").orderBy("start", "end")
     new = F.col("start") > F.coalesce(F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     merged = spans.withColumn("new", new.cast("int")).withColumn("part", F.sum("new").over(earlier)) \

@@ -91,7 +91,7 @@ def test_components_of_chains_stars_and_rings(spark):
     assert got == {**{i: 0 for i in range(1, 51)}, **{i: 100 for i in range(101, 160)}, 201: 200, 202: 200}
 
 
-@pytest.mark.parametrize("run_rows", [20_000, 4])
+@pytest.mark.parametrize("run_rows", [20_000, 4, 1])
 def test_shared_passages_match_brute_force(docs, monkeypatch, run_rows):
     monkeypatch.setattr(repeats, "RUN_ROWS", run_rows)
     long, cut = prose(7, 80), prose(8, 49)
