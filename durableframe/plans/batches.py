@@ -8,7 +8,7 @@ from ..functions import utc_ts
 from ..operators.completion import (CompletionRule, INVALID, builtin_rule, prepare_items, quorum_rule,
                                     walk_batches)
 from ..operators.topk import top_k_per_group
-from ..operators.items import DEFAULT_CHUNK, distinct_items, idx_chunk, time_chunk
+from ..operators.items import DEFAULT_CHUNK, distinct_finished_items, distinct_items, idx_chunk
 from ..sources.tables import read_table
 
 
@@ -75,7 +75,7 @@ def run_map_batches_job(spark: SparkSession, folder: str, out: str, chunk_size:
     return paths
 
 
-def race_completion(spark: SparkSession, folder: str, bucket_seconds: int = 1) -> DataFrame:
+def race_completion(spark: SparkSession, folder: str) -> DataFrame:
     """Replay an observed race: each map batch's policy applied to its finished items in finishing order.
 
     Items are walked by ``(finished_at, idx)``; unfinished items take no part and are not
@@ -85,10 +85,7 @@ def race_completion(spark: SparkSession, folder: str, bucket_seconds: int = 1) -
     raw = read_table(spark, folder, "work_items")
     with_rows = raw.select("batch_id").distinct()
     finished = raw.filter(F.col("outcome").isNotNull())
-    # Items with an outcome but no finish time are walked last (nulls last), in idx order.
-    chunk = F.coalesce(time_chunk("finished_at", bucket_seconds), F.lit(LAST_CHUNK) + idx_chunk())
-    items = distinct_items(finished, chunk)
-    items = items.join(batches.select("batch_id"), "batch_id", "left_semi")
+    items = distinct_finished_items(finished.join(batches.select("batch_id"), "batch_id", "left_semi"))
     prepared = prepare_items(items, ["finished_at", "idx"], F.col("_chunk"), F.col("outcome.status"))
     cfg = batches.join(with_rows, "batch_id", "left_semi")
     walk = walk_batches(prepared, builtin_rule(None), config=cfg)

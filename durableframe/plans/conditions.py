@@ -67,7 +67,7 @@ def poll_offsets(max_attempts: int = MAX_ATTEMPTS) -> Column:
     return F.array(*[F.lit(o) for o in offsets])
 
 
-def latest_as_of(probes: DataFrame, observations: DataFrame, key: str, bucket_seconds: int = 3600) -> DataFrame:
+def latest_as_of(probes: DataFrame, observations: DataFrame, key: str, bucket_seconds: int = 60) -> DataFrame:
     """For each probe row (``key``, time ``t``), the latest observation with ``ts <= t``.
 
     An as-of join without a range join and without putting a whole key in one task:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from durableframe.operators.completion import builtin_rule, prepare_items, walk_batches
+from durableframe.operators.items import distinct_finished_items
 from durableframe.plans import batches as B
 from walk_model import walk
 
@@ -120,3 +121,23 @@ def test_completion_scenarios(spark, chunk):
     for b, (_, _, _, _, (s, f, k, reason)) in enumerate(SCENARIOS):
         r = got[b]
         assert (r.succeeded, r.failed, r.skipped, r.reason) == (s, f, k, reason), SCENARIOS[b]
+
+
+def test_bulk_finish_is_spread_over_tasks(spark, tmp_path):
+    """All items of one batch finish at the same instant, every second one with a failure."""
+    moment = F.timestamp_seconds(F.lit(1_772_000_000))
+    items = spark.range(20_000).select(
+        F.lit(1).cast("long").alias("batch_id"), F.col("id").cast("int").alias("idx"), moment.alias("finished_at"),
+        F.struct(F.when(F.col("id") % 2 == 0, "SUCCEEDED").otherwise("FAILED").alias("status")).alias("outcome"))
+    items.union(items.filter("idx % 7 = 0")).write.parquet(str(tmp_path / "work_items.parquet"))
+    spark.createDataFrame([(1, "map", None, 6000, None)], "batch_id long, kind string, min_successful int, max_failures int, "
+                          "max_failure_fraction double").write.parquet(str(tmp_path / "work_batches.parquet"))
+    # Small partitions would be joined again, which large ones are not.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        chunks = distinct_finished_items(spark.read.parquet(str(tmp_path / "work_items.parquet"))).groupBy("_chunk").count()
+        assert chunks.count() > 1
+        row = B.race_completion(spark, str(tmp_path)).first()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tuple(row) == (1, 20_000, 6001, 6001, 7998, "FAILURE_TOLERANCE_EXCEEDED", False)
