@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import scratch_path
 from ..sources.tables import read_table
-from . import archives, decontamination, packing, quality_model, quality_rules, repeats, simhash, surrogates, token_files
+from . import (archives, decontamination, nearest, packing, phrases, quality_model, quality_rules, repeats, simhash,
+               surrogates, token_files)
 
 #: Documents with at least this quality score are kept.
 MIN_QUALITY = 0.3
@@ -74,3 +75,13 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file())
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product."""
+    return nearest.exact_top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The best phrases of two to five words in each language of the documents."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
