@@ -39,7 +39,9 @@ class Bucket:
         for c in np.argsort(-np.abs(anchor))[:FOCUS]:
             x = anchor[c] / length
             middle, reach = x * cosine, np.sqrt((1 - cosine**2) * max(1 - x * x, 0)) + 1e-9
-            low, high = np.searchsorted(self.values[c], [middle - reach, middle + reach])
+            # The axis itself, or its opposite, may be within the angle that is allowed.
+            ends = [-2 if x < -cosine else middle - reach, 2 if x > cosine else middle + reach]
+            low, high = np.searchsorted(self.values[c], ends)
             if high - low < len(hits):
                 hits[self.order[c, low:high]] += 1
                 used += 1
