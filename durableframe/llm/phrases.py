@@ -115,17 +115,18 @@ def _store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def rank(counted: DataFrame, *keys: str) -> DataFrame:
-    """Add an ``id``: 0 for the highest count ``n``, then 1, and so on."""
+def number_frequent(counted: DataFrame, keys: list[str], min_count: int) -> DataFrame:
+    """Rows of ``counted`` whose keys occur ``min_count`` times in all blocks, with that total as ``n`` and an ``id``.
+
+    The id is the rank of the keys by falling total, from 0.  A key has one row per block, so none has many.
+    """
+    total = _store(counted.withColumn("n", F.sum("n").over(Window.partitionBy(*keys))).filter(F.col("n") >= min_count), "frequent")
     order = [F.desc("n"), *keys]
-    rows = materialize(counted.repartitionByRange(*order).sortWithinPartitions(*order)
-                       .withColumn("row", F.monotonically_increasing_id()), "ranked")
-    part = F.shiftright("row", 33).alias("part")
-    # One row per partition, so this window stays small.
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy(part).count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    return rows.withColumn("part", part).join(F.broadcast(starts), "part") \
-        .withColumn("id", (F.col("start") + F.col("row").bitwiseAND(2**33 - 1)).cast("int")).drop("part", "start", "row")
+    rows = _store(total.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "frequent")
+    rows = rows.withColumn("place", F.dense_rank().over(Window.partitionBy("part").orderBy(*order)))
+    sizes = dict(map(tuple, rows.groupBy("part").agg(F.max("place")).collect()))  # a number per partition
+    starts = [sum(n for p, n in sizes.items() if p < part) - 1 for part in range(max(sizes, default=0) + 1)]
+    return rows.withColumn("id", (F.array(*map(F.lit, starts))[F.col("part")] + F.col("place")).cast("int")).drop("part", "place")
 
 
 def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, limit: int = 2000, text_col: str = "text",
@@ -147,17 +148,16 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, limi
     words = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("key", "w")) \
         .select("block", "lang", F.col("key").cast("long"), F.col("w.words").cast("string").alias("word"), F.col("w.counts").alias("n"))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = rank(words.groupBy("lang", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count), "lang", "word")
-    none = F.array().cast("array<long>")
-    known = materialize(frequent.select("id", "lang", F.array("word").alias("words"), none.alias("heads"), none.alias("tails"), "n"), "phrases")
-    numbers = words.drop("n").join(frequent.select("lang", "word", "id"), ["lang", "word"]).select("block", "key", "id")
+    numbers, none = number_frequent(words, ["lang", "word"], min_count), F.array().cast("array<long>")
+    known = materialize(numbers.select("id", "lang", F.array("word").alias("words"), none.alias("heads"), none.alias("tails"), "n")
+                        .distinct(), "phrases")
     symbols, found = blocks.select("block", F.col("tokens").alias("symbols")), []
     for size in range(2, max_words + 1):
-        symbols = _store(symbols.withColumn("paired", F.lit(size > 2)).groupBy("block").cogroup(numbers.toDF("block", "key", "id").groupBy("block"))
+        numbers = numbers.select("block", "key", "id").toDF("block", "key", "id")
+        symbols = _store(symbols.withColumn("paired", F.lit(size > 2)).groupBy("block").cogroup(numbers.groupBy("block"))
                          .applyInArrow(_renumber, "block long, symbols binary"), "phrase-blocks")
-        counted = _store(symbols.mapInArrow(_pair_rows, "block long, key long, n long"), "phrase-counts")
-        frequent = rank(counted.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count), "key")
-        numbers = counted.drop("n").join(frequent.select("key", "id"), "key").select("block", "key", "id")
+        numbers = number_frequent(symbols.mapInArrow(_pair_rows, "block long, key long, n long"), ["key"], min_count)
+        frequent = numbers.select("id", "key", "n").distinct()
         pair = frequent.select("id", "n", F.shiftright("key", 32).alias("a"), F.col("key").bitwiseAND(2**32 - 1).alias("b"))
         head = known.select(F.col("id").alias("a"), "lang", "words", "heads", F.col("n").alias("n_head"))
         tail = known.select(F.col("id").alias("b"), F.element_at("words", -1).alias("last"), "tails", F.col("n").alias("n_tail"))
