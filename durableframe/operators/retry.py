@@ -8,6 +8,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..functions import add_seconds, hash_unit
+from .steps import apply_callable
 
 
 @dataclass(frozen=True)
@@ -153,3 +154,28 @@ def retry_block(spark: SparkSession, rows: DataFrame, key: Column, transform: Ca
     final = outcomes.filter((F.col("outcome.status") == "SUCCEEDED") | (F.col("attempt") == policy.max_attempts))
     return final.select(*rows.columns, "outcome", F.col("attempt").cast("int").alias("attempts"),
                         (F.col("_backoff") + F.col("_delay")).cast("long").alias("total_backoff_s"))
+
+
+def retry_callable(rows: DataFrame, call: Callable[[dict, int], object], delay: Callable[[Column, Column], Column],
+                   store: str, max_rounds: int = 1000) -> DataFrame:
+    """Run Python code on every row, and again where the caller's policy grants it.
+
+    ``call(row, attempt)`` gets each row as a dict; an exception is the row's own failure.  ``delay(error_type, attempt)``
+    looks at the exception's class name and the attempt, and gives the seconds to wait before the next attempt, or null
+    when the failure is final.  Each round is written to ``store/attempt=<n>`` before the next one starts, and only rows
+    with a granted retry are in it.
+
+    Returns the rows with ``outcome``, ``attempts`` and ``total_backoff_s``.
+    """
+    spark, columns = rows.sparkSession, rows.columns
+    current = rows.withColumn("_waited", F.lit(0).cast("long"))
+    for n in range(1, max_rounds + 1):
+        wait = F.when(F.col("outcome.status") == "FAILED", delay(F.col("outcome.error_type"), F.lit(n)))
+        apply_callable(current, call, n).withColumn("_wait", wait.cast("long")).write.mode("overwrite").parquet(f"{store}/attempt={n}")
+        again = spark.read.parquet(f"{store}/attempt={n}").filter("_wait is not null")
+        if again.isEmpty():
+            done = spark.read.option("basePath", store).parquet(*(f"{store}/attempt={i}" for i in range(1, n + 1)))
+            return done.filter("_wait is null").select(*columns, "outcome", F.col("attempt").cast("int").alias("attempts"),
+                                                       F.col("_waited").alias("total_backoff_s"))
+        current = again.select(*columns, (F.col("_waited") + F.col("_wait")).alias("_waited"))
+    raise RuntimeError(f"the policy still grants retries after {max_rounds} attempts")

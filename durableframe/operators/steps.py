@@ -100,6 +100,28 @@ def parallel_branches(df: DataFrame, branches: dict, prefix_status: str = "_stat
     return out.withColumn("failed_branches", failed.cast("int"))
 
 
+def complete_branches(branches: dict[str, Column], min_successful: int | None = None, max_failures: int | None = None) -> Column:
+    """Outcomes of parallel branches that stop once a completion policy is met, worked out within each row.
+
+    ``branches`` maps names to conditions that tell whether the branch succeeds; null is a failure.  Branches finish in
+    the given order, and the policy is tested before the first and after each one.  Returns a struct with SUCCEEDED,
+    FAILED or SKIPPED for every branch, and the ``reason`` why they stopped.
+    """
+    if min_successful is not None and min_successful > len(branches):
+        raise ValueError(f"{min_successful} of {len(branches)} branches cannot succeed")
+    won = [F.coalesce(x, F.lit(False)).cast("int") for x in branches.values()]
+    reason, labels = F.lit(None).cast("string"), []
+    for n in range(len(won) + 1):
+        successes = sum(won[:n], F.lit(0))
+        met = F.when(successes >= min_successful, "MIN_SUCCESSFUL_REACHED") if min_successful is not None else F.lit(None).cast("string")
+        if max_failures is not None:
+            met = F.coalesce(met, F.when(n - successes > max_failures, "FAILURE_TOLERANCE_EXCEEDED"))
+        reason = F.coalesce(reason, met)
+        if n < len(won):
+            labels.append(F.when(reason.isNotNull(), "SKIPPED").when(won[n] == 1, SUCCEEDED).otherwise(FAILED))
+    return F.struct(*(x.alias(name) for name, x in zip(branches, labels)), F.coalesce(reason, F.lit("ALL_COMPLETED")).alias("reason"))
+
+
 def apply_callable(df: DataFrame, fn, attempt: int = 1, out: str = "outcome") -> DataFrame:
     """Run arbitrary Python step logic ``fn(row: dict, attempt: int)`` on every row, isolating failures.
 

@@ -112,13 +112,8 @@ def custom_completion(spark: SparkSession, folder: str, required_successes: int
 LINE_ORDER = ["l_linenumber", "l_partkey", "l_suppkey", "l_shipdate", "l_returnflag"]
 
 
-def returned_lines_tolerance(spark: SparkSession, folder: str, max_failures: int = 1,
-                             chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
-    """Orders as batches and returned lines as failures, under a tolerance of ``max_failures``.
-
-    Lines are walked by line number, part, supplier, ship date and return flag; a batch stops
-    with FAILURE_TOLERANCE_EXCEEDED once failures exceed the tolerance.
-    """
+def prepare_lines(spark: SparkSession, folder: str, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """Order lines as items of batches, in line order; a returned line is a failed item."""
     lines = read_table(spark, folder, "lineitem").select("l_orderkey", *LINE_ORDER)
     lines = lines.withColumn("batch_id", F.col("l_orderkey")).withColumn(
         "_status", F.when(F.col("l_returnflag") == "R", F.lit("FAILED")).otherwise(F.lit("SUCCEEDED")))
@@ -128,9 +123,18 @@ def returned_lines_tolerance(spark: SparkSession, folder: str, max_failures: int
     prepared = prepare_items(lines, LINE_ORDER, chunk, F.col("_status"))
     # Shuffle before the per-chunk aggregation: its sorted order lists gain nothing from a
     # map-side combine, and after the shuffle every core works on them, not just the scan tasks.
-    prepared = prepared.repartition("batch_id", "_chunk")
+    return prepared.repartition("batch_id", "_chunk")
+
+
+def returned_lines_tolerance(spark: SparkSession, folder: str, max_failures: int = 1,
+                             chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """Orders as batches and returned lines as failures, under a tolerance of ``max_failures``.
+
+    Lines are walked by line number, part, supplier, ship date and return flag; a batch stops
+    with FAILURE_TOLERANCE_EXCEEDED once failures exceed the tolerance.
+    """
     rule = CompletionRule(failure_limit=lambda total: F.lit(max_failures).cast("long"))
-    walk = walk_batches(prepared, rule)
+    walk = walk_batches(prepare_lines(spark, folder, chunk_size), rule)
     return walk.batches.select("batch_id", F.col("total").alias("size"), "succeeded", "failed",
                                "skipped", "reason")
 

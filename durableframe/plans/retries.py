@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import add_seconds
@@ -77,6 +79,39 @@ def retry_with_policy(spark: SparkSession, folder: str, policy: retry.RetryPolic
                                 policy, store)
 
 
+class TransientError(Exception):
+    """A call that may well succeed at once."""
+
+
+class ThrottledError(Exception):
+    """A call that was refused for now."""
+
+
+class InvalidItemError(Exception):
+    """An item that no call can process."""
+
+
+def call_service(row: dict, attempt: int) -> None:
+    """Stand-in for a caller's code: the first hex digit of sha256(batch:idx:attempt) decides how the call ends."""
+    digit = int(hashlib.sha256(f"{row['batch_id']}:{row['idx']}:{attempt}".encode()).hexdigest()[0], 16)
+    if digit < 10:
+        raise TransientError if digit < 6 else ThrottledError if digit < 9 else InvalidItemError
+
+
+def delay_by_error(error_type: F.Column, attempt: F.Column, policy: retry.RetryPolicy = retry.DEFAULT) -> F.Column:
+    """Transient errors are tried again after a second, twice; throttled calls under ``policy``; all else is final."""
+    throttled = (error_type == "ThrottledError") & ~policy.exhausted(attempt)
+    return F.when((error_type == "TransientError") & (attempt < 3), F.lit(1).cast("long")) \
+        .when(throttled, policy.delay(item_key(), attempt))
+
+
+def retry_by_error(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Run Python code on every item, and let a policy that sees the error decide about retries."""
+    rows = read_table(spark, folder, "work_items").select("batch_id", "idx").dropDuplicates()
+    done = retry.retry_callable(rows, call_service, delay_by_error, store or scratch_path(spark, "call-rounds"))
+    return done.select("batch_id", "idx", "outcome.status", "attempts", "outcome.error_type", "total_backoff_s")
+
+
 BLOCK_STEPS = ("reserve", "charge", "confirm")
 
 
@@ -164,3 +199,16 @@ select batch_id, idx, case when ok_at is null then 'FAILED' else 'SUCCEEDED' end
     total_backoff_s
 from b
 """
+
+RETRY_BY_ERROR_SQL = """
+with recursive r as (
+  select distinct batch_id, idx, batch_id::varchar || ':' || idx::varchar k, 0 n, 0::bigint waited, null::varchar error, 0::bigint wait from work_items
+  union all
+  select batch_id, idx, k, n, waited, error,
+    case when error = 'TransientError' and n < 3 then 1 when error = 'ThrottledError' and n < 6 then """ + _delay_sql("k", "n") + """ end
+  from (select batch_id, idx, k, n + 1 n, waited + wait waited,
+          case when strpos('012345', d) > 0 then 'TransientError' when strpos('678', d) > 0 then 'ThrottledError' when d = '9' then 'InvalidItemError' end error
+        from (select *, substr(sha256(k || ':' || (n + 1)::varchar), 1, 1) d from r where wait is not null)))
+select batch_id, idx, case when error is null then 'SUCCEEDED' else 'FAILED' end status, n::int attempts, error error_type, waited total_backoff_s
+from r where wait is null
+"""

@@ -56,16 +56,20 @@ def fallback_on_error(spark: SparkSession, folder: str, error_types: list[str] |
                      o["error_type"].alias("error_type"), o["used_fallback"].alias("used_fallback"))
 
 
-def scoped_steps(spark: SparkSession, folder: str, max_stock: int = 40) -> DataFrame:
-    """Chain parse, stock and confirm in one scope per item; the first failing step ends the scope."""
+def run_item_scopes(spark: SparkSession, folder: str, max_stock: int = 40) -> DataFrame:
+    """Every item with ``scope``: the outcome of parse, stock and confirm, chained until one fails."""
     df = _parsed(_distinct_items(spark, folder))
     steps = [
         Step("parse", F.col("_qty"), parse_step().checks),
         Step("stock", F.col("_qty"), [(F.col("_qty") > max_stock, "OutOfStock")]),
         Step("confirm", F.concat(F.lit("reserved:"), F.col("_sku"), F.lit(":"), F.col("_qty").cast("string"))),
     ]
-    out = run_scope(df, steps, "scope")
-    return out.select("batch_id", "idx", "scope.status", "scope.result", "scope.error_type",
+    return run_scope(df, steps, "scope").select("batch_id", "idx", "scope")
+
+
+def scoped_steps(spark: SparkSession, folder: str, max_stock: int = 40) -> DataFrame:
+    """Chain parse, stock and confirm in one scope per item; the first failing step ends the scope."""
+    return run_item_scopes(spark, folder, max_stock).select("batch_id", "idx", "scope.status", "scope.result", "scope.error_type",
                       "scope.failed_step", "scope.steps_run")
 
 

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["op_history", "envelopes", "op_updates", "work_batches", "work_items", "api_errors", "callback_requests",
-          "callback_signals", "invoke_calls", "hook_events", "run_logs", "observations", "error_rules", "callback_levels", "lineitem", "orders"]
+          "callback_signals", "invoke_calls", "hook_events", "run_logs", "observations", "error_rules", "callback_levels", "lineitem", "orders", "customer"]
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:

@@ -2,11 +2,17 @@
 
 import pytest
 
-from durableframe.plans import (batches, callbacks, conditions, history, ledger, payloads, retries, snapshots, steps,
+from durableframe.plans import (batches, callbacks, conditions, history, incremental, ledger, lifecycle, nested, payloads, retries, snapshots, steps,
                                 timing, traces, triage)
 from oracle import assert_same, duck
 
 CASES = {
+    "retry_by_error": (retries.retry_by_error, retries.RETRY_BY_ERROR_SQL),
+    "process_new_items": (incremental.process_new_items, incremental.PROCESS_NEW_ITEMS_SQL),
+    "check_orders": (nested.check_orders, nested.CHECK_ORDERS_SQL),
+    "step_regressions": (lifecycle.step_regressions, lifecycle.STEP_REGRESSIONS_SQL),
+    "redrive_failed_executions": (lifecycle.redrive_failed_executions, lifecycle.REDRIVE_FAILED_EXECUTIONS_SQL),
+    "archive_finished_executions": (lifecycle.archive_finished_executions, lifecycle.ARCHIVE_FINISHED_EXECUTIONS_SQL),
     "current_state": (ledger.current_state, ledger.CURRENT_STATE_SQL),
     "status_changes": (ledger.status_changes, ledger.STATUS_CHANGES_SQL),
     "detect_drift": (ledger.detect_drift, ledger.DETECT_DRIFT_SQL),
