@@ -128,6 +128,7 @@ def lifecycle_spans(hooks: DataFrame) -> DataFrame:
     * operation span: as :func:`operation_spans`; its parent is the parent operation's span, or
       the invocation span at the root; an operation that an earlier invocation of the same
       execution left PENDING gets an ID of its own and links back to the original span;
+    * an invocation that goes on with an operation started earlier has a span for it that links back in the same way;
     * attempt span: per non-replay attempt of a step, ID hashed from request, operation and
       attempt, child of the operation span, named ``<operation> attempt <n>``.
     """
@@ -157,6 +158,15 @@ def lifecycle_spans(hooks: DataFrame) -> DataFrame:
     goes_on = F.coalesce(F.col("_pending") < F.col("started_at"), F.lit(False))
     ops = ops.join(pending, ["execution_id", "op_id"], "left").withColumn("_link", F.when(goes_on, F.col("span_id"))) \
         .withColumn("span_id", F.when(goes_on, continuation_id()).otherwise(F.col("span_id")))
+    label = F.coalesce(F.col("name"), F.lower("sub_type"), F.col("type"))
+    known = hooks.filter("op_id is not null").groupBy("execution_id", "op_id").agg(
+        F.min_by(F.struct("parent_id", label.alias("span_name")), "seq").alias("_of"))
+    continued = continuation_spans(hooks).join(known, ["execution_id", "op_id"]).join(
+        inv.select("execution_id", "request_id", "inv_span"), ["execution_id", "request_id"]) \
+        .withColumnRenamed("linked_span_id", "_link").select("*", "_of.*")
+    shared = ["execution_id", "request_id", "op_id", "trace_id", "span_id", "span_name", "parent_id", "inv_span", "_link",
+              "started_at", "ended_at", "status"]
+    ops = ops.select(*shared).union(continued.select(*shared))
     operation_rows = ops.select(
         "execution_id", "request_id", "op_id", F.lit(None).cast("int").alias("attempt"), "trace_id", "span_id",
         F.when(F.col("parent_id").isNotNull(), span_id(F.col("execution_id"), F.col("parent_id")))

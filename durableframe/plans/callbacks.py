@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions import seconds_between, utc_ts
+from ..functions import seconds_between, utc_date, utc_ts
 from ..operators import callbacks as C
 from ..operators import history as H
 from ..operators.retry import DEFAULT
@@ -62,7 +62,7 @@ def callback_sla_breaches(spark: SparkSession, folder: str, as_of: str = AS_OF)
     done = C.resolve(requests, signals, utc_ts(as_of)).filter("resolved_at is not null").select("callback_id", "status", "started_at", "resolved_at")
     named = done.join(requests.select("callback_id", "name"), "callback_id").join(read_table(spark, folder, "callback_levels"), "name")
     over = (F.unix_micros("resolved_at") - F.unix_micros("started_at")) / 1e6 - F.col("limit_s")
-    return named.withColumn("over", F.when(over > 0, over)).groupBy(F.to_date("resolved_at").alias("day"), "name", "limit_s").agg(
+    return named.withColumn("over", F.when(over > 0, over)).groupBy(utc_date(F.col("resolved_at")).alias("day"), "name", "limit_s").agg(
         F.count("*").alias("resolved"), F.count("over").alias("breaches"),
         F.count_if(F.col("over").isNotNull() & (F.col("status") == "TIMED_OUT")).alias("timed_out"), F.max("over").alias("max_over_s"))
 

@@ -47,7 +47,7 @@ def iterate_until(spark: SparkSession, folder: str, max_attempts: int = MAX_ATTE
     req = condition_requests(read_table(spark, folder, "op_history")).filter(F.col("threshold").isNotNull())
     t = F.col("threshold")
     out = iterate(F.lit(0).cast("long"), lambda s: s + 1, lambda s: s >= t, max_attempts)
-    r = req.select("execution_id", "op_id", t.cast("int").alias("threshold"), out.alias("o"))
+    r = req.select("execution_id", "op_id", t.try_cast("int").alias("threshold"), out.alias("o"))
     return r.select("execution_id", "op_id", "threshold",
                     F.when(F.col("o.done"), F.lit("SUCCEEDED")).otherwise(F.lit("FAILED")).alias("status"),
                     F.when(F.col("o.done"), F.col("o.state")).cast("int").alias("result"),

@@ -32,8 +32,8 @@ def finish_interrupted_batches(spark: SparkSession, folder: str, store: str | No
     outcomes, and at least the next ``ahead`` items, twice as many in each later wave, so that few waves do; with
     ``ahead=0`` no item past the stop is ever run.  Items past the stop count as skipped, even if they ran.
 
-    New outcomes are added to ``store/outcomes`` (default: a new folder under the checkpoint folder), and items that
-    used up their attempts to ``store/dead_letters``.  A rerun with the same ``store`` reuses them: after a crash it goes
+    New outcomes are added to ``store/outcomes`` (default: a new folder under the checkpoint folder), and items before the
+    stop that used up their attempts to ``store/dead_letters``.  A rerun with the same ``store`` reuses them: after a crash it goes
     on with the last wave, and after a full run it finds no interrupted batch.  Letters are written before outcomes, so a
     crash between the two repeats a letter and loses none.
     """
@@ -51,23 +51,28 @@ def finish_interrupted_batches(spark: SparkSession, folder: str, store: str | No
     items = materialize(position_in_group(items.join(interrupted, "batch_id", "left_semi"), ["batch_id"], ["idx"],
                                           idx_chunk(chunk_size)), "interrupted-items")
     rule, total = builtin_rule(), F.col("total")
+    walked = F.col("position") <= F.col("succeeded") + F.col("failed")
+    settle = lambda known: materialize(_walk(known, batches, "status", chunk_size).batches.drop("stop_ord"), "settled-batches")
+    settled = settle(items.withColumn("status", F.col("recorded")))
     while True:
-        known = items.join(_outcomes(spark, store), ["batch_id", "idx"], "left").withColumn(
-            "status", F.coalesce("recorded", "_computed"))
-        settled = materialize(_walk(known, batches, "status", chunk_size).batches.drop("stop_ord"), "settled-batches")
         unsettled = settled.filter("reason is null").join(batches, "batch_id")
         if unsettled.isEmpty():
             break
+        known = items.join(_outcomes(spark, store), ["batch_id", "idx"], "left").withColumn(
+            "status", F.coalesce("recorded", "_computed"))
         # The policy cannot stop a batch before it has this many more successes or failures.
         certain = F.least(rule.min_successful(total) - F.col("succeeded"), rule.failure_limit(total) + 1 - F.col("failed"), total)
         reach = unsettled.select("batch_id", (F.col("succeeded") + F.col("failed") + F.greatest(certain, F.lit(ahead))).alias("_reach"))
         due = known.filter("status is null").join(reach, "batch_id").filter("position <= _reach").select("batch_id", "idx")
         ran = retry.run_with_retry(spark, due, item_key(), lambda n: stand_in_fails(F.col("_key"), n), policy,
                                    scratch_path(spark, "missing-items"))
-        ran.filter("status = 'FAILED'").write.mode("append").parquet(f"{store}/dead_letters")
+        tried = ran.select("batch_id", "idx", F.col("status").alias("_new"))
+        settled = settle(known.join(tried, ["batch_id", "idx"], "left").withColumn("status", F.coalesce("status", "_new")))
+        places = items.join(settled.select("batch_id", "succeeded", "failed"), "batch_id").filter(walked).select("batch_id", "idx")
+        ran.filter("status = 'FAILED'").join(places, ["batch_id", "idx"], "left_semi") \
+            .write.mode("append").parquet(f"{store}/dead_letters")
         ran.write.mode("append").parquet(f"{store}/outcomes")
         ahead *= 2
-    walked = F.col("position") <= F.col("succeeded") + F.col("failed")
     origin = items.join(settled.select("batch_id", "succeeded", "failed"), "batch_id").groupBy("batch_id").agg(
         F.count_if(walked & F.col("recorded").isNotNull()).alias("reused"),
         F.count_if(walked & F.col("recorded").isNull()).alias("computed"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ..functions import json_array_len, json_field, json_integral, json_kind, json_string, json_value
+from ..functions import json_array_len, json_complete, json_field, json_integral, json_kind, json_string, json_value
 from ..operators.completion import builtin_rule, prepare_items, walk_batches
 from ..operators.items import DEFAULT_CHUNK, distinct_items, idx_chunk, map_items
 from ..operators.steps import Step, parallel_branches, run_scope, with_fallback
@@ -22,7 +22,7 @@ def _distinct_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed(df: DataFrame) -> DataFrame:
-    v = json_value(F.col("item"))
+    v = F.when(json_complete(F.col("item")), json_value(F.col("item")))
     return df.select("*", v.alias("_v")).select(
         "*", json_kind(F.col("_v")).alias("_kind"),
         json_integral(F.col("_v"), "qty").alias("_qty"),
@@ -136,7 +136,7 @@ from b
 
 def reserve_error(item: Column, max_stock: int = 40) -> Column:
     """Why an item cannot be reserved: it is no JSON object, or asks for more than ``max_stock`` pieces."""
-    value = json_value(item)
+    value = F.when(json_complete(item), json_value(item))
     qty = json_field(value, "qty")
     too_many = (json_kind(qty) == "number") & (F.try_variant_get(qty, "$", "double") > max_stock)
     return F.when(~F.coalesce(json_kind(value) == "object", F.lit(False)), "InvalidItem").when(too_many, "OutOfStock")

@@ -23,6 +23,10 @@ def _kind(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
+#: The end of a time of day with its offset from UTC.
+OFFSET = r"\d:\d{2}[0-9:.]* ?(?:[Zz]|[+-]\d{2}(?::?\d{2})?)$"
+
+
 def variant_timestamp(v: Column, path: str) -> Column:
     """A timestamp written either as epoch milliseconds (a JSON number) or as ISO text with an offset."""
     kind = _kind(v, path)
@@ -30,7 +34,7 @@ def variant_timestamp(v: Column, path: str) -> Column:
     millis = _get(v, path, "double")
     text = _get(v, path, "string")
     return (F.when(is_number, F.timestamp_millis(F.floor(millis).cast("long")))
-            .when(kind == "STRING", F.try_to_timestamp(text)))
+            .when((kind == "STRING") & text.rlike(OFFSET), F.try_to_timestamp(text)))
 
 
 def decode_envelopes(envelopes: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def test_interrupted_batches_are_finished_once(spark, folder, tmp_path):
     ran = {(r.batch_id, r.idx): r.status for r in spark.read.parquet(f"{store}/outcomes").collect()}
     assert reached <= set(ran) and all(status == ends(*key) for key, status in ran.items())
     dead = {(r.batch_id, r.idx) for r in spark.read.parquet(f"{store}/dead_letters").collect()}
-    assert dead == {key for key, status in ran.items() if status == "FAILED"}
+    assert dead == {key for key in reached if ran[key] == "FAILED"}
     assert recovery.finish_interrupted_batches(spark, folder, store).isEmpty()
     assert spark.read.parquet(f"{store}/outcomes").count() == len(ran)
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from durableframe.plans import traces
 from durableframe.operators.traces import continuation_spans, lifecycle_spans, operation_spans
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -71,3 +72,11 @@ def test_continued_operations(spark):
     assert first["done"].status is None and first["late"].status == "PENDING"
     assert all(s.linked_span_id == first[s.op_id].span_id for s in spans)
     assert len({s.span_id for s in spans} | {s.span_id for s in first.values()}) == 6
+
+
+def test_continued_operations_appear_in_lifecycle_spans(spark, folder):
+    hooks = traces.hooks(spark, folder)
+    linked = {tuple(r) for r in lifecycle_spans(hooks).filter("link_span_id is not null and kind = 'OPERATION'")
+              .select("request_id", "op_id", "span_id", "link_span_id", "status").collect()}
+    want = {tuple(r) for r in continuation_spans(hooks).select("request_id", "op_id", "span_id", "linked_span_id", "status").collect()}
+    assert want and want <= linked
