@@ -12,21 +12,23 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from ..session import ship_package
+from ..session import materialize, ship_package
 from .encoding import per_text
 
 WORD = re.compile(r"\w+")
 K1, B = 1.2, 0.75
 #: Postings per block that share one maximum.
 BLOCK = 16
-#: Test items are indexed and broadcast in blocks of at most so many characters.
-INDEX_CHARS = 16_000_000
+#: Test items are indexed and broadcast in parts of so many characters, one for each pass over the documents.
+INDEX_CHARS = 4_000_000
 #: Shortest passage, in words; passages overlap by half.
 PASSAGE_WORDS = 128
 MATCHES = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("score", T.DoubleType()),
@@ -57,21 +59,35 @@ def read_item(item_id: int, text: str) -> Item | None:
     return item if item.question or item.answer else None
 
 
+class Statistics:
+    """What the scores need to know about the whole test set: how many items hold each word, and how long items are."""
+
+    def __init__(self, items: Iterable[Item]):
+        self.items, self.words, self.longest, self.found = 0, 0, 0, Counter()
+        for item in items:
+            own = item.question + item.answer
+            self.items += 1
+            self.words += len(own)
+            self.longest = max(self.longest, len(own))
+            self.found.update(set(own))
+
+    def rarity(self, term: str) -> float:
+        return math.log(1 + (self.items - self.found[term] + 0.5) / (self.found[term] + 0.5))
+
+
 class ItemIndex:
     """Inverted index with a maximum weight per term and per block of postings."""
 
-    def __init__(self, items: list[Item], threshold: float):
-        self.items, self.threshold = items, threshold
-        counts = [Counter(i.question + i.answer) for i in items]
-        lengths = [sum(c.values()) for c in counts]
-        mean = sum(lengths) / max(len(lengths), 1)
-        found = Counter(t for c in counts for t in c)
-        rare = {t: math.log(1 + (len(items) - n + 0.5) / (n + 0.5)) for t, n in found.items()}
+    def __init__(self, items: list[Item], threshold: float, of_all: Statistics | None = None):
+        self.items, self.threshold, of_all = items, threshold, of_all or Statistics(items)
+        mean = of_all.words / max(of_all.items, 1)
         self.postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
         self.distinctive: dict[str, list[tuple[int, float]]] = defaultdict(list)
         self.needed = []
-        for k, (c, length) in enumerate(zip(counts, lengths)):
-            weight = {t: rare[t] * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean)) for t, n in c.items()}
+        for k, item in enumerate(items):
+            counts = Counter(item.question + item.answer)
+            length = sum(counts.values())
+            weight = {t: of_all.rarity(t) * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean)) for t, n in counts.items()}
             own = sum(weight.values())
             for t, w in weight.items():
                 self.postings[t].append((k, w / own))
@@ -86,7 +102,7 @@ class ItemIndex:
         self.most = {t: max(w for _, w in p) for t, p in self.postings.items()}
         self.blocks = {t: [max(w for _, w in p[i:i + BLOCK]) for i in range(0, len(p), BLOCK)]
                        for t, p in self.postings.items()}
-        self.passage = max([PASSAGE_WORDS, *(2 * n for n in lengths)])
+        self.passage = max(PASSAGE_WORDS, 2 * of_all.longest)
         self.terms = frozenset(self.distinctive)
 
     def possible(self, found: set[str]) -> bool:
@@ -98,10 +114,22 @@ class ItemIndex:
         return any(w >= self.needed[k] for k, w in held.items())
 
     def search(self, query: set[str]) -> Iterator[tuple[int, float]]:
-        """Block-max WAND: every item whose score reaches the threshold."""
+        """Block-max WAND: every item whose score reaches the threshold.
+
+        The pivot is the first item that the terms up to it can lift over the threshold.  If the blocks around it cannot,
+        all items up to the end of the first of these blocks are skipped.
+        """
         at = {t: 0 for t in query if t in self.postings}
+        here = lambda t: self.postings[t][at[t]][0]
+
+        def move(terms: list[str], item: int) -> None:
+            for t in terms:
+                at[t] = bisect_left(self.postings[t], (item,), at[t])
+                if at[t] == len(self.postings[t]):
+                    del at[t]
+
         while at:
-            lists = sorted(at, key=lambda t: self.postings[t][at[t]][0])
+            lists = sorted(at, key=here)
             bound = 0.0
             for depth, term in enumerate(lists):
                 bound += self.most[term]
@@ -109,26 +137,20 @@ class ItemIndex:
                     break
             else:
                 return
-            pivot = self.postings[lists[depth]][at[lists[depth]]][0]
-            while depth + 1 < len(lists) and self.postings[lists[depth + 1]][at[lists[depth + 1]]][0] == pivot:
+            pivot = here(lists[depth])
+            while depth + 1 < len(lists) and here(lists[depth + 1]) == pivot:
                 depth += 1
-            front = lists[:depth + 1]
-            for term in front:  # no earlier item can reach the threshold
-                p, i = self.postings[term], at[term]
-                while i < len(p) and p[i][0] < pivot:
-                    i += BLOCK if i + BLOCK < len(p) and p[i + BLOCK][0] <= pivot else 1
-                at[term] = i
-            live = [t for t in front if at[t] < len(self.postings[t])]
-            here = [t for t in live if self.postings[t][at[t]][0] == pivot]
-            if sum(self.blocks[t][at[t] // BLOCK] for t in here) >= self.threshold:
-                score = sum(self.postings[t][at[t]][1] for t in here)
+            front, rest = lists[:depth + 1], lists[depth + 1:]
+            move(front, pivot)
+            front = [t for t in front if t in at]
+            if sum(self.blocks[t][at[t] // BLOCK] for t in front) >= self.threshold:
+                score = sum(self.postings[t][at[t]][1] for t in front if here(t) == pivot)
                 if score >= self.threshold:
                     yield pivot, score
-            for term in here:
-                at[term] += 1
-            for term in front:
-                if at[term] >= len(self.postings[term]):
-                    del at[term]
+                move(front, pivot + 1)
+            else:
+                ends = [self.postings[t][min(at[t] // BLOCK * BLOCK + BLOCK, len(self.postings[t])) - 1][0] + 1 for t in front]
+                move(front, min([*ends, *map(here, rest[:1])]))
 
 
 def overlap(part: list[str], passage: list[str], shingle: int) -> float:
@@ -160,33 +182,52 @@ def matches_in(text: str | None, index: ItemIndex, shingle: int, min_overlap: fl
     return [best[k] for k in sorted(best)]
 
 
-def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[Item]]:
-    """Items in blocks of bounded size, read one partition at a time."""
-    block, chars = [], 0
+def _items(items: DataFrame, id_col: str, text_col: str) -> Iterator[tuple[Item, int]]:
+    """Items with words, and their size, read one partition at a time."""
     for row in items.select(id_col, text_col).dropna().toLocalIterator():
         item = read_item(row[0], row[1])
         if item:
-            block.append(item)
-            chars += len(row[1])
-        if chars >= INDEX_CHARS:
-            yield block
-            block, chars = [], 0
-    if block:
-        yield block
+            yield item, len(row[1])
 
 
-def matches(items: DataFrame, text: Column | str, item_id: str = "item_id", item_text: str = "text",
-            threshold: float = 0.7, shingle: int = 5, min_overlap: float = 0.8) -> Column:
-    """The test items that each text contains, as an array of (item_id, score, question_overlap, answer_overlap).
+def scans(items: DataFrame, item_id: str = "item_id", item_text: str = "text", threshold: float = 0.7, shingle: int = 5,
+          min_overlap: float = 0.8) -> Iterator[Callable[[Column | str], Column]]:
+    """Functions that find test items in a text column, as arrays of (item_id, score, question_overlap, answer_overlap).
 
-    Items without words or with a null id match nothing; null and empty texts have no matches.  Items that repeat are
-    reported once per id.  A very large test set is searched in several blocks, each broadcast on its own.
+    Each function searches a part of the test set of bounded size, so it should be used in a pass of its own; most test
+    sets need one.  Scores do not depend on the parts.  Only the words of the test set are counted on the driver.  Items
+    without words or with a null id match nothing; null and empty texts have no matches.  Items that repeat are reported
+    once per id.
     """
     spark = items.sparkSession
     ship_package(spark)
-    found = []
-    for block in _blocks(items, item_id, item_text):
-        index = spark.sparkContext.broadcast(ItemIndex(block, threshold))
-        find = per_text(lambda x, index=index: matches_in(x, index.value, shingle, min_overlap), MATCHES)
-        found.append(find(text))
-    return F.flatten(F.array(*found)) if found else F.array().cast(MATCHES)
+    of_all = Statistics(item for item, _ in _items(items, item_id, item_text))
+
+    def scan(part: list[Item]) -> Callable[[Column | str], Column]:
+        index = spark.sparkContext.broadcast(ItemIndex(part, threshold, of_all))
+        return per_text(lambda x: matches_in(x, index.value, shingle, min_overlap), MATCHES)
+
+    part, chars = [], 0
+    for item, size in _items(items, item_id, item_text):
+        part.append(item)
+        chars += size
+        if chars >= INDEX_CHARS:
+            yield scan(part)
+            part, chars = [], 0
+    if part:
+        yield scan(part)
+
+
+def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """Pairs of a document and a test item that it contains: (id, item_id, score, question_overlap, answer_overlap)."""
+    found = [materialize(docs.select(id_col, F.explode(scan(F.col(text_col))).alias("match")).select(id_col, "match.*"), "test-items")
+             for scan in scans(items, **options)]
+    none = docs.limit(0).select(id_col, F.explode(F.array().cast(MATCHES)).alias("match")).select(id_col, "match.*")
+    return reduce(DataFrame.union, found, none)
+
+
+def without_items(docs: DataFrame, items: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The documents that contain no test item."""
+    for n, scan in enumerate(scans(items, **options)):
+        docs = (materialize(docs, "without-items") if n else docs).filter(F.size(scan(F.col(text_col))) == 0)
+    return docs

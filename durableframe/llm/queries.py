@@ -48,8 +48,7 @@ def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of a document and a test item that it contains, with the scores of the best passage."""
-    found = decontamination.matches(read_table(spark, folder, "benchmark"), "text")
-    return read_table(spark, folder, "documents").select("doc_id", F.explode(found).alias("match")).select("doc_id", "match.*")
+    return decontamination.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,15 +107,22 @@ def test_shared_passages_match_brute_force(docs, monkeypatch, run_rows):
     assert got == {i: n for i, n in want.items() if n}
 
 
-def test_leaks_are_found_and_verified(spark, docs):
+def test_leaks_are_found_and_verified(spark, docs, monkeypatch):
     items = [(i, f"{prose(900 + i, 25)}? {prose(950 + i, 6)}.") for i in range(30)] + [(30, None), (31, ""), (None, "x y")]
     rows = [*ODD, (1, f"{prose(1, 300)} {items[3][1]} {prose(2, 10)}"), (2, items[4][1].upper()), (3, items[5][1].split("?")[0]),
             (4, prose(44, 500)), (5, items[6][1] + " " + items[7][1])]
-    found = decontamination.matches(spark.createDataFrame(items, "item_id long, text string"), "text")
-    got = docs(rows).select("doc_id", F.explode(found).alias("m")).select("doc_id", "m.item_id")
-    assert set(map(tuple, got.collect())) == {(1, 3), (2, 4), (5, 6), (5, 7)}
-    none = decontamination.matches(spark.createDataFrame([], "item_id long, text string"), "text")
-    assert docs(rows).filter(F.size(none) == 0).count() == len(rows)
+    table = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_items(docs(rows), table)
+    assert set(map(tuple, found.select("doc_id", "item_id").collect())) == {(1, 3), (2, 4), (5, 6), (5, 7)}
+    kept = Counter(i for i, _ in rows) - Counter([1, 2, 5])
+    assert Counter(r.doc_id for r in decontamination.without_items(docs(rows), table).collect()) == kept
+    scores = set(map(tuple, found.collect()))
+    monkeypatch.setattr(decontamination, "INDEX_CHARS", 900)
+    assert set(map(tuple, decontamination.find_items(docs(rows), table).collect())) == scores
+    assert decontamination.without_items(docs(rows), table).count() == sum(kept.values())
+    none = spark.createDataFrame([], "item_id long, text string")
+    assert decontamination.without_items(docs(rows), none).count() == len(rows)
+    assert decontamination.find_items(docs(rows), none).count() == 0
 
 
 def test_wand_returns_what_full_scoring_returns():
