@@ -27,7 +27,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain items of the benchmark."""
-    return docs.filter(F.size(decontamination.matches(read_table(spark, folder, "benchmark"), "text")) == 0)
+    return decontamination.without_items(docs, read_table(spark, folder, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
