@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -21,8 +23,13 @@ def tokenizer_file() -> str:
 
 
 def surrogate_key() -> str:
-    """The secret that surrogates depend on, from SURROGATE_KEY; a fixed one where it is unset."""
-    return os.environ.get("SURROGATE_KEY", "durableframe")
+    """The secret that surrogates depend on, from SURROGATE_KEY.
+
+    Where it is unset, each call makes a new one, so that nobody can work out surrogates afterwards.
+    """
+    if "SURROGATE_KEY" not in os.environ:
+        logging.getLogger(__name__).warning("SURROGATE_KEY is not set; surrogates of this run use a random key")
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def judge_hosts(spark: SparkSession, folder: str) -> DataFrame:

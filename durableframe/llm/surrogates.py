@@ -1,7 +1,8 @@
 """Replace personal data by surrogates of the same kind and format.
 
-Every e-mail address, phone number, IP address, payment card number, secret and titled name gets a replacement derived
-from a secret key, so the same entity has the same surrogate in all documents.  Surrogates look like the originals:
+Every e-mail address, phone number, IP address, payment card number, bank account, social security number, secret and
+titled name gets a replacement derived from a secret key, so the same entity has the same surrogate in all documents.
+Where a text names a person with a title, its other mentions of that name change as well.  Surrogates look like the originals:
 digits stay digits, letters keep case and script, card numbers keep a valid check digit, and given names keep their
 gender.  Two entities never share a surrogate, and none equals a real entity: such collisions are found over the whole
 corpus and drawn again.
@@ -21,12 +22,22 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 IP = rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\w)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]?\d{4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)"
+PHONE += r"|(?<!\w)\+\d{10,15}(?!\w)"
+HEX = "[0-9a-fA-F]{1,4}"
+IPV6 = rf"(?<![\w:])(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:)+(?::{HEX})+)(?![\w:])"
+SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
+IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 CARD = r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)"
-SECRET = r"""(?<=[ "'=:])(?<=(?i:token|secret|password|api.?key)["']? ?[=:] ?["']?)[^\s"'<>]{8,}(?!\w)"""
+#: A secret comes with the word that announces it, which stays as it is.
+ANNOUNCED = r"""(?i:token|secret|password|api.?key)["']? ?[=:] ?["']?"""
+SECRET = ANNOUNCED + r"""[^\s"'<>]{8,}(?!\w)"""
 WOMEN = "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|Госпожа"
 MEN = "Mr|Herr|Señor|Monsieur|Господин"
-NAME = rf"(?<![\p{{L}}])(?:{WOMEN}|{MEN})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})"
-ENTITY = "|".join([SECRET, EMAIL, IP, PHONE, CARD, NAME])
+ANYONE = "Dr|Prof|Доктор"
+NAME = rf"(?<![\p{{L}}])(?:{WOMEN}|{MEN}|{ANYONE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})"
+ENTITY = "|".join([SECRET, EMAIL, IP, IPV6, SOCIAL, IBAN, PHONE, CARD, NAME])
+#: Where a word starts or ends.
+EDGE = r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})"
 #: What every text with an entity holds; quick to look for.
 HINT = rf"[0-9@=:]|{NAME}"
 
@@ -74,8 +85,9 @@ def check_sum(number: Column) -> Column:
 def kind(entity: Column) -> Column:
     """The kind of a matched text; null for a long number that is no card number."""
     whole = lambda p: entity.rlike(rf"^(?:{p})$")
-    return (F.when(whole(EMAIL), "email").when(whole(IP), "ip").when(whole(NAME), "name")
-            .when(whole(CARD), F.when(check_sum(entity) % 10 == 0, "card")).when(whole(PHONE), "phone").otherwise("secret"))
+    return (F.when(whole(SECRET), "secret").when(whole(EMAIL), "email").when(whole(IP), "ip").when(whole(NAME), "name")
+            .when(whole(IPV6), "ipv6").when(whole(SOCIAL), "social").when(whole(IBAN), "iban")
+            .when(whole(CARD), F.when(check_sum(entity) % 10 == 0, "card")).when(whole(PHONE), "phone"))
 
 
 def keys(entity: Column) -> Column:
@@ -84,11 +96,11 @@ def keys(entity: Column) -> Column:
     The last word of a name is a family name whatever the title, so "Mrs. Anna Roth" and "Mr. Roth" stay related.
     """
     words = F.slice(F.split(entity, " "), 2, 2)
-    gender = F.when(entity.rlike(rf"^(?:{WOMEN})\b"), "f").otherwise("m")
+    gender = F.when(entity.rlike(rf"^(?:{WOMEN})\b"), "f").when(entity.rlike(rf"^(?:{MEN})\b"), "m").otherwise("x")
     named = F.transform(words, lambda w, i: F.concat(F.when(i == F.size(words) - 1, "family").otherwise(gender), F.lit(":"), w))
     of = kind(entity)
     return F.when(of == "name", named).when(of.isNull(), F.array().cast("array<string>")) \
-        .otherwise(F.array(F.concat(of, F.lit(":"), entity)))
+        .otherwise(F.array(F.concat(of, F.lit(":"), F.regexp_replace(entity, f"^{ANNOUNCED}", ""))))
 
 
 def surrogate(unit: Column, text: Column, secret: str, attempt: Column) -> Column:
@@ -109,13 +121,15 @@ def surrogate(unit: Column, text: Column, secret: str, attempt: Column) -> Colum
     # Names grow longer when attempts run out of short ones.
     more = (attempt / 4).cast("int")
     by_script = lambda make: F.when(cyrillic, make(True)).otherwise(make(False))
-    given = lambda g: by_script(lambda c: joined(GIVEN[g, c], 1 + more))
+    given = lambda *genders: by_script(lambda c: joined([n for g in genders for n in GIVEN[g, c]], 1 + more))
     family = by_script(lambda c: joined(SYLLABLES[c], 3 + more))
     return (F.when(unit == "email", F.concat(local, F.lit("@"), _pick(["example.com", "example.net", "example.org"],
                                                                       _drawn(seed, -1, 3))))
             .when(unit == "phone", F.concat(prefix, alike(F.substr(text, F.length(prefix) + 1), seed, lowest_digit=2)))
             .when(unit == "ip", F.array_join(octets, ".")).when(unit == "card", card)
-            .when(unit == "f", given("f")).when(unit == "m", given("m"))
+            .when(unit == "f", given("f")).when(unit == "m", given("m")).when(unit == "x", given("f", "m"))
+            .when(unit == "iban", F.concat(F.substr(text, F.lit(1), F.lit(2)), alike(F.substr(text, F.lit(3)), seed)))
+            .when(unit == "ipv6", alike(text, seed, "abcdef"))
             .when(unit == "family", F.concat(family, F.when(cyrillic & text.endswith("а"), "а").otherwise("")))
             .when(text.rlike("^[0-9a-fA-F]+$"), alike(text, seed, "abcdef")).otherwise(alike(text, seed)))
 
@@ -163,10 +177,17 @@ def replace_entities(docs: DataFrame, secret: str, text_col: str = "text") -> Da
     def replaced(entity: Column) -> Column:
         new = F.transform(keys(entity), lambda k: F.element_at("_map", k))
         return F.when(F.size(new) == 0, entity).when(kind(entity) == "name", F.concat_ws(
-            " ", F.substring_index(entity, " ", 1), F.array_join(new, " "))).otherwise(new[0])
+            " ", F.substring_index(entity, " ", 1), F.array_join(new, " "))) \
+            .otherwise(F.concat(F.regexp_extract(entity, f"^{ANNOUNCED}", 0), new[0]))
+
+    # Later mentions of a named person, with or without the given name.
+    mention = lambda word: F.coalesce(*(F.try_element_at("_map", F.concat(F.lit(f"{u}:"), word)) for u in ("family", "f", "m", "x")), word)
+    named = F.exists("_keys", lambda k: k.rlike("^(?:family|[fmx]):"))
+    others = F.transform(F.split(text, ENTITY, -1), lambda x: F.when(
+        named, F.array_join(F.transform(F.split(x, EDGE, -1), mention), "")).otherwise(x))
 
     # The texts between the entities, each followed by the surrogate of the next entity.
-    pieces = F.zip_with(F.split(text, ENTITY, -1), F.transform("_found", replaced),
+    pieces = F.zip_with(others, F.transform("_found", replaced),
                         lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     changed = marked.filter(some).join(maps, "_set").withColumn("_new", F.array_join(pieces, ""))
     out = lambda frame, new: frame.select(*(new.alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in names))

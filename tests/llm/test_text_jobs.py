@@ -209,3 +209,20 @@ def test_surrogates_stay_distinct(docs):
                                                                           enumerate((a, b) for a in "BCDFGHKL" for b in ("ina", "ora", "ela"))]
     out = {r.text for r in surrogates.replace_entities(docs(rows), "key").collect()}
     assert len(out) == len(rows) and not out & {t for _, t in rows}
+
+
+def test_every_mention_and_kind_is_replaced(docs):
+    # All names, numbers and secrets here are made up for the test.
+    private = {"password: 1234567890123456": "1234567890123456", "ssn 123-45-6789 ok": "123-45-6789", "to DE89 3704 0044 0532 0130 00 now": "3704 0044",
+               "host 2001:db8:0:0:1:0:0:1 up": "db8:0:0:1", "ring +4915112345678 now": "15112345678", "api_key=Ab3dEf6hIj9 x": "Ab3dEf6hIj9"}
+    rows = [(i, t) for i, t in enumerate(private)] + [
+        (50, "Mrs. Anna Roth wrote. Anna Roth left. Later Roth came back, says Rothman."), (51, "Anna Roth is not announced here"),
+        (52, "Dr. Roth and Dr. Ben Roth. Ben's dog"), (53, "at 12:30:45 std::vector 3-4-5, ratio 2:1, No 1234567890123456")]
+    new = {r.doc_id: r.text for r in surrogates.replace_entities(docs(rows), "key").collect()}
+    for i, (text, secret) in enumerate(private.items()):
+        assert new[i] != text and secret not in new[i] and len(new[i]) == len(text), new[i]
+    found = re.fullmatch(r"Mrs\. (\w+) (\w+) wrote\. (\w+) (\w+) left\. Later (\w+) came back, says Rothman\.", new[50])
+    assert found[1] == found[3] != "Anna" and found[2] == found[4] == found[5] != "Roth"
+    assert new[51] == rows[-3][1] and new[53] == rows[-1][1]
+    found = re.fullmatch(r"Dr\. (\w+) and Dr\. (\w+) (\w+)\. (\w+)'s dog", new[52])
+    assert found[1] == found[3] and found[2] == found[4] != "Ben"
