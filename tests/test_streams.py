@@ -55,7 +55,7 @@ def test_restart_between_files(spark, small, name, table):
         for f in os.listdir(path):
             if f.endswith(".parquet"):
                 os.link(os.path.join(path, f), f"{stream_folder}/{table}.parquet/part-{i}-{f}")
-        result = job(spark, stream_folder, work=state, **extra)
+        result = job(spark, stream_folder, work=state, **extra, **({"close": False} if name == "stream_completion" else {}))
     # A replayed file (the same rows again) changes nothing.
     first = [f for f in os.listdir(staged[0]) if f.endswith(".parquet")][0]
     os.link(os.path.join(staged[0], first), f"{stream_folder}/{table}.parquet/part-again-{first}")
@@ -76,7 +76,31 @@ def test_callbacks_in_any_order(spark, small, first):
                 if f.endswith(".parquet"):
                     os.link(os.path.join(path, f), f"{work}/in/{table}.parquet/part-{i}-{f}")
             if table != first:
-                result = streams.stream_callbacks(spark, f"{work}/in", work=f"{work}/state")
+                result = streams.stream_callbacks(spark, f"{work}/in", work=f"{work}/state", close=i == 2)
+                assert i == 2 or result.isEmpty()
+    want = duck(small, streams.STREAM_CALLBACKS_SQL)
+    assert_same(result, want)
+    # Signals that come again after the end change nothing, and no outcome is published a second time.
+    again = f"{work}/in/callback_signals.parquet"
+    os.link(f"{again}/{sorted(os.listdir(again))[0]}", f"{again}/part-again.parquet")
+    assert_same(streams.stream_callbacks(spark, f"{work}/in", work=f"{work}/state"), want)
+
+
+def test_outcomes_are_published_as_soon_as_they_are_final(spark, small):
+    """Signals in the order of their arrival; most outcomes need not wait for the end, and none comes twice."""
+    work = scratch_path(spark, "callbacks-early").removeprefix("file:")
+    rows = spark.read.schema(TABLES["callback_signals"]).parquet(f"{small}/callback_signals.parquet")
+    os.makedirs(f"{work}/in/callback_signals.parquet")
+    spark.read.parquet(f"{small}/callback_requests.parquet").write.parquet(f"{work}/in/callback_requests.parquet")
+    half = rows.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    late = rows.agg(F.max(F.unix_seconds("received_at") - F.unix_seconds("ts"))).first()[0] + 1
+    for i, part in enumerate([rows.filter(F.col("received_at") <= half), rows.filter(F.col("received_at") > half)]):
+        part.coalesce(1).write.parquet(f"{work}/part-{i}")
+        for f in os.listdir(f"{work}/part-{i}"):
+            if f.endswith(".parquet"):
+                os.link(f"{work}/part-{i}/{f}", f"{work}/in/callback_signals.parquet/{i}-{f}")
+        result = streams.stream_callbacks(spark, f"{work}/in", work=f"{work}/state", lateness_s=late, close=i == 1)
+        assert result.count() == result.select("callback_id").distinct().count() > 0
     assert_same(result, duck(small, streams.STREAM_CALLBACKS_SQL))
 
 
