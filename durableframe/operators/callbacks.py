@@ -8,8 +8,8 @@ on the deadline counts.
 
 Until the walk stops, every applied signal except the deciding one is a heartbeat, so the
 heartbeat in force before a signal is simply the previous signal (or the start).  The walk
-therefore reduces to one ``lag`` per callback and a ``min`` of the first stopping signal; no
-row-by-row state is carried.
+therefore reduces to a ``lag`` and a ``min`` of the first stopping signal; no row-by-row state
+is carried.
 """
 
 from __future__ import annotations
@@ -26,44 +26,46 @@ def _deadline(start: Column, timeout_s: Column, beat: Column, heartbeat_s: Colum
     return F.least(add_seconds(start, timeout_s), add_seconds(beat, heartbeat_s))
 
 
-def walk_signals(requests: DataFrame, signals: DataFrame, at: Column) -> DataFrame:
-    """Signals in range for each request, annotated with the walk.
-
-    Adds ``prev_beat`` (heartbeat in force before the signal), ``deadline_before`` (deadline in
-    force before it), ``breaks`` (arrives after that deadline) and ``decides`` (a terminal
-    signal).  ``requests`` has ``callback_id, started_at, timeout_s, heartbeat_s``.
-    """
-    j = (signals.join(requests.select("callback_id", "started_at", "timeout_s", "heartbeat_s"), "callback_id")
-         .filter((F.col("ts") >= F.col("started_at")) & (F.col("ts") <= at)))
-    w = Window.partitionBy("callback_id").orderBy("ts", "seq")
-    prev_beat = F.coalesce(F.lag("ts").over(w), F.col("started_at"))
-    j = j.withColumn("prev_beat", prev_beat)
-    j = j.withColumn("deadline_before", _deadline(F.col("started_at"), F.col("timeout_s"), F.col("prev_beat"),
-                                                  F.col("heartbeat_s")))
-    return (j.withColumn("breaks", F.coalesce(F.col("ts") > F.col("deadline_before"), F.lit(False)))
-            .withColumn("decides", F.col("kind").isin("SUCCESS", "FAILURE")))
+def first_stops(requests: DataFrame, signals: DataFrame, at: Column, slice_s: int = 3600) -> DataFrame:
+    """Where the walk of each callback stops: (callback_id, s, last), for callbacks with signals in range.
 
+    ``s`` is the stopping signal with ``breaks`` (it came after the deadline in force) and ``beat`` (the last heartbeat
+    before it), null when the walk goes on; ``last`` is the time of the last signal.
 
-def resolve(requests: DataFrame, signals: DataFrame, at: Column) -> DataFrame:
+    Signals are compared with the one before them within slices of ``slice_s`` seconds.  Each slice is summed up by its
+    first signal, its last one and its first stop, and only these summaries are put in a row, so a callback with millions
+    of heartbeats is spread over many tasks.
+    """
+    known = ["callback_id", "started_at", "timeout_s", "heartbeat_s"]
+    j = signals.join(requests.select(*known), "callback_id").filter((F.col("ts") >= F.col("started_at")) & (F.col("ts") <= at)) \
+        .withColumn("_slice", F.floor(F.unix_micros("ts") / F.lit(slice_s * 1_000_000)))
+    late = lambda ts, beat: F.coalesce(ts > _deadline(F.col("started_at"), F.col("timeout_s"), beat, F.col("heartbeat_s")), F.lit(False))
+    final = lambda kind: kind.isin("SUCCESS", "FAILURE")
+    signal = ["ts", "seq", "kind", "payload"]
+    j = j.withColumn("beat", F.lag("ts").over(Window.partitionBy("callback_id", "_slice").orderBy("ts", "seq"))) \
+        .withColumn("breaks", late(F.col("ts"), F.col("beat")))
+    inner = F.col("beat").isNotNull() & (F.col("breaks") | final(F.col("kind")))
+    slices = j.groupBy(*known, "_slice").agg(
+        F.min_by(F.struct(*signal), F.struct("ts", "seq")).alias("first"), F.max("ts").alias("last"),
+        F.min_by(F.struct(*signal, "breaks", "beat"), F.when(inner, F.struct("ts", "seq"))).alias("stop"))
+    before = F.coalesce(F.lag("last").over(Window.partitionBy("callback_id").orderBy("_slice")), F.col("started_at"))
+    slices = slices.withColumn("beat", before).withColumn("breaks", late(F.col("first.ts"), F.col("beat")))
+    head = F.struct(*(F.col(f"first.{c}").alias(c) for c in signal), "breaks", "beat")
+    stop = F.when(F.col("breaks") | final(F.col("first.kind")), head).otherwise(F.col("stop"))
+    return slices.withColumn("stop", stop).groupBy("callback_id").agg(
+        F.min_by("stop", F.when(F.col("stop").isNotNull(), F.col("_slice"))).alias("s"), F.max("last").alias("last"))
+
+
+def resolve(requests: DataFrame, signals: DataFrame, at: Column, slice_s: int = 3600) -> DataFrame:
     """One row per request started by ``at``: status, resolved_at, deciding signal, final deadline.
 
-    One pass: the walk's window marks, per signal, whether the walk already stopped before it;
-    one aggregate per callback then takes the stopping signal and the last heartbeat before it.
-    ``signals`` must hold one row per seq.
+    ``signals`` must hold one row per seq; see :func:`first_stops` for ``slice_s``.
     """
     reqs = requests.filter(F.col("started_at") <= at)
-    walked = walk_signals(reqs, signals, at)
-    stops = F.col("breaks") | F.col("decides")
-    earlier = Window.partitionBy("callback_id").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
-    walked = walked.withColumn("_halted", F.coalesce(F.max(stops).over(earlier), F.lit(False)))
-    live = ~F.col("_halted")
-    per = walked.groupBy("callback_id").agg(
-        F.min_by(F.struct("ts", "seq", "kind", "payload", "breaks"),
-                 F.when(live & stops, F.struct("ts", "seq"))).alias("s"),
-        F.max(F.when(live & ~stops, F.col("ts"))).alias("last_beat"))
+    per = first_stops(reqs, signals, at, slice_s)
     r = reqs.join(per, "callback_id", "left")
     decided = F.coalesce(F.col("s.kind").isin("SUCCESS", "FAILURE") & ~F.col("s.breaks"), F.lit(False))
-    beat = F.coalesce(F.col("last_beat"), F.col("started_at"))
+    beat = F.coalesce(F.col("s.beat"), F.col("last"), F.col("started_at"))
     deadline = _deadline(F.col("started_at"), F.col("timeout_s"), beat, F.col("heartbeat_s"))
     status = (F.when(decided & (F.col("s.kind") == "SUCCESS"), F.lit("SUCCEEDED"))
               .when(decided, F.lit("FAILED"))

@@ -87,7 +87,9 @@ def test_callbacks_random(spark):
     req = spark.createDataFrame(requests, "callback_id string, execution_id string, started_at timestamp, "
                                           "timeout_s long, heartbeat_s long")
     sig = spark.createDataFrame(signals, "callback_id string, seq long, ts timestamp, kind string, payload string")
-    got = {r.callback_id: r for r in C.resolve(req, sig, F.lit(BASE + dt.timedelta(seconds=at_s))).collect()}
+    moment = F.lit(BASE + dt.timedelta(seconds=at_s))
+    got = {r.callback_id: r for r in C.resolve(req, sig, moment).collect()}
+    assert got == {r.callback_id: r for r in C.resolve(req, sig, moment, slice_s=3).collect()}
     us = lambda d: int((d - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).total_seconds() * 1_000_000)
     for cid, _, started, timeout, gap in requests:
         if us(started) > us(BASE) + at_s * 1_000_000:
