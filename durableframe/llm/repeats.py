@@ -3,37 +3,43 @@
 Only suffixes that start at minimisers are kept: in every passage of ``min_words`` words, the group of eight words with
 the smallest hash.  Equal passages select the same places, so a shared passage has at least one kept suffix in each of
 its documents.  The suffixes of all documents are sorted, neighbours are compared, and each match is extended to the
-right and to the left.  A suffix carries the words around it up to the borders of the passages that selected it, as
-16-bit codes, so texts are read once and never travel.
+right and to the left.
+
+Most suffixes start like no other.  The first pass therefore only gathers the hash of each suffix's first words; the
+second reads the texts that share such a beginning and keeps the words around it, as 32-bit codes, up to the borders of
+the passages that selected it.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from ..session import materialize, scratch_path, ship_package
-from .encoding import per_text
+from ..session import materialize, ship_package
+from .encoding import per_text, values
 
 GROUP = 8
+#: Bytes of a word's code in the words around a suffix.
+CODE = 4
 #: Suffixes with equal first words that one task compares; longer runs are spread over all tasks.
 RUN_ROWS = 20_000
 SUFFIX = T.StructType([T.StructField("head", T.LongType()), T.StructField("at", T.LongType()),
                        T.StructField("left", T.BinaryType()), T.StructField("right", T.BinaryType())])
 
 
-def suffixes(text: str | None, min_words: int) -> list[tuple[int, int, bytes, bytes]]:
-    """The kept suffixes of one text: hash of the first words, place, words to the left (nearest first), to the right."""
+def _select(text: str | None, min_words: int) -> tuple[np.ndarray, ...]:
+    """Word codes of one text and its kept suffixes: hash of the first words, place, first and last passage choosing it."""
     words = (text or "").encode().split()
     n = len(words) - min_words + 1
     if n < 1:
-        return []
-    codes = np.fromiter(map(crc32, words), "<u8", len(words))
+        return np.empty(0, "<u4"), *[np.empty(0, "<i8")] * 4
+    codes = np.fromiter(map(xxhash.xxh64_intdigest, words), "<u8", len(words))
     heads = np.zeros(len(words) - GROUP + 1, "<u8")
     for i in range(GROUP):
         heads = heads * np.uint64(0x9E3779B97F4A7C15) + codes[i:len(heads) + i]
@@ -49,17 +55,31 @@ def suffixes(text: str | None, min_words: int) -> list[tuple[int, int, bytes, by
     place = (least & low).astype("i8")
     first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))  # first passage that selects each place
     last = np.append(first[1:], n) - 1
-    short = codes.astype("<u2")
-    right, left = short.tobytes(), short[::-1].tobytes()
-    size, signed = len(words), heads.view("<i8")
-    return [(int(signed[p]), p, left[2 * (size - p):2 * (size - a)], right[2 * p:2 * (b + min_words)])
-            for p, a, b in zip(place[first].tolist(), first.tolist(), last.tolist())]
+    place = place[first]
+    return codes.astype("<u4"), heads[place].view("<i8"), place, first, last
+
+
+def beginnings(text: str | None, min_words: int) -> list[int]:
+    """Hashes of the first words of all kept suffixes of one text."""
+    return _select(text, min_words)[1].tolist()
+
+
+def suffixes(text: str | None, min_words: int, shared: list[int]) -> list[tuple[int, int, bytes, bytes]]:
+    """The kept suffixes of one text that begin with one of the hashes ``shared``.
+
+    Each has the hash, its place, the words to the left (nearest first) and those to the right.
+    """
+    codes, *kept = _select(text, min_words)
+    right, left, size = codes.tobytes(), codes[::-1].tobytes(), len(codes)
+    wanted = np.isin(kept[0], np.array(shared, "<i8"))
+    return [(head, p, left[CODE * (size - p):CODE * (size - a)], right[CODE * p:CODE * (b + min_words)])
+            for head, p, a, b in zip(*(x[wanted].tolist() for x in kept))]
 
 
 def _common(codes: pa.Array, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common beginning of rows ``a`` and ``b`` of a column of 16-bit codes."""
-    offsets = np.frombuffer(codes.buffers()[1], "<i4")[codes.offset:codes.offset + len(codes) + 1] // 2
-    flat = np.frombuffer(codes.buffers()[2] or b"\0\0", "<u2", count=max(int(offsets[-1]), 1))
+    """Length of the common beginning of rows ``a`` and ``b`` of a column of word codes."""
+    offsets = np.frombuffer(codes.buffers()[1], "<i4")[codes.offset:codes.offset + len(codes) + 1] // CODE
+    flat = np.frombuffer(codes.buffers()[2] or bytes(CODE), "<u4", count=max(int(offsets[-1]), 1))
     out = np.zeros(len(a), "i8")
     for start in range(0, len(a), 20_000):
         x, y = a[start:start + 20_000], b[start:start + 20_000]
@@ -90,12 +110,12 @@ def _matches(rows: pa.Table, min_words: int) -> list[np.ndarray]:
         run = range(start, start + size)
         ways: dict[tuple, list[int]] = defaultdict(list)
         for i, x, y in zip(run, left.slice(start, size).to_pylist(), right.slice(start, size).to_pylist()):
-            for k in range(max(0, min_words - len(y) // 2), len(x) // 2 + 1):
-                ways[x[:2 * k], y[:2 * (min_words - k)]].append(i)
+            for k in range(max(0, min_words - len(y) // CODE), len(x) // CODE + 1):
+                ways[x[:CODE * k], y[:CODE * (min_words - k)]].append(i)
         reach: dict[int, tuple[int, int]] = {}
         for (x, _), same in ways.items():
             if len(same) > 1 and len(set(doc[same].tolist())) > 1:
-                k = len(x) // 2
+                k = len(x) // CODE
                 for i in same:
                     low, high = reach.get(i, (k, k))
                     reach[i] = min(low, k), max(high, k)
@@ -132,11 +152,11 @@ def _spread(rows: DataFrame, min_words: int) -> DataFrame:
 
     Passages are counted by hash, which combines before the shuffle, so it does not matter how often one occurs.
     """
-    first = F.greatest(F.lit(min_words) - (F.length("right") / 2).cast("int"), F.lit(0))
-    last = (F.length("left") / 2).cast("int")
+    first = F.greatest(F.lit(min_words) - (F.length("right") / CODE).cast("int"), F.lit(0))
+    last = (F.length("left") / CODE).cast("int")
     passages = rows.filter(first <= last).select("doc", "at", "head", "left", "right", F.explode(F.sequence(first, last)).alias("k")) \
-        .select("doc", "at", "k", F.xxhash64("head", "k", F.expr("substring(`left`, 1, 2 * k)"),
-                                             F.expr(f"substring(`right`, 1, 2 * ({min_words} - k))")).alias("passage"))
+        .select("doc", "at", "k", F.xxhash64("head", "k", F.expr(f"substring(`left`, 1, {CODE} * k)"),
+                                             F.expr(f"substring(`right`, 1, {CODE} * ({min_words} - k))")).alias("passage"))
     shared = materialize(passages.groupBy("passage").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
                          .filter("low < high").select("passage"), "long-run-passages")
     # All passages of a suffix hold its start, so together they are one span.
@@ -144,6 +164,18 @@ def _spread(rows: DataFrame, min_words: int) -> DataFrame:
         (F.col("at") - F.max("k")).alias("start"), (F.col("at") - F.min("k") + min_words).alias("end")).drop("at")
 
 
+def _around(texts: DataFrame, partners: DataFrame, min_words: int) -> DataFrame:
+    """The suffixes of ``texts`` whose beginnings ``partners`` names for their document, with the words around them."""
+    kind = T.ArrayType(SUFFIX)
+
+    def run(text: pa.Array, shared: pa.Array) -> pa.Array:
+        return pa.array([suffixes(x, min_words, y) for x, y in zip(values(text), values(shared))], to_arrow_type(kind))
+
+    named = partners.groupBy("doc").agg(F.collect_set("head").alias("shared"))
+    return texts.join(named, "doc").select("doc", F.explode(F.arrow_udf(run, kind)("text", "shared")).alias("s")) \
+        .select("doc", "s.*")
+
+
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
     """Documents with passages of at least ``min_words`` words that occur in other documents too.
 
@@ -155,15 +187,17 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         raise ValueError(f"min_words must be at least {2 * GROUP}")
     spark = docs.sparkSession
     ship_package(spark)
-    path = scratch_path(spark, "suffixes")
-    kept = per_text(lambda x: suffixes(x, min_words), T.ArrayType(SUFFIX))
-    docs.select(F.col(id_col).cast("long").alias("doc"), F.explode(kept(F.col(text_col))).alias("s")) \
-        .filter("doc is not null").select("doc", "s.*").write.option("compression", "zstd").parquet(path)
-    rows = spark.read.parquet(path)
-    long_runs = materialize(rows.groupBy("head").count().filter(F.col("count") > RUN_ROWS).select("head"), "long-runs")
-    near = rows.join(long_runs, "head", "left_anti").repartition("head").sortWithinPartitions("head", "right", "doc", "at") \
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).filter("doc is not null")
+    heads = per_text(lambda x: beginnings(x, min_words), T.ArrayType(T.LongType()))
+    places = materialize(texts.select("doc", F.explode(heads("text")).alias("head")), "suffix-beginnings")
+    runs = places.groupBy("head").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("head").alias("n")) \
+        .filter("low < high").select("head", (F.col("n") > RUN_ROWS).alias("long"))
+    partners = materialize(places.join(runs, "head").select("doc", "head", "long"), "shared-beginnings")
+    near = _around(texts, partners.filter("not long"), min_words).repartition("head") \
+        .sortWithinPartitions("head", "right", "doc", "at") \
         .mapInArrow(lambda batches: _neighbours(batches, min_words), "doc long, start long, end long")
-    spans = near.union(_spread(rows.join(long_runs, "head", "left_semi"), min_words)).distinct()
+    far = materialize(_around(texts, partners.filter("long"), min_words), "long-runs")
+    spans = near.union(_spread(far, min_words)).distinct()
     earlier = Window.partitionBy("doc").orderBy("start", "end")
     new = F.col("start") > F.coalesce(F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     merged = spans.withColumn("new", new.cast("int")).withColumn("part", F.sum("new").over(earlier)) \

@@ -107,6 +107,14 @@ def test_shared_passages_match_brute_force(docs, monkeypatch, run_rows):
     assert got == {i: n for i, n in want.items() if n}
 
 
+def test_one_differing_word_is_never_taken_for_equal(docs):
+    # Words made up for the test: among so many, some pairs agree in the low 16 bits of any hash.
+    cut = prose(8, 49)
+    rows = docs([(i, f"{cut} w{i}") for i in range(3000)])
+    assert repeats.shared_passages(rows).count() == 0
+    assert repeats.shared_passages(rows.union(docs([(5000, f"{cut} w7 end")]))).count() == 2
+
+
 def test_leaks_are_found_and_verified(spark, docs, monkeypatch):
     items = [(i, f"{prose(900 + i, 25)}? {prose(950 + i, 6)}.") for i in range(30)] + [(30, None), (31, ""), (None, "x y")]
     rows = [*ODD, (1, f"{prose(1, 300)} {items[3][1]} {prose(2, 10)}"), (2, items[4][1].upper()), (3, items[5][1].split("?")[0]),
