@@ -87,14 +87,14 @@ def from_patterns(patterns: list[list[int]], lengths: list[int]) -> Bins:
     return [[free[n].pop() for n in p] for p in patterns if all(len(free[n]) >= k for n, k in Counter(p).items())]
 
 
-def evolve(lengths: list[int], capacity: int, patterns: list[list[int]], seed: int) -> Bins:
-    """Pack the pieces of one island into few bins."""
+def evolve(lengths: list[int], capacity: int, patterns: list[list[int]], seed: int, best: Bins | None = None) -> Bins:
+    """Pack the pieces of one island into few bins; the result is never worse than ``best``, an earlier packing."""
     least, chance = math.ceil(sum(lengths) / capacity), random.Random(seed)
     falling = sorted(range(len(lengths)), key=lambda i: -lengths[i])
     fill = lambda b: sum(lengths[i] for i in b)
     # Fewer bins first, then uneven ones: one nearly empty bin is close to one bin less.
     cost = lambda bins: (len(bins), -sum(fill(b) ** 2 for b in bins))
-    people = [best_fit(falling, lengths, [], capacity)]
+    people = [best or best_fit(falling, lengths, [], capacity)]
     if len(people[0]) > least:
         people.append(inject(people[0], from_patterns(patterns, lengths), lengths, capacity))
         for _ in range(POPULATION - len(people)):
@@ -111,17 +111,24 @@ def evolve(lengths: list[int], capacity: int, patterns: list[list[int]], seed: i
 
 
 def _settle(pieces: DataFrame, capacity: int, patterns: DataFrame | None, epoch: int) -> DataFrame:
-    """Pack every island and return its pieces with their sequence, place and the fill of the sequence."""
-    columns = ["island", "doc_id", "row", "length", "pattern"]
-    rows = pieces.withColumn("pattern", F.lit(None).cast("array<long>")).select(*columns)
+    """Pack every island and return its pieces with their sequence, place and the fill of the sequence.
+
+    Pieces that already have a ``bin`` start from that packing.
+    """
+    none = F.lit(None).cast("long")
+    rows = pieces.select("island", "row", "length", "bin" if "bin" in pieces.columns else none.alias("bin"),
+                         F.lit(None).cast("array<long>").alias("pattern"))
     if patterns is not None:
-        none = F.lit(None).cast("long")
         rows = rows.union(patterns.select("island", none, none, none, "pattern"))
 
     def pack(table: pa.Table) -> pa.Table:
         own = table.filter(pa.compute.is_valid(table["row"])).sort_by("row")
         lengths = own["length"].to_pylist()
-        bins = evolve(lengths, capacity, [p for p in table["pattern"].to_pylist() if p], epoch)
+        earlier: dict[int, list[int]] = defaultdict(list)
+        for i, k in enumerate(own["bin"].to_pylist()):
+            if k is not None:
+                earlier[k].append(i)
+        bins = evolve(lengths, capacity, [p for p in table["pattern"].to_pylist() if p], epoch, list(earlier.values()))
         order = np.array([i for b in bins for i in b], "i8")
         counts, sizes = np.array([len(b) for b in bins], "i8"), np.array(lengths, "i8")[order]
         before = np.cumsum(sizes) - sizes
@@ -154,14 +161,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
         bins = packed.groupBy("island", "bin").agg(F.max("fill").alias("fill"), F.collect_list("length").alias("pattern"))
         elites = bins.filter((F.size("pattern") > 1) & (F.col("fill") == capacity) & (F.col("bin") % EVERY == 0)) \
             .select(((F.col("island") + 1) % islands).alias("island"), "pattern")
-        packed = _settle(dealt, capacity, elites, 1)
+        packed = _settle(packed, capacity, elites, 1)
         # The emptiest bin of each island is opened; its pieces are packed together with those of the others.
         worst = packed.groupBy("island").agg(F.min_by("bin", "fill").alias("bin")).withColumn("open", F.lit(True))
         marked = packed.join(worst, ["island", "bin"], "left")
         loose = marked.filter("open").select("row", "length")
         again = max(math.ceil(loose.count() / ISLAND_PIECES), 1)
-        rest = _settle(loose.withColumn("doc_id", F.lit(None).cast("long"))
-                       .withColumn("island", islands + F.pmod(F.xxhash64("row"), F.lit(again))), capacity, None, 2)
+        rest = _settle(loose.withColumn("island", islands + F.pmod(F.xxhash64("row"), F.lit(again))), capacity, None, 2)
         packed = marked.filter("open is null").select(*rest.columns).union(rest)
     return pieces.join(packed.select("row", "offset", F.expr("(island << 32) + bin").alias("sequence_id")), "row") \
         .select(F.col("doc_id").alias(id_col), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
