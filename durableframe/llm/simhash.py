@@ -79,8 +79,14 @@ def _bits_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _spanning(fp: np.ndarray, side: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
     """Links that connect all linked rows of one large leaf, without listing all pairs.
 
-    Rows of different blocks are compared when the leaf is a pair of blocks (``side`` 0 and 1).
+    Rows of different blocks are compared when the leaf is a pair of blocks (``side`` 0 and 1).  Rows are ordered by
+    their distance to one of them, the vantage point; those whose distance differs by more than ``max_bits`` are skipped.
     """
+    away = _bits_apart(fp, fp[0]).astype("i8")
+    order = np.argsort(away, kind="stable")
+    fp, side, away = fp[order], side[order], away[order]
+    one_block = side.min() == side.max()
+    shell = np.searchsorted(away, np.arange(-max_bits, BITS + max_bits + 2))  # first row at each distance
     free = np.ones(len(fp), bool)
     for first in range(len(fp)):
         if not free[first]:
@@ -88,7 +94,9 @@ def _spanning(fp: np.ndarray, side: np.ndarray, max_bits: int) -> Iterator[tuple
         free[first], queue = False, [first]
         while queue:
             at = queue.pop()
-            rest = np.flatnonzero(free if side[0] == side[-1] else free & (side != side[at]))
+            low, high = shell[away[at]], shell[away[at] + 2 * max_bits + 1]
+            open_rows = free[low:high] if one_block else free[low:high] & (side[low:high] != side[at])
+            rest = low + np.flatnonzero(open_rows)
             near = rest[_bits_apart(fp[rest], fp[at]) <= max_bits]
             free[near] = False
             queue += near.tolist()
@@ -113,8 +121,8 @@ def _compare(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Re
             a.append(fp[hit])
             b.append(fp[hit + step])
         for start, size in zip(starts[sizes > 16], sizes[sizes > 16]):
-            order = start + np.argsort(side[start:start + size], kind="stable")
-            pairs = np.array(list(_spanning(fp[order], side[order], max_bits)), "i8").reshape(-1, 2)
+            leaf_rows = slice(start, start + size)
+            pairs = np.array(list(_spanning(fp[leaf_rows], side[leaf_rows], max_bits)), "i8").reshape(-1, 2)
             a.append(pairs[:, 0])
             b.append(pairs[:, 1])
         join = (lambda x: np.concatenate(x) if x else np.empty(0, "i8"))

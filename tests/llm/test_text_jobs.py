@@ -182,6 +182,51 @@ def test_crossover_keeps_every_piece_once():
     assert all(sum(lengths[i] for i in x) <= 100 for x in child)
 
 
+def test_an_earlier_packing_is_never_lost():
+    lengths = [random.Random(i).randint(20, 60) for i in range(120)]
+    best = packing.evolve(lengths, 100, [], 1)
+    for seed in range(5):
+        again = packing.evolve(lengths, 100, [[50, 50]], seed, best)
+        assert len(again) <= len(best) and sorted(i for b in again for i in b) == list(range(120))
+
+
+def test_few_pieces_are_packed_as_well_as_possible():
+    def fewest(lengths, rooms=()):
+        """Try every bin for every piece."""
+        if not lengths:
+            return len(rooms)
+        n, rest = lengths[0], lengths[1:]
+        tried = [fewest(rest, (*rooms[:k], r - n, *rooms[k + 1:])) for k, r in enumerate(rooms) if r >= n]
+        return min([*tried, fewest(rest, (*rooms, 20 - n))])
+
+    for seed in range(30):
+        lengths = [random.Random(100 * seed + i).randint(3, 14) for i in range(7)]
+        assert len(packing.evolve(lengths, 20, [], seed)) == fewest(lengths)
+
+
+def test_spanning_links_join_what_all_pairs_join():
+    r = random.Random(3)
+    for blocks in (1, 2):
+        prints = [sum(1 << b for b in r.sample(range(24), r.randint(0, 6))) for _ in range(150)]
+        fp, side = np.array(prints, "i8"), np.array([r.randrange(blocks) for _ in prints])
+        links = list(simhash._spanning(fp, side, 3))
+        pairs = [(a, b) for i, a in enumerate(prints) for j, b in enumerate(prints[:i])
+                 if (a ^ b).bit_count() <= 3 and (blocks == 1 or side[i] != side[j])]
+
+        def groups(edges):
+            name = {p: p for p in prints}
+            for a, b in edges:
+                if name[a] != name[b]:
+                    old, new = name[a], name[b]
+                    name = {p: new if n == old else n for p, n in name.items()}
+            found = defaultdict(set)
+            for p, n in name.items():
+                found[n].add(p)
+            return set(map(frozenset, found.values()))
+
+        assert all((a ^ b).bit_count() <= 3 for a, b in links) and groups(links) == groups(pairs)
+
+
 def test_quality_model_on_held_out_texts(spark, docs):
     junk = lambda i: " ".join(w.upper() + "!!" for w in prose(i, 80).split())
     rows = [(i, junk(i) if i % 4 == 0 else prose(i, 80)) for i in range(200)]
