@@ -165,15 +165,19 @@ def _spread(rows: DataFrame, min_words: int) -> DataFrame:
 
 
 def _around(texts: DataFrame, partners: DataFrame, min_words: int) -> DataFrame:
-    """The suffixes of ``texts`` whose beginnings ``partners`` names for their document, with the words around them."""
+    """The suffixes of ``texts`` whose beginnings ``partners`` names for their document, with the words around them.
+
+    ``long`` tells whether very many suffixes begin alike.
+    """
     kind = T.ArrayType(SUFFIX)
 
     def run(text: pa.Array, shared: pa.Array) -> pa.Array:
         return pa.array([suffixes(x, min_words, y) for x, y in zip(values(text), values(shared))], to_arrow_type(kind))
 
-    named = partners.groupBy("doc").agg(F.collect_set("head").alias("shared"))
-    return texts.join(named, "doc").select("doc", F.explode(F.arrow_udf(run, kind)("text", "shared")).alias("s")) \
-        .select("doc", "s.*")
+    named = partners.groupBy("doc").agg(F.collect_set("head").alias("shared"),
+                                        F.collect_set(F.when(F.col("long"), F.col("head"))).alias("frequent"))
+    return texts.join(named, "doc").select("doc", "frequent", F.explode(F.arrow_udf(run, kind)("text", "shared")).alias("s")) \
+        .select("doc", "s.*", F.array_contains("frequent", F.col("s.head")).alias("long"))
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
@@ -190,14 +194,13 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).filter("doc is not null")
     heads = per_text(lambda x: beginnings(x, min_words), T.ArrayType(T.LongType()))
     places = materialize(texts.select("doc", F.explode(heads("text")).alias("head")), "suffix-beginnings")
-    runs = places.groupBy("head").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("head").alias("n")) \
-        .filter("low < high").select("head", (F.col("n") > RUN_ROWS).alias("long"))
-    partners = materialize(places.join(runs, "head").select("doc", "head", "long"), "shared-beginnings")
-    near = _around(texts, partners.filter("not long"), min_words).repartition("head") \
-        .sortWithinPartitions("head", "right", "doc", "at") \
+    # Written, so that Spark can split the join at a beginning that very many suffixes have.
+    runs = materialize(places.groupBy("head").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("head").alias("n"))
+                       .filter("low < high").select("head", (F.col("n") > RUN_ROWS).alias("long")), "runs")
+    rows = materialize(_around(texts, places.join(runs, "head"), min_words), "suffixes")
+    near = rows.filter("not long").drop("long").repartition("head").sortWithinPartitions("head", "right", "doc", "at") \
         .mapInArrow(lambda batches: _neighbours(batches, min_words), "doc long, start long, end long")
-    far = materialize(_around(texts, partners.filter("long"), min_words), "long-runs")
-    spans = near.union(_spread(far, min_words)).distinct()
+    spans = near.union(_spread(rows.filter("long"), min_words)).distinct()
     earlier = Window.partitionBy("doc").orderBy("start", "end")
     new = F.col("start") > F.coalesce(F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     merged = spans.withColumn("new", new.cast("int")).withColumn("part", F.sum("new").over(earlier)) \
