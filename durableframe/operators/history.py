@@ -60,6 +60,35 @@ def fold_operations(events: DataFrame) -> DataFrame:
         F.col("t.ended_at").alias("ended_at"), "s.due_at", "callback_id")
 
 
+def summarize_operations(events: DataFrame) -> DataFrame:
+    """What each event says about its operation, in the columns that :func:`merge_operations` merges.
+
+    ``first``, ``ended``, ``begun`` and ``called`` start with the event_id that decides between two of them.
+    """
+    known = F.col("event_id").isNotNull()
+    started = F.col("_suffix") == "STARTED"
+    said = lambda applies, *columns: F.when(known & applies, F.struct("event_id", *columns))
+    return operation_events(events).select(
+        "execution_id", "op_id",
+        said(F.lit(True), "parent_id", "name", F.col("_type").alias("type"), "sub_type").alias("first"),
+        said(~started, F.col("_suffix").alias("status"), F.col("payload").alias("result"), "error", F.col("ts").alias("ended_at")).alias("ended"),
+        said(started, F.col("ts").alias("started_at"), "due_at").alias("begun"),
+        said(F.col("callback_id").isNotNull(), "callback_id").alias("called"), "attempt", F.col("ts").alias("seen"))
+
+
+def merge_operations(summaries: DataFrame, *more) -> DataFrame:
+    """One summary per operation, whichever events each row covers and however often they are repeated."""
+    return summaries.groupBy("execution_id", "op_id").agg(
+        F.min("first").alias("first"), F.max("ended").alias("ended"), F.min("begun").alias("begun"),
+        F.min("called").alias("called"), F.max("attempt").alias("attempt"), F.max("seen").alias("seen"), *more)
+
+
+def summarized_operations(summaries: DataFrame) -> DataFrame:
+    """The operation table of merged summaries; equals :func:`fold_operations` over the same events."""
+    return summaries.select("execution_id", "op_id", "first.*", "ended.*", "begun.*", "called.*", "attempt") \
+        .drop("event_id").withColumn("status", F.coalesce("status", F.lit("STARTED"))).select(*OPERATION_COLUMNS)
+
+
 def fold_executions(events: DataFrame) -> DataFrame:
     """Status, input, result and error of every execution.
 

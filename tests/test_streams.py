@@ -125,3 +125,19 @@ def test_a_stream_without_decisions_is_empty(spark):
                           "target_id string, seq long, ts timestamp, value double, state string") \
         .write.parquet(f"{work}/observations.parquet")
     assert streams.stream_until(spark, work).count() == 0
+
+
+@pytest.mark.parametrize("keep_s", [0, 3600, 10**9])
+def test_finished_operations_leave_the_state_and_stay_in_the_table(spark, small, keep_s):
+    """Three files hold the events in any order, so many arrive after their operation has left the state."""
+    work = scratch_path(spark, "expiry")
+    rows = spark.read.schema(TABLES["op_history"]).parquet(f"{small}/op_history.parquet")
+    rows.repartition(3, F.xxhash64("execution_id", "event_id")).write.parquet(f"{work}/in/op_history.parquet")
+    for _ in range(2):  # the second run finds nothing new
+        result = streams.stream_operation_state(spark, f"{work}/in", f"{work}/out", 1, keep_s)
+        assert_same(result, duck(small, streams.STREAM_OPERATION_STATE_SQL))
+    last = spark.read.parquet(f"{work}/out/state").filter("_batch = 2")
+    now = rows.agg(F.max("ts")).first()[0]
+    expired = F.unix_micros("ended.ended_at") + keep_s * 1_000_000 <= F.unix_micros(F.lit(now))
+    assert last.filter(expired).count() == 0
+    assert (last.count() == result.count()) == (keep_s == 10**9)
