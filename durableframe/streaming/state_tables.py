@@ -1,18 +1,13 @@
-"""Live tables kept by streaming aggregations and keyed state: operations and the change feed."""
+"""Live tables kept by streaming aggregations: operations and the change feed."""
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from ..functions import ACTION_STATUS
+from ..functions import action_status
 from ..operators import history as H
 
 CHANGE_COLUMNS = ["seq", "execution_id", "op_id", "run_id", "ts", "status", "previous_status"]
-CHANGE_SCHEMA = ("seq long, execution_id string, op_id string, run_id string, ts timestamp, status string, "
-                 "previous_status string")
 
 
 def operation_state(history_stream: DataFrame) -> DataFrame:
@@ -25,36 +20,16 @@ def operation_state(history_stream: DataFrame) -> DataFrame:
     return H.fold_operations(history_stream)
 
 
-def _changes(key, pdfs, state):
-    execution_id, op_id = key
-    seen = json.loads(state.get[0]) if state.exists else {}
-    fresh = False
-    for pdf in pdfs:
-        for row in pdf.itertuples(index=False):
-            k = str(int(row.seq))
-            if k not in seen:
-                seen[k] = [int(row.seq), row.run_id, int(pd.Timestamp(row.ts).value // 1000),
-                           ACTION_STATUS.get(row.action)]
-                fresh = True
-    if not fresh:
-        return
-    state.update((json.dumps(seen),))
-    rows, prev = [], None
-    for i, (seq, run_id, ts_us, status) in enumerate(sorted(seen.values())):
-        if i == 0 or status != prev:
-            rows.append((seq, execution_id, op_id, run_id, pd.Timestamp(ts_us, unit="us"), status,
-                         prev if i else None))
-        prev = status
-    yield pd.DataFrame(rows, columns=CHANGE_COLUMNS)
-
-
 def change_feed(updates_stream: DataFrame) -> DataFrame:
     """Status changes per operation from an update stream in any order, with repeats.
 
-    Keyed state per operation holds its updates by seq (bounded by the operation's attempts).
-    When new updates arrive, the operation's whole change list is recomputed in seq order and
-    re-emitted; the current feed is the latest emitted list of each operation.
+    The state holds the distinct updates of each operation (bounded by the operation's attempts).  When updates arrive,
+    the operation's whole change list is worked out in seq order and emitted again; the current feed is the latest
+    emitted list of each operation.
     """
-    rows = updates_stream.select("execution_id", "op_id", "seq", "run_id", "ts", "action")
-    return rows.groupBy("execution_id", "op_id").applyInPandasWithState(
-        _changes, CHANGE_SCHEMA, "updates string", "update", "NoTimeout")
+    update = F.struct("seq", "run_id", "ts", action_status(F.col("action")).alias("status"))
+    kept = updates_stream.groupBy("execution_id", "op_id").agg(F.sort_array(F.collect_set(update)).alias("updates"))
+    before = F.transform("updates", lambda x, i: F.struct(
+        *(x[c].alias(c) for c in ("seq", "run_id", "ts", "status")), F.get("updates", i - 1)["status"].alias("previous_status")))
+    changed = F.filter(before, lambda x, i: (i == 0) | ~x["status"].eqNullSafe(x["previous_status"]))
+    return kept.select("execution_id", "op_id", F.inline(changed)).select(*CHANGE_COLUMNS)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from durableframe.plans import streams
 from durableframe.schemas import TABLES
 from durableframe.session import scratch_path
+from durableframe.sources.tables import stream_table
+from durableframe.streaming import state_tables
 from oracle import assert_same, duck
 
 CASES = {
@@ -141,3 +143,18 @@ def test_finished_operations_leave_the_state_and_stay_in_the_table(spark, small,
     expired = F.unix_micros("ended.ended_at") + keep_s * 1_000_000 <= F.unix_micros(F.lit(now))
     assert last.filter(expired).count() == 0
     assert (last.count() == result.count()) == (keep_s == 10**9)
+
+
+def test_the_change_feed_runs_no_python_per_operation(spark, small):
+    feed = state_tables.change_feed(stream_table(spark, small, "op_updates"))
+    assert "InPandas" not in feed._jdf.queryExecution().toString()
+
+
+def test_the_change_feed_takes_updates_late_and_twice(spark):
+    # Made-up updates: seq 2 changes nothing, and seq 1 and 3 come after 4, one of them twice.
+    work, folder = scratch_path(spark, "feed"), scratch_path(spark, "updates")
+    row = "select {0}L seq, 'e' execution_id, 'o' op_id, 'r' run_id, timestamp_seconds({0}) ts, '{1}' action"
+    for part in ([(4, "SUCCEED"), (2, "START")], [(1, "START"), (3, "RETRY"), (3, "RETRY")]):
+        spark.sql(" union all ".join(row.format(*x) for x in part)).coalesce(1).write.mode("append").parquet(f"{folder}/op_updates.parquet")
+        got = streams.stream_change_feed(spark, folder, work).orderBy("seq").select("seq", "status", "previous_status").collect()
+    assert list(map(tuple, got)) == [(1, "STARTED", None), (3, "PENDING", "STARTED"), (4, "SUCCEEDED", "PENDING")]
