@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from ..functions import add_seconds, utc_date, utc_ts
 from ..operators import history as H
 from ..operators.ranking import position_in_group
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from .history import FOLD_EXECUTIONS_SQL, FOLD_OPERATIONS_SQL, events, function_name
 
 
+#: Numbers of events of one execution that are handled together.
+SLICE = 10_000
+
+
 def step_regressions(spark: SparkSession, folder: str, release_at: str = "2026-03-16 00:00:00", percent: int = 95) -> DataFrame:
     """Failures and durations of steps before and since a release, per function and step name.
 
@@ -63,23 +67,31 @@ def archive_history(history: DataFrame, archive: str, remaining: str, as_of: str
     folder ``remaining``.  Both together must hold every event once, else the run fails and ``history`` stays in use.  It
     is never changed here: replace it by ``remaining`` afterwards.  Repeating a run writes the same files again, and a
     run over what remains moves nothing.
+
+    Events are shuffled once, by execution and slices of its events, so that a long execution is spread over many tasks.
+    The table of ended executions compresses well and looks small; merge joins keep it off the driver.
     """
     spark, old = history.sparkSession, add_seconds(utc_ts(as_of), F.lit(-86_400 * days))
     quiet = history.groupBy("execution_id").agg(F.max("ts").alias("last")).filter(F.col("last") < old)
-    ended = H.fold_executions(history).filter("end_event is not null").join(quiet, "execution_id", "left_semi") \
-        .select("execution_id", utc_date(F.col("ended_at")).alias("archive_date"))
-    once = history.dropDuplicates(["execution_id", "event_id"])
-    run = F.lit(as_of[:10]).alias("run")
-    once.join(ended, "execution_id").select(*history.columns, "archive_date", run).write.mode("overwrite") \
+    ends = H.fold_executions(history.filter(F.col("event_type").isin(*H.EXECUTION_END)))
+    ended = materialize(ends.join(quiet, "execution_id", "left_semi")
+                        .select("execution_id", utc_date(F.col("ended_at")).alias("archive_date")), "ended-executions")
+    content, seen = F.xxhash64(*history.columns).cast("decimal(38,0)"), Observation()
+    sliced = history.withColumn("_slice", F.coalesce(F.floor(F.col("event_id") / SLICE), F.lit(-1)))
+    once = sliced.repartition("execution_id", "_slice").dropDuplicates(["execution_id", "_slice", "event_id"]) \
+        .observe(seen, F.count(F.lit(1)).alias("events"), F.coalesce(F.sum(content), F.lit(0)).alias("content"))
+    dates = sliced.select("execution_id", "_slice").distinct().join(ended.hint("merge"), "execution_id")
+    dated = materialize(once.join(dates, ["execution_id", "_slice"], "left").select(*history.columns, "archive_date"), "dated-events")
+    dated.filter("archive_date is not null").withColumn("run", F.lit(as_of[:10])).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("archive_date", "run").parquet(archive)
-    once.join(ended, "execution_id", "left_anti").write.mode("overwrite").parquet(remaining)
+    dated.filter("archive_date is null").drop("archive_date").write.mode("overwrite").parquet(remaining)
     written = T.StructType([*history.schema, T.StructField("archive_date", T.DateType()), T.StructField("run", T.StringType())])
     moved = spark.read.schema(written).parquet(archive).filter(F.col("run") == as_of[:10]).drop("run")
     kept = spark.read.schema(history.schema).parquet(remaining)
-    content = F.coalesce(F.sum(F.xxhash64(*history.columns).cast("decimal(38,0)")), F.lit(0))
-    total = lambda df: df.agg(F.count(F.lit(1)), content).first()
-    both = total(moved.join(ended, "execution_id", "left_semi")), total(kept)
-    if tuple(total(once)) != tuple(map(sum, zip(*both))):
+    total = lambda df: df.agg(F.count(F.lit(1)), F.coalesce(F.sum("content"), F.lit(0))).first()
+    both = (total(moved.select("execution_id", content.alias("content")).join(ended.hint("merge"), "execution_id", "left_semi")),
+            total(kept.select(content.alias("content"))))
+    if (seen.get["events"], seen.get["content"]) != tuple(map(sum, zip(*both))):
         raise RuntimeError("archive and remaining history do not add up to the history; nothing was removed")
     return moved
 
@@ -90,7 +102,8 @@ def archive_finished_executions(spark: SparkSession, folder: str, as_of: str = "
     moved = archive_history(events(spark, folder), f"{store}/archive", f"{store}/remaining", as_of)
     sizes = moved.groupBy("execution_id", "archive_date").agg(
         F.count(F.lit(1)).alias("events"), F.sum(F.coalesce(F.octet_length("payload"), F.lit(0)).cast("long")).alias("payload_bytes"))
-    return H.fold_executions(moved).select("execution_id", "status", "ended_at").join(sizes, "execution_id") \
+    deciding = F.col("event_type").isin("INVOCATION_COMPLETED", *H.EXECUTION_END)
+    return H.fold_executions(moved.filter(deciding)).select("execution_id", "status", "ended_at").join(sizes, "execution_id") \
         .select("execution_id", "status", "ended_at", "archive_date", "events", "payload_bytes")
 
 

@@ -25,6 +25,20 @@ def test_archive_and_remaining_history_hold_every_event_once(spark, small):
     assert key(spark.read.parquet(f"{work}/archive")) + key(spark.read.parquet(f"{work}/next")) == want
 
 
+def test_archiving_handles_each_whole_event_once(spark, small):
+    work, handled = scratch_path(spark, "once"), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(payload):
+        handled.add(1)
+        return payload
+
+    history = events(spark, small)
+    seen = history.withColumn("payload", counted("payload"))
+    assert archive_history(seen, f"{work}/archive", f"{work}/remaining", "2026-04-01 00:00:00").count()
+    assert handled.value < 1.5 * history.count()  # only the ends of executions are looked at before
+
+
 def test_codecs_read_back_and_quarantine_damage(spark):
     texts = [None, "", " x\n", "{\"sku\": \"ä€😀\"}", "[1, 2", "y" * 100_000]
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
