@@ -39,21 +39,25 @@ def first_rule(errors: DataFrame, rules: DataFrame) -> DataFrame:
     """The deciding rule of each error under a caller's rule table: (error_id, execution_id, retry_class, rule_id).
 
     A rule's conditions all have to hold, unset ones aside; the lowest priority decides, then the lowest rule_id.
-    Errors without a rule are RETRYABLE.  Rules are looked up by call and error code, each either set or unset.
+    Errors without a rule are RETRYABLE.  Rules are gathered by the call and error code that they ask for, each
+    either set or unset, and every error looks at its four groups in place.
     """
-    none = F.lit(None).cast("string")
-    forms = F.array_distinct(F.array(*(F.struct(a.alias("api"), c.alias("code")) for a in (F.col("api"), none)
-                                       for c in (F.col("error_code"), none))))
-    asked = errors.select("error_id", "execution_id", "status_code", "message", F.explode(forms).alias("form"))
-    same = F.col("form.api").eqNullSafe(F.col("r.api")) & F.col("form.code").eqNullSafe(F.col("r.error_code"))
-    holds = lambda unset, test: F.col(unset).isNull() | F.coalesce(test, F.lit(False))
-    match = (F.col("r.rule_id").isNotNull() & holds("r.status_from", F.col("status_code") >= F.col("r.status_from"))
-             & holds("r.status_to", F.col("status_code") <= F.col("r.status_to"))
-             & holds("r.message_prefix", F.col("message").startswith(F.col("r.message_prefix"))))
-    decided = asked.join(rules.alias("r"), same, "left").groupBy("error_id", "execution_id").agg(
-        F.min(F.when(match, F.struct("r.priority", "r.rule_id", "r.retry_class"))).alias("rule"))
-    return decided.select("error_id", "execution_id", F.coalesce("rule.retry_class", F.lit("RETRYABLE")).alias("retry_class"),
-                          "rule.rule_id")
+    rule = F.struct("priority", "rule_id", "retry_class", "status_from", "status_to", "message_prefix")
+    gathered = F.sort_array(F.collect_list(rule))
+    holds = lambda unset, test: unset.isNull() | F.coalesce(test, F.lit(False))
+    match = lambda r: (holds(r["status_from"], F.col("status_code") >= r["status_from"])
+                       & holds(r["status_to"], F.col("status_code") <= r["status_to"])
+                       & holds(r["message_prefix"], F.col("message").startswith(r["message_prefix"])))
+    rules, found = rules.filter("rule_id is not null"), []
+    for keys in ([], ["api"], ["error_code"], ["api", "error_code"]):
+        group = rules
+        for column in ("api", "error_code"):
+            group = group.filter(F.col(column).isNotNull() if column in keys else F.col(column).isNull())
+        group = group.groupBy(*keys).agg(gathered.alias(f"rules{len(found)}"))
+        errors = errors.join(group, keys, "left") if keys else errors.crossJoin(group)
+        found.append(F.get(F.filter(f"rules{len(found)}", match), F.lit(0)))
+    return errors.select("error_id", "execution_id", F.least(*found).alias("rule")).select(
+        "error_id", "execution_id", F.coalesce("rule.retry_class", F.lit("RETRYABLE")).alias("retry_class"), "rule.rule_id")
 
 
 def triage_with_rules(spark: SparkSession, folder: str) -> DataFrame:

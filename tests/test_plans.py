@@ -55,3 +55,8 @@ def test_current_state_shuffles_once(spark, small):
     from durableframe.plans import ledger
     plan = ledger.current_state(spark, small)._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_triage_with_rules_neither_sorts_nor_multiplies_errors(spark, small):
+    plan = triage.triage_with_rules(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "Generate" not in plan
