@@ -31,13 +31,17 @@ def walk_nested(levels: list[MapLevel], items: DataFrame) -> DataFrame:
     to the outside: a map that ends with its rule's failure reason is a failed item of the map around it.  Then the maps
     inside skipped items are taken out, from the outside to the inside.  Maps and items whose parent is missing are left
     out.
+
+    Tables of maps grow with the data but compress to little, so the planner would take them for small ones and send them
+    through the driver; all joins with them are therefore merge joins.
     """
     maps, above = [], None
     for level in levels:
-        rows = level.maps if above is None else level.maps.join(above.select(F.col("id").alias("parent")), "parent", "left_semi")
+        rows = level.maps if above is None else level.maps.join(
+            above.select(F.col("id").alias("parent")).hint("merge"), "parent", "left_semi")
         above = materialize(rows.select("id", "parent"), f"maps-{level.name}")
         maps.append(above)
-    items = items.join(above.select("id"), "id", "left_semi")
+    items = items.join(above.select("id").hint("merge"), "id", "left_semi")
     ends, labelled = [], []
     for level, rows in zip(reversed(levels), reversed(maps)):
         walk = walk_batches(items, level.rule, config=rows.select("id"), batch="id")
@@ -45,14 +49,14 @@ def walk_nested(levels: list[MapLevel], items: DataFrame) -> DataFrame:
                                                     "succeeded", "failed", "skipped", "reason"), f"ends-{level.name}"))
         labelled.append((walk, items))
         failed = F.col("reason") == level.rule.failure_reason
-        inner = rows.join(ends[-1].select("id", failed.alias("failed")), "id") \
+        inner = rows.join(ends[-1].select("id", failed.alias("failed")).hint("merge"), "id") \
             .select(F.col("parent").alias("id"), F.col("id").alias("item"), "failed")
         status = F.when(F.coalesce("failed", F.lit(False)), "FAILED").otherwise("SUCCEEDED")
         items = prepare_items(inner, ["item"], idx_chunk(idx="item"), status)
     out = started = ends.pop()
     while ends:
         walk, rows = labelled[len(ends)]
-        ran = walk.label(rows.join(started.select("id"), "id", "left_semi")).filter(F.col("label").isin("SUCCEEDED", "FAILED"))
-        started = materialize(ends.pop().join(ran.select(F.col("item").alias("id")), "id", "left_semi").select(*out.columns), "started-maps")
+        ran = walk.label(rows.join(started.select("id").hint("merge"), "id", "left_semi")).filter(F.col("label").isin("SUCCEEDED", "FAILED"))
+        started = materialize(ends.pop().join(ran.select(F.col("item").alias("id")).hint("merge"), "id", "left_semi").select(*out.columns), "started-maps")
         out = out.union(started)
     return out

@@ -73,6 +73,23 @@ def test_nested_orders_match_a_recursive_model(spark, small):
     assert Counter(map(tuple, nested.nested_order_maps(spark, small).collect())) == Counter(want)
 
 
+def test_tables_of_many_maps_are_not_broadcast(spark):
+    limits, count = {"spark.sql.autoBroadcastJoinThreshold": "200k", "spark.sql.maxBroadcastTableSize": "8m"}, 50_000
+    rule = CompletionRule(failure_limit=lambda total: F.lit(0).cast("long"))
+    levels = [MapLevel("a", spark.sql("select 0L id, cast(null as long) parent"), rule),
+              MapLevel("b", spark.range(count).select("id", F.lit(0).cast("long").alias("parent")), rule)]
+    items = prepare_items(spark.range(count).withColumn("idx", F.lit(0)), ["idx"], F.lit(0), F.lit("SUCCEEDED"))
+    before = {key: spark.conf.get(key) for key in limits}
+    try:
+        for key, value in limits.items():
+            spark.conf.set(key, value)
+        got = walk_nested(levels, items).groupBy("level").agg(F.count("id"), F.sum("succeeded")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(map(tuple, got)) == [("a", 1, count), ("b", count, count)]
+
+
 def digest(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
